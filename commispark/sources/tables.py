@@ -58,3 +58,16 @@ def month_bounds(month: int) -> tuple[Column, Column]:
 
 def with_period(df: DataFrame, date_col: str, name: str = "periodo_") -> DataFrame:
     return df.withColumn(name, period_key(F.col(date_col)))
+
+
+def latest_month(df: DataFrame, period: Column) -> int | None:
+    """Greatest yyyymm of ``period`` in ``df`` (one aggregate value)."""
+    value = df.select(F.max(period).alias("m")).first()["m"]
+    return None if value is None else int(value)
+
+
+def add_months(month: int, delta: int) -> int:
+    """yyyymm ``delta`` months after ``month`` (negative goes back)."""
+    year, mon = divmod(int(month), 100)
+    index = year * 12 + (mon - 1) + delta
+    return (index // 12) * 100 + index % 12 + 1

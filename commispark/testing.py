@@ -61,6 +61,8 @@ def _norm(v):
 
 
 def _rows(df) -> list[tuple]:
+    if isinstance(df, list):
+        return [tuple(_norm(x) for x in r) for r in df]
     if hasattr(df, "collect"):
         return [tuple(_norm(x) for x in r) for r in df.collect()]
     records = df.astype(object).where(df.notna(), None).itertuples(index=False, name=None)
