@@ -46,3 +46,32 @@ def position_in_group(df: DataFrame, keys: list[str], order: list[Column],
     return (joined.select(local["*"], offsets["_offset"])
             .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_range", "_local", "_offset"))
+
+
+def fill_down(df: DataFrame, keys: list[str], order: str, value: str, out: str,
+              skew_safe: bool = True) -> DataFrame:
+    """Add ``out``: the latest non-null ``value`` at or above each row.
+
+    Rows are ordered by ``order`` within each ``keys`` group; rows above the
+    first non-null value get null. With ``skew_safe`` a large group is cut
+    into range partitions: each range fills its own rows, and the last value
+    of the earlier ranges of the same group (one small row per range) fills
+    whatever is still null at the top of a range.
+    """
+    if not skew_safe:
+        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
+
+    ranged = (df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], F.col(order))
+              .withColumn("_range", F.spark_partition_id()))
+    upto = Window.partitionBy("_range", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", F.last(value, ignorenulls=True).over(upto))
+    tails = ranged.groupBy("_range", *keys).agg(
+        F.max(F.when(F.col(value).isNotNull(), F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
+        .alias("_tail"))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tails.select("_range", *keys, F.last("_tail", ignorenulls=True).over(before)["v"].alias("_carry"))
+    joined = local.join(carry, _null_safe_on(local, carry, ["_range", *keys]), "inner")
+    return (joined.select(local["*"], carry["_carry"])
+            .withColumn(out, F.coalesce(F.col("_local"), F.col("_carry")))
+            .drop("_range", "_local", "_carry"))
