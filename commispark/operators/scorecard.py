@@ -244,3 +244,10 @@ def resolve_aliases(df: DataFrame, aliases: DataFrame, label_col: str,
 
 def stack(*dfs: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
+
+
+def platform_scorecard(panel: DataFrame, roster: DataFrame, slots: DataFrame, value_col: str) -> DataFrame:
+    """Long scorecard from a mixed panel (person headings above KPI rows)."""
+    sections = platform_sections(panel, roster, slots, value_col)
+    values = first_values(sections, "valor_texto")
+    return scorecard_values(roster, slots, values)

@@ -58,16 +58,14 @@ def history_path(spark: SparkSession, table: str) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder.
 
-    Streaming checkpoints and lineage cuts live there so that any executor
-    and a restarted driver can reach them.
+    ``spark.checkpoint.dir`` when the cluster names one, else a folder under
+    the warehouse (also shared storage). Streaming checkpoints and lineage
+    cuts live there so that any executor and a restarted driver reach them.
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
-    return path
+    return path or _join(warehouse_dir(spark), "_checkpoints")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -153,3 +153,47 @@ def export_findings(findings: DataFrame, path: str, check_col: str = "check_id")
     findings.write.mode("overwrite").partitionBy(check_col).parquet(path)
     counts = findings.sparkSession.read.parquet(path).groupBy(check_col).count().collect()
     return {r[0]: int(r[1]) for r in counts}
+
+
+def overwrite_partitions(batch: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Replace exactly the partitions present in ``batch`` (dynamic overwrite).
+
+    With a sub-partition per input file, replaying the same input rewrites
+    the same folders, so a retried or restarted micro-batch never duplicates.
+    """
+    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(path))
+
+
+def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
+                  staging_root: str, period_col: str = PERIOD) -> list[int]:
+    """Insert or replace rows of ``updates`` by ``keys`` in the months they touch.
+
+    Each touched month is rebuilt as its rows whose key is not updated plus
+    the updated rows, staged, then swapped in; other months are untouched.
+    """
+    months = [r[0] for r in updates.select(period_col).distinct().collect()]
+    if not months:
+        return []
+    staging = posixpath.join(staging_root.rstrip("/"), unique_name("upsert"))
+    merged = updates
+    if fs.exists(spark, path):
+        current = read_history(spark, path).where(F.col(period_col).isin(*months))
+        kept = current.join(updates, _all(current, updates, keys), "left_anti")
+        merged = kept.unionByName(updates.select(*current.columns))
+    merged.write.mode("overwrite").partitionBy(period_col).parquet(staging)
+    try:
+        staged = read_history(spark, staging)
+        for month in months:
+            replace_period(staged.where(F.col(period_col) == month), path, month, period_col)
+    finally:
+        fs.remove_own(spark, staging)
+    return sorted(months)
+
+
+def _all(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    cond = None
+    for k in keys:
+        part = left[k].eqNullSafe(right[k])
+        cond = part if cond is None else cond & part
+    return cond
