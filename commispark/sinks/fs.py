@@ -36,3 +36,9 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def list_dir(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the entries directly inside ``path``."""
+    fs, p = _fs_path(spark, path)
+    return [s.getPath().toString() for s in fs.listStatus(p)]
