@@ -104,7 +104,8 @@ def load_deactivations_month(spark: SparkSession, root: str, month: int | None =
     rows = scrub_string_columns(deacs.where(F.col("periodo_") == month), INGEST_STRIP)
     rows = rows.withColumn("fecha_actualizacion", _load_time(load_time))
     target = history_path(spark, "deactivation_history")
-    hist.replace_period(rows.select(*DEACTIVATION_HISTORY_COLUMNS), target, month)
+    # The history keeps every extract column; the job returns the load's view.
+    hist.replace_period(rows, target, month)
     return hist.read_history(spark, target).where(F.col("periodo_") == month) \
         .select(*DEACTIVATION_HISTORY_COLUMNS)
 
