@@ -108,17 +108,35 @@ def check_terminated_seller(base: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def audit_sales(sales: DataFrame, hierarchy: DataFrame, employees: DataFrame) -> DataFrame:
-    """All sales findings stacked with their ``check_id``."""
+    """All sales findings stacked with their ``check_id``.
+
+    Equal to the union of the five checks, computed in two passes instead of
+    five: the checks on the sale alone (and the known-seller lookup, one row
+    per seller) flag each sale and explode into one row per failed check; the
+    checks that pair a sale with its employee rows share one join.
+    """
     base = audit_base(sales)
-    checks = {
-        "check_missing_document": check_missing_document(base),
-        "check_missing_seller_zone": check_missing_seller_zone(base),
-        "check_seller_not_in_hierarchy": check_seller_not_in_hierarchy(base, hierarchy),
-        "check_voice_seller_data_plan": check_voice_seller_data_plan(base, employees),
-        "check_terminated_seller": check_terminated_seller(base, employees),
-    }
-    parts = [df.select(F.lit(name).alias("check_id"), *SALES_FINDING_COLUMNS) for name, df in checks.items()]
-    return reduce(DataFrame.unionByName, parts)
+    company = F.col("tipodoc").isNull() | (F.col("tipodoc") == COMPANY_DOCUMENT)
+    first = keep_first(hierarchy, ["vendedor"], "row_no", ["gerencia2"])
+    known = first.where(F.col("gerencia2").isNotNull()).select(F.col("vendedor").alias("_known"))
+    flagged = base.join(known, base["vendedor"] == known["_known"], "left")
+    own_checks = F.array(
+        F.when(F.col("tipodoc").isNull() & ~_contains(F.col("plan_tarifario"), PREPAID_MARKER),
+               F.lit("check_missing_document")),
+        F.when(company & (F.col("vendedor").isNull() | F.col("zona").isNull()),
+               F.lit("check_missing_seller_zone")),
+        F.when(company & F.col("_known").isNull(), F.lit("check_seller_not_in_hierarchy")))
+    single = flagged.select(F.explode(F.filter(own_checks, lambda c: c.isNotNull())).alias("check_id"),
+                            *SALES_FINDING_COLUMNS)
+    pairs = _with_employee(company_sales(base), employees)
+    pair_checks = F.array(
+        F.when(_contains(F.col("plan_tarifario"), M2M_MARKER) & F.col("fecha_cese").isNull()
+               & ~_contains(F.col("posicion_empl"), BUSINESS_SOLUTIONS_MARKER),
+               F.lit("check_voice_seller_data_plan")),
+        F.when(F.col("fecha_cese").isNotNull(), F.lit("check_terminated_seller")))
+    paired = pairs.select(F.explode(F.filter(pair_checks, lambda c: c.isNotNull())).alias("check_id"),
+                          *SALES_FINDING_COLUMNS)
+    return single.unionByName(paired)
 
 
 def active_hierarchy(hierarchy: DataFrame) -> DataFrame:
