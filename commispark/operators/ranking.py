@@ -23,6 +23,16 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return cond
 
 
+def _group_key(keys: list[str]) -> Column:
+    """A never-null key equal for rows of the same group (null values included).
+
+    Joining on this one plain column keeps the partitioning of the window
+    that produced the local numbers, so the big side is not shuffled again
+    (a null-safe comparison would hash different expressions).
+    """
+    return F.struct(*[F.struct(F.col(k).isNull().alias("n"), F.col(k).alias("v")) for k in keys])
+
+
 def position_in_group(df: DataFrame, keys: list[str], order: list[Column],
                       out: str = "_pos", skew_safe: bool = True) -> DataFrame:
     """Add ``out``: 1-based position of each row in its ``keys`` group by ``order``.
@@ -36,16 +46,16 @@ def position_in_group(df: DataFrame, keys: list[str], order: list[Column],
         return df.withColumn(out, F.row_number().over(w))
 
     key_order = [F.col(k).asc_nulls_first() for k in keys]
-    ranged = df.repartitionByRange(*key_order, *order).withColumn("_range", F.spark_partition_id())
+    ranged = (df.repartitionByRange(*key_order, *order)
+              .withColumns({"_range": F.spark_partition_id(), "_group": _group_key(keys)}))
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range", *keys).orderBy(*order)))
-    sizes = ranged.groupBy("_range", *keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    joined = local.join(offsets, _null_safe_on(local, offsets, ["_range", *keys]), "inner")
-    return (joined.select(local["*"], offsets["_offset"])
+        "_local", F.row_number().over(Window.partitionBy("_range", "_group").orderBy(*order)))
+    sizes = ranged.groupBy("_range", "_group").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", "_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (local.join(offsets, ["_range", "_group"], "inner")
             .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_range", "_local", "_offset"))
+            .drop("_range", "_group", "_local", "_offset"))
 
 
 def fill_down(df: DataFrame, keys: list[str], order: str, value: str, out: str,
@@ -63,15 +73,14 @@ def fill_down(df: DataFrame, keys: list[str], order: str, value: str, out: str,
         return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
 
     ranged = (df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], F.col(order))
-              .withColumn("_range", F.spark_partition_id()))
-    upto = Window.partitionBy("_range", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+              .withColumns({"_range": F.spark_partition_id(), "_group": _group_key(keys)}))
+    upto = Window.partitionBy("_range", "_group").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.last(value, ignorenulls=True).over(upto))
-    tails = ranged.groupBy("_range", *keys).agg(
+    tails = ranged.groupBy("_range", "_group").agg(
         F.max(F.when(F.col(value).isNotNull(), F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
         .alias("_tail"))
-    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carry = tails.select("_range", *keys, F.last("_tail", ignorenulls=True).over(before)["v"].alias("_carry"))
-    joined = local.join(carry, _null_safe_on(local, carry, ["_range", *keys]), "inner")
-    return (joined.select(local["*"], carry["_carry"])
+    before = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tails.select("_range", "_group", F.last("_tail", ignorenulls=True).over(before)["v"].alias("_carry"))
+    return (local.join(carry, ["_range", "_group"], "inner")
             .withColumn(out, F.coalesce(F.col("_local"), F.col("_carry")))
-            .drop("_range", "_local", "_carry"))
+            .drop("_range", "_group", "_local", "_carry"))
