@@ -51,6 +51,39 @@ def route_rows(result: DataFrame, control: DataFrame, file_id: int, period: int)
     return joined.drop("_scope", "_k", "_v")
 
 
+# Legend column numbers (1-based) whose reports are scoped by the control
+# row's legend channel instead of its scope value.
+CHANNEL_SCOPED_COLUMNS = [4, 5, 6]
+
+
+def legend_for_reports(legend: DataFrame, control: DataFrame, period: int) -> DataFrame:
+    """Legend rows of every enabled report, tagged with ``report``.
+
+    A legend row belongs to a report when its cell in the report's scope
+    column equals the scope (the legend channel for columns 4 to 6), is
+    empty, or repeats the column's header text. Matching rows come from an
+    equi-join on (column, value); empty and header cells from an equi-join on
+    the column alone.
+    """
+    enabled = control.where(F.col("genflag") == GENERATE)
+    ordinals = sorted({int(r[0]) for r in enabled.select("scope_column_id").distinct().collect()
+                       if r[0] is not None})
+    if not ordinals:
+        return legend.withColumn("report", F.lit(None).cast("string")).where(F.lit(False))
+    pairs = F.array(*[F.struct(F.lit(k).alias("k"), F.col(legend.columns[k - 1]).cast("string").alias("v"),
+                               F.lit(legend.columns[k - 1].upper()).alias("h")) for k in ordinals])
+    cells = legend.withColumn("_c", F.explode(pairs))
+    scope = F.when(F.col("scope_column_id").isin(*CHANNEL_SCOPED_COLUMNS), F.col("canal_leyenda")) \
+        .otherwise(F.col("scope")).cast("string")
+    routes = enabled.select(F.col("scope_column_id").alias("_k"), scope.alias("_v"),
+                            F.concat(F.lit(f"{period}_"), F.col("nombre_archivo_destino")).alias("report"))
+    exact = cells.join(routes, (cells["_c"]["k"] == routes["_k"]) & (cells["_c"]["v"] == routes["_v"]))
+    loose = cells.where(F.col("_c")["v"].isNull() | (F.col("_c")["v"] == F.col("_c")["h"]))
+    broad = loose.join(routes, loose["_c"]["k"] == routes["_k"])
+    cols = [*legend.columns, "report"]
+    return exact.select(*cols).unionByName(broad.select(*cols))
+
+
 def check_file_ids(control: DataFrame, known: list[int]) -> None:
     """Fail when an enabled control row names an unknown result."""
     unknown = (control.where((F.col("genflag") == GENERATE) & ~F.col("fileid").isin(*known))

@@ -251,3 +251,58 @@ def platform_scorecard(panel: DataFrame, roster: DataFrame, slots: DataFrame, va
     sections = platform_sections(panel, roster, slots, value_col)
     values = first_values(sections, "valor_texto")
     return scorecard_values(roster, slots, values)
+
+
+# Shared-metric rules apply when active and in the scorecard's area; the
+# person attributes a rule can select on.
+RULE_ACTIVE = "Activo"
+RULE_ATTRIBUTES = {"KAM": "kam", "ESQUEMA": "esquema"}
+
+
+def shared_rule_donors(roster: DataFrame, rules: DataFrame, area: str) -> DataFrame:
+    """``(login, metrica, tipo, donor, rule_order)`` from shared-metric rules.
+
+    A rule says: people whose attribute ``variable`` (KAM or ESQUEMA) equals
+    ``variable_dato`` inherit metric ``metrica`` of kind ``tipo`` from the
+    panel label ``nombres``. Only active rules of ``area`` apply. People are
+    matched through one equi-join on (attribute, value) pairs.
+    """
+    active = rules.where((F.col("status") == RULE_ACTIVE) & (F.col("area") == area))
+    pairs = roster.select("login", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("attr"), F.col(col).alias("value")) for name, col in RULE_ATTRIBUTES.items()
+    ])).alias("_p")).select("login", F.col("_p.attr").alias("_attr"), F.col("_p.value").alias("_value"))
+    joined = pairs.join(active, (pairs["_attr"] == active["variable"]) & (pairs["_value"] == active["variable_dato"]))
+    return joined.select("login", "metrica", "tipo", F.col("nombres").alias("donor"), "rule_order").distinct()
+
+
+def donor_values(donors: DataFrame, values: DataFrame) -> DataFrame:
+    """``(login, metrica, tipo, valor)``: the last rule's donor value that is not null.
+
+    Donor values come from the panel only, so inheritance never chains.
+    """
+    v = values.select(F.col("datos").alias("_donor"), F.col("metrica").alias("_m"), F.col("tipo").alias("_t"),
+                      F.col("valor").alias("_v"))
+    cand = donors.join(v, (donors["donor"] == v["_donor"]) & (donors["metrica"] == v["_m"])
+                       & (donors["tipo"] == v["_t"]), "inner").where(F.col("_v").isNotNull())
+    return cand.groupBy("login", "metrica", "tipo").agg(F.max_by("_v", "rule_order").alias("valor"))
+
+
+def scorecard_with_rules(roster: DataFrame, slots: DataFrame, values: DataFrame, donors: DataFrame) -> DataFrame:
+    """Long scorecard: own value, else the scheme row's, else the shared-metric rules' donor value."""
+    base = scorecard_values(roster, slots, values)
+    inherited = donor_values(donors, values).select(
+        F.col("login").alias("_l"), F.col("metrica").alias("_m"), F.col("tipo").alias("_t"),
+        F.col("valor").alias("_inherited"))
+    joined = base.join(inherited, (base["login"] == inherited["_l"]) & (base["metrica"] == inherited["_m"])
+                       & (base["tipo"] == inherited["_t"]), "left")
+    return joined.select("login", "esquema", "item", "slot", "metrica", "tipo",
+                         F.coalesce(F.col("valor"), F.col("_inherited")).alias("valor"), "familia")
+
+
+def lookup_supervisor(values: DataFrame, rules: DataFrame, area: str) -> DataFrame:
+    """An area's shared-metric rules with the donor's panel value attached (or null)."""
+    active = rules.where((F.col("status") == RULE_ACTIVE) & (F.col("area") == area))
+    v = values.select(F.col("datos").alias("_d"), F.col("metrica").alias("_m"), F.col("tipo").alias("_t"), "valor")
+    joined = active.join(v, (active["nombres"] == v["_d"]) & (active["metrica"] == v["_m"])
+                         & (active["tipo"] == v["_t"]), "left")
+    return joined.select("nombres", "variable", "variable_dato", "metrica", "tipo", "valor")

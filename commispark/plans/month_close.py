@@ -8,7 +8,8 @@
    ``sales_closed``.
 3. Price the month's clawbacks and write their columns onto the month's
    deactivations in ``deactivations_closed``.
-4. Export the month's clawbacks as CSV.
+4. Write the sales and master-data audit findings, partitioned by check.
+5. Export the month's clawbacks as CSV.
 
 Returns one row per step with the rows it wrote. Every step replaces whole
 months, so rerunning a close gives the same tables.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from commispark.functions.dates import format_timestamp, period_key
 from commispark.operators import clawbacks as cb
 from commispark.operators import commissions as cm
-from commispark.plans import table_jobs
+from commispark.plans import quality_jobs, table_jobs
 from commispark.session import history_path, unique_name, warehouse_dir
 from commispark.sinks import fs
 from commispark.sinks import history as hist
@@ -73,6 +74,9 @@ def month_close(spark: SparkSession, root: str, month: int | None = None,
     counts.append(("close_deactivations", _replace_via_staging(
         spark, updated, history_path(spark, "deactivations_closed"), month)))
 
+    audits = quality_jobs.export_audit_findings(spark, root).agg(F.sum("findings")).first()[0]
+    counts.append(("audit_findings", int(audits or 0)))
+
     export = priced.select("periodo_", "line_no", "contrato", "reversion", "tipo_reversion",
                            format_timestamp(F.col("fecha_proceso")).alias("fecha_proceso"))
     counts.append(("export_clawbacks", hist.export_csv(

@@ -77,3 +77,20 @@ def audit_master_data(spark: SparkSession, root: str) -> DataFrame:
 def scrub_company_names(spark: SparkSession, root: str) -> DataFrame:
     """Company and seller names with audit punctuation removed and the broken Ñ repaired."""
     return q.scrub_names(read_table(spark, root, "activations")).select("line_no", "razon_social", "vendedor")
+
+
+def export_audit_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Write sales and master-data findings partitioned by check; count per check.
+
+    Findings land in ``audit_findings/sales`` and ``audit_findings/master``
+    under the warehouse, replacing the previous audit.
+    """
+    import posixpath
+
+    from commispark.session import warehouse_dir
+    from commispark.sinks import history as hist
+
+    base = posixpath.join(warehouse_dir(spark), "audit_findings")
+    counts = {**hist.export_findings(audit_sales(spark, root), posixpath.join(base, "sales")),
+              **hist.export_findings(audit_master_data(spark, root), posixpath.join(base, "master"))}
+    return spark.createDataFrame(sorted(counts.items()), "check_id string, findings long")

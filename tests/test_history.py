@@ -140,3 +140,13 @@ def test_export_clawbacks_writes_month_csv(spark, small_root, warehouse):
     written = spark.read.option("header", True).csv(os.path.join(warehouse, "exports", f"clawbacks_{month}.csv"))
     assert written.count() == rows.count()
     assert written.columns == rows.columns
+
+
+def test_audit_export_counts_match_findings(spark, small_root, warehouse):
+    from commispark.plans import quality_jobs
+    counts = {r.check_id: r.findings for r in quality_jobs.export_audit_findings(spark, small_root).collect()}
+    sales = quality_jobs.audit_sales(spark, small_root).groupBy("check_id").count().collect()
+    for r in sales:
+        assert counts[r.check_id] == r["count"]
+    written = spark.read.parquet(os.path.join(warehouse, "audit_findings", "sales"))
+    assert written.count() == sum(r["count"] for r in sales)

@@ -97,3 +97,34 @@ def test_fill_down_matches_plain_window_when_groups_are_split(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert safe == plain
     assert ranked[("s", 399)] == 1 and ranked[("s", 1)] == 399 and ranked[("t", 9)] == 1
+
+
+RULES = "rule_order int, nombres string, variable string, metrica string, variable_dato string, " \
+        "tipo string, status string, area string"
+
+
+def test_shared_metric_rules_fill_only_missing_values(spark):
+    # Invented roster, panel and rules for the test.
+    roster = spark.createDataFrame([("U1", "REP", "KAM NORTH", 0), ("U2", "REP", "KAM NORTH", 1),
+                                    ("U3", "REP", "KAM SOUTH", 2)],
+                                   "login string, esquema string, kam string, row_no long")
+    panel = spark.createDataFrame([
+        ("a.xlsx", "RESULTADOS", 1, "SALES", None), ("a.xlsx", "RESULTADOS", 2, "U1", "90"),
+        ("a.xlsx", "RESULTADOS", 3, "BOSS", "70"), ("a.xlsx", "RESULTADOS", 4, "CHIEF", "60"),
+        ("a.xlsx", "RESULTADOS", 5, "EMPTY", "-")], PANEL)
+    rules = spark.createDataFrame([
+        (1, "BOSS", "KAM", "SALES", "KAM NORTH", "actual", "Activo", "VD"),
+        (2, "CHIEF", "KAM", "SALES", "KAM NORTH", "actual", "Activo", "VD"),
+        (3, "EMPTY", "KAM", "SALES", "KAM NORTH", "actual", "Activo", "VD"),
+        (4, "BOSS", "ESQUEMA", "SALES", "REP", "actual", "Inactivo", "VD"),
+        (5, "BOSS", "KAM", "SALES", "KAM SOUTH", "actual", "Activo", "OTRA")], RULES)
+    slots = sc.legend_slots(_legend(spark))
+    values = sc.first_values(sc.panel_sections(panel, slots), "dic_24")
+    donors = sc.shared_rule_donors(roster, rules, "VD")
+    got = {(r.login, r.tipo): r.valor for r in sc.scorecard_with_rules(roster, slots, values, donors).collect()}
+    # U1 keeps its own value; U2 takes the last active rule with a value (CHIEF);
+    # U3's only rule is in another area; targets have no rule.
+    assert got == {("U1", "actual"): 90.0, ("U2", "actual"): 60.0, ("U3", "actual"): None,
+                   ("U1", "target"): None, ("U2", "target"): None, ("U3", "target"): None}
+    sup = {r.nombres: r.valor for r in sc.lookup_supervisor(values, rules, "VD").collect()}
+    assert sup == {"BOSS": 70.0, "CHIEF": 60.0, "EMPTY": None}

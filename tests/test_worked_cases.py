@@ -114,3 +114,18 @@ def test_rule_values_swapped_between_columns_do_not_match(spark):
     loose = [r.m for r in with_rules.select(matches_any_rule(F.col("_r"), criteria, any_value=True).alias("m")).collect()]
     assert exact == [False, True]
     assert loose == [True, True]
+
+
+def test_legend_scope_keeps_matching_empty_and_header_rows(spark):
+    from commispark.operators.reports import legend_for_reports
+    legend = spark.createDataFrame([
+        ("ITEM", "GERENCIA2", "ZONA", "KAM", "ESQUEMA"), ("1", "G1", "Z1", "KAM A", "E1"),
+        ("2", "G2", "Z2", "KAM B", "E2"), ("3", None, "Z3", "KAM A", "E3")],
+        "item string, gerencia2 string, zona string, kam string, esquema string")
+    control = spark.createDataFrame([
+        (1, "G1", 1, "R_G1", 2, None), (1, "x", 1, "R_KAM_A", 4, "KAM A"), (0, "G2", 1, "OFF", 2, None)],
+        "genflag int, scope string, fileid int, nombre_archivo_destino string, scope_column_id int, "
+        "canal_leyenda string")
+    got = sorted((r.report, r.item) for r in legend_for_reports(legend, control, 202412).collect())
+    assert got == [("202412_R_G1", "1"), ("202412_R_G1", "3"), ("202412_R_G1", "ITEM"),
+                   ("202412_R_KAM_A", "1"), ("202412_R_KAM_A", "3"), ("202412_R_KAM_A", "ITEM")]
