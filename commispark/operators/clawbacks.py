@@ -108,18 +108,18 @@ def price(df: DataFrame, rule: Column) -> DataFrame:
     return df.withColumns({"reversion": amount, "tipo_reversion": label})
 
 
-def net_deactivations(deactivations: DataFrame, skew_safe: bool = True) -> DataFrame:
+def net_deactivations(deactivations: DataFrame, skew_safe: bool | None = None) -> DataFrame:
     """Deactivations that survive netting, with ``codigo_padre``."""
     return net_movements(deactivations.withColumn("codigo_padre", parent_code(F.col("codigo"))),
                          CLAWBACK_NETTING, skew_safe)
 
 
-def deactivation_netting_stages(deactivations: DataFrame, skew_safe: bool = True) -> list[DataFrame]:
+def deactivation_netting_stages(deactivations: DataFrame, skew_safe: bool | None = None) -> list[DataFrame]:
     return netting_stages(deactivations.withColumn("codigo_padre", parent_code(F.col("codigo"))),
                           CLAWBACK_NETTING, skew_safe)
 
 
-def compute_clawbacks(deactivations: DataFrame, rules: DataFrame, skew_safe: bool = True) -> DataFrame:
+def compute_clawbacks(deactivations: DataFrame, rules: DataFrame, skew_safe: bool | None = None) -> DataFrame:
     """Priced clawback rows: the netted deactivations of ruled positions.
 
     Returns every input column plus ``codigo_padre``, ``dias_desactivados``,

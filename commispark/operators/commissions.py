@@ -41,7 +41,7 @@ PACKAGE_NETTING = NettingSpec(
 GROSS_CRITERIA = ["gerencia2", "canaldeventa", "newsadds", "ruc_10_20", "division"]
 
 
-def net_sales(activations: DataFrame, skew_safe: bool = True) -> DataFrame:
+def net_sales(activations: DataFrame, skew_safe: bool | None = None) -> DataFrame:
     """Activations surviving netting, with ``periodo_``, ``codigo_padre`` and ``signo``."""
     prepared = activations.withColumns({
         "periodo_": period_key(F.col("fecha_proceso")),
@@ -51,7 +51,7 @@ def net_sales(activations: DataFrame, skew_safe: bool = True) -> DataFrame:
     return net_movements(prepared, SALES_NETTING, skew_safe)
 
 
-def net_packages(packages: DataFrame, skew_safe: bool = True) -> DataFrame:
+def net_packages(packages: DataFrame, skew_safe: bool | None = None) -> DataFrame:
     """Package movements surviving netting, ``accesspaquete`` rounded to cents."""
     prepared = packages.withColumns({
         "periodo_": period_key(F.col("action_date")),

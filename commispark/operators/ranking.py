@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commispark.session import use_skew_safe
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     cond = None
@@ -34,14 +36,15 @@ def _group_key(keys: list[str]) -> Column:
 
 
 def position_in_group(df: DataFrame, keys: list[str], order: list[Column],
-                      out: str = "_pos", skew_safe: bool = True) -> DataFrame:
+                      out: str = "_pos", skew_safe: bool | None = None) -> DataFrame:
     """Add ``out``: 1-based position of each row in its ``keys`` group by ``order``.
 
     ``order`` must make positions deterministic up to identical rows. Null keys
     form one group. With ``skew_safe`` the work is spread over range partitions
-    as described in the module docstring; without it a single window is used.
+    as described in the module docstring; without it a single window is used;
+    None decides by the input's estimated size.
     """
-    if not skew_safe:
+    if not use_skew_safe(df, skew_safe):
         w = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumn(out, F.row_number().over(w))
 
@@ -59,7 +62,7 @@ def position_in_group(df: DataFrame, keys: list[str], order: list[Column],
 
 
 def fill_down(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-              skew_safe: bool = True) -> DataFrame:
+              skew_safe: bool | None = None) -> DataFrame:
     """Add ``out``: the latest non-null ``value`` at or above each row.
 
     Rows are ordered by ``order`` within each ``keys`` group; rows above the
@@ -68,7 +71,7 @@ def fill_down(df: DataFrame, keys: list[str], order: str, value: str, out: str,
     of the earlier ranges of the same group (one small row per range) fills
     whatever is still null at the top of a range.
     """
-    if not skew_safe:
+    if not use_skew_safe(df, skew_safe):
         w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
         return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
 

@@ -76,7 +76,7 @@ def metric_names(slots: DataFrame) -> DataFrame:
     return slots.select(F.col("metrica").alias("_heading")).distinct()
 
 
-def panel_sections(panel: DataFrame, slots: DataFrame, skew_safe: bool = True) -> DataFrame:
+def panel_sections(panel: DataFrame, slots: DataFrame, skew_safe: bool | None = None) -> DataFrame:
     """Label rows of the panel with the KPI heading above them and their kind.
 
     A row whose label exactly equals a legend metric is a heading; the latest
@@ -206,7 +206,7 @@ def classify_label(label: Column) -> tuple[Column, Column]:
 
 
 def platform_sections(panel: DataFrame, people: DataFrame, slots: DataFrame, value_col: str,
-                      skew_safe: bool = True) -> DataFrame:
+                      skew_safe: bool | None = None) -> DataFrame:
     """Mixed panel -> ``(datos, metrica, tipo, valor, row_no)``.
 
     In a mixed panel a person heading (a roster login) is followed by KPI

@@ -205,12 +205,25 @@ def sales_enrichment_patches(spark: SparkSession, root: str) -> dict[str, DataFr
     }
 
 
+def combine_patches(patches: dict[str, DataFrame], key: str = "contrato") -> DataFrame:
+    """One row per key holding every patch column (null where a patch lacks the key).
+
+    The patches (one row per key each) are stacked and folded with a single
+    aggregate, so the target is joined once instead of once per patch.
+    """
+    names = list(patches)
+    stacked = None
+    for name, patch in patches.items():
+        part = patch.select(key, F.lit(name).alias("_column"), F.col(name).cast("double").alias("_value"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    return stacked.groupBy(key).agg(*[F.max(F.when(F.col("_column") == n, F.col("_value"))).alias(n)
+                                      for n in names])
+
+
 def enrich_sales(sales: DataFrame, patches: dict[str, DataFrame]) -> DataFrame:
     """Sales with each patch column set from its contract (null when absent)."""
-    out = sales
-    for column, patch in patches.items():
-        out = hist.update_by_key(out, patch, ["contrato"], [column]).drop("_touched")
-    return out
+    combined = combine_patches(patches)
+    return hist.update_by_key(sales, combined, ["contrato"], list(patches)).drop("_touched")
 
 
 def writeback_sales_enrichment(spark: SparkSession, root: str) -> DataFrame:
