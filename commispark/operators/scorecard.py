@@ -306,3 +306,13 @@ def lookup_supervisor(values: DataFrame, rules: DataFrame, area: str) -> DataFra
     joined = active.join(v, (active["nombres"] == v["_d"]) & (active["metrica"] == v["_m"])
                          & (active["tipo"] == v["_t"]), "left")
     return joined.select("nombres", "variable", "variable_dato", "metrica", "tipo", "valor")
+
+
+def stack_targets_actuals(targets: DataFrame, actuals: DataFrame, value_col: str = "valor") -> DataFrame:
+    """Tag two panels as target and actual and stack them by column name.
+
+    Spreadsheet errors and other non-numeric text in the value column read as null.
+    """
+    tagged = [df.withColumn("tipo", F.lit(kind)) for df, kind in ((targets, "target"), (actuals, "actual"))]
+    stacked = tagged[0].unionByName(tagged[1], allowMissingColumns=True)
+    return stacked.withColumn(value_col, F.col(value_col).try_cast("double"))
