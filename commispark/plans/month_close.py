@@ -13,6 +13,10 @@
 
 Returns one row per step with the rows it wrote. Every step replaces whole
 months, so rerunning a close gives the same tables.
+
+:func:`month_close_summary` is the read-only companion used to reconcile a
+close: for every month present in the facts it gives the rows and amounts
+each step starts from and ends with.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commispark.functions.dates import format_timestamp, period_key
@@ -32,6 +36,13 @@ from commispark.sinks import fs
 from commispark.sinks import history as hist
 from commispark.sources.tables import latest_month, read_table
 
+# Output columns of the close summary, after ``periodo_``; every one is 0 for
+# a month a step has no rows in.
+SUMMARY_COLUMNS = ["sales_rows", "net_sales_lines", "gross_comercial", "gross_comisionable",
+                   "excluded_sales", "deactivation_rows", "clawback_lines", "clawback_total",
+                   "package_rows", "net_package_lines", "net_package_fee", "addon_rows", "addon_fee"]
+_AMOUNT_COLUMNS = {"clawback_total", "net_package_fee", "addon_fee"}
+
 
 def _replace_via_staging(spark: SparkSession, df: DataFrame, path: str, month: int) -> int:
     """Replace ``month`` of ``path`` with ``df`` even when ``df`` reads ``path``."""
@@ -83,3 +94,64 @@ def month_close(spark: SparkSession, root: str, month: int | None = None,
         export, posixpath.join(warehouse_dir(spark), "exports", f"clawbacks_{month}.csv"))))
     return spark.createDataFrame([(month, step, rows) for step, rows in counts],
                                  "periodo_ int, step string, rows long")
+
+
+def _money_total(c: str) -> Column:
+    """Sum of a double amount taken over decimals, so it does not depend on task splits."""
+    return F.sum(F.col(c).cast("decimal(38,10)"))
+
+
+def month_close_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, the rows and totals each close step starts from and produces.
+
+    Sales (by process month): rows, lines surviving netting, commercial and
+    commissionable gross after the exclusion rules, excluded rows.
+    Deactivations (by ``periodo_``): rows, priced clawback lines and their
+    total. Packages and add-ons (by action month): rows, net package lines and
+    rounded fee, add-on fee total.
+
+    Each step is aggregated per month with map-side combining; the per-month
+    partials (one row per month and step) are stacked and folded into one row
+    per month, so no wide join runs.
+    """
+    sales = read_table(spark, root, "activations")
+    flagged = cm.flag_gross_exclusions(sales, read_table(spark, root, "gross_rules"))
+    sales_month = (flagged.groupBy(period_key(F.col("fecha_proceso")).alias("periodo_"))
+                   .agg(F.count(F.lit(1)).alias("sales_rows"),
+                        F.sum("grosscomercial").alias("gross_comercial"),
+                        F.sum("grosscomision").alias("gross_comisionable"),
+                        F.count_if(F.col("excluido")).alias("excluded_sales")))
+    net_sales = (cm.net_sales(sales).groupBy("periodo_")
+                 .agg(F.count(F.lit(1)).alias("net_sales_lines")))
+
+    deacs = read_table(spark, root, "deactivations")
+    deac_month = deacs.groupBy("periodo_").agg(F.count(F.lit(1)).alias("deactivation_rows"))
+    clawbacks = (cb.compute_clawbacks(deacs, read_table(spark, root, "clawback_rules"))
+                 .groupBy("periodo_")
+                 .agg(F.count(F.lit(1)).alias("clawback_lines"),
+                      _money_total("reversion").alias("clawback_total")))
+
+    packages = read_table(spark, root, "packages")
+    package_month = (packages.groupBy(period_key(F.col("action_date")).alias("periodo_"))
+                     .agg(F.count(F.lit(1)).alias("package_rows")))
+    net_packages = (cm.net_packages(packages).groupBy("periodo_")
+                    .agg(F.count(F.lit(1)).alias("net_package_lines"),
+                         _money_total("accesspaquete").alias("net_package_fee")))
+
+    addon_month = (read_table(spark, root, "addons")
+                   .groupBy(period_key(F.col("action_date")).alias("periodo_"))
+                   .agg(F.count(F.lit(1)).alias("addon_rows"),
+                        _money_total("accessreal").alias("addon_fee")))
+
+    parts = [sales_month, net_sales, deac_month, clawbacks, package_month, net_packages, addon_month]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    folded = stacked.groupBy("periodo_").agg(*[F.max(c).alias(c) for c in SUMMARY_COLUMNS])
+
+    def out(c: str) -> Column:
+        if c in _AMOUNT_COLUMNS:
+            return F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+        return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+
+    return folded.select("periodo_", *[out(c) for c in SUMMARY_COLUMNS])
