@@ -20,3 +20,10 @@ def round_half_even(x: Column, places: int = 2) -> Column:
 def clamp_at_zero(x: Column) -> Column:
     """max(x, 0) that keeps null as null (``greatest`` would turn it into 0)."""
     return F.when(x < 0, F.lit(0.0)).otherwise(x)
+
+
+def exact_total(x: Column, scale: int = 10) -> Column:
+    """Sum of a double amount taken over decimals (``scale`` places) and returned
+    as a double, so the total does not depend on how rows are split across
+    tasks; null when every value is null."""
+    return F.sum(x.cast(f"decimal(38,{scale})")).cast("double")

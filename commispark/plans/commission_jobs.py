@@ -1,12 +1,16 @@
-"""Commission jobs: netting, bundles, add-ons, gross exclusions, unit commissions."""
+"""Commission jobs: netting, bundles, add-ons, gross exclusions, unit commissions,
+and the per-seller commission base."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commispark.functions.dates import period_key
+from commispark.functions.money import exact_total
+from commispark.operators import clawbacks as cb
 from commispark.operators import commissions as cm
+from commispark.operators.rows import fold_by_key
 from commispark.sources.tables import read_table
 
 
@@ -76,3 +80,50 @@ def gross_exclusion_by_division(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.coalesce(F.sum("grosscomercial"), F.lit(0)).cast("long").alias("comercial"),
                  F.coalesce(F.sum("grosscomision"), F.lit(0)).cast("long").alias("comisionable"),
                  F.count_if(F.col("excluido")).alias("excluded")))
+
+
+# Output columns of the seller commission base, after ``periodo_`` and ``vendedor``.
+SELLER_BASE_COLUMNS = ["net_sales_lines", "gross_comisionable", "access_total", "package_lines",
+                       "package_fee", "clawback_lines", "clawback_total"]
+_SELLER_BASE_AMOUNTS = {"access_total", "package_fee", "clawback_total"}
+
+
+def seller_commission_base(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and seller, what the commission is computed from.
+
+    * sales credited to ``vendedor`` after netting: lines, commissionable
+      gross (exclusion rules applied) and monthly fee total;
+    * package movements credited to ``ganadoporvoz`` after netting: lines and
+      rounded fee total;
+    * priced clawbacks charged to ``vendedor_activacion``: lines and amount.
+
+    Rows without a seller are left out. Each part is aggregated per
+    ``(month, seller)`` with map-side combining and the parts are folded into
+    one row per seller and month; a seller missing from a part shows 0 there.
+    """
+    sales = cm.flag_gross_exclusions(cm.net_sales(read_table(spark, root, "activations")),
+                                     read_table(spark, root, "gross_rules"))
+    sales_part = (sales.where(F.col("vendedor").isNotNull())
+                  .groupBy("periodo_", "vendedor")
+                  .agg(F.count(F.lit(1)).alias("net_sales_lines"),
+                       F.sum("grosscomision").alias("gross_comisionable"),
+                       exact_total(F.col("access")).alias("access_total")))
+    package_part = (cm.net_packages(read_table(spark, root, "packages"))
+                    .where(F.col("ganadoporvoz").isNotNull())
+                    .groupBy("periodo_", F.col("ganadoporvoz").alias("vendedor"))
+                    .agg(F.count(F.lit(1)).alias("package_lines"),
+                         exact_total(F.col("accesspaquete")).alias("package_fee")))
+    clawback_part = (cb.compute_clawbacks(read_table(spark, root, "deactivations"),
+                                          read_table(spark, root, "clawback_rules"))
+                     .where(F.col("vendedor_activacion").isNotNull())
+                     .groupBy("periodo_", F.col("vendedor_activacion").alias("vendedor"))
+                     .agg(F.count(F.lit(1)).alias("clawback_lines"),
+                          exact_total(F.col("reversion")).alias("clawback_total")))
+    folded = fold_by_key([sales_part, package_part, clawback_part], ["periodo_", "vendedor"])
+
+    def out(c: str) -> Column:
+        if c in _SELLER_BASE_AMOUNTS:
+            return F.coalesce(F.col(c), F.lit(0.0)).alias(c)
+        return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+
+    return folded.select("periodo_", "vendedor", *[out(c) for c in SELLER_BASE_COLUMNS])

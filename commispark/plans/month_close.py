@@ -28,8 +28,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commispark.functions.dates import format_timestamp, period_key
+from commispark.functions.money import exact_total
 from commispark.operators import clawbacks as cb
 from commispark.operators import commissions as cm
+from commispark.operators.rows import fold_by_key
 from commispark.plans import quality_jobs, table_jobs
 from commispark.session import history_path, unique_name, warehouse_dir
 from commispark.sinks import fs
@@ -96,11 +98,6 @@ def month_close(spark: SparkSession, root: str, month: int | None = None,
                                  "periodo_ int, step string, rows long")
 
 
-def _money_total(c: str) -> Column:
-    """Sum of a double amount taken over decimals, so it does not depend on task splits."""
-    return F.sum(F.col(c).cast("decimal(38,10)"))
-
-
 def month_close_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per month, the rows and totals each close step starts from and produces.
 
@@ -129,29 +126,26 @@ def month_close_summary(spark: SparkSession, root: str) -> DataFrame:
     clawbacks = (cb.compute_clawbacks(deacs, read_table(spark, root, "clawback_rules"))
                  .groupBy("periodo_")
                  .agg(F.count(F.lit(1)).alias("clawback_lines"),
-                      _money_total("reversion").alias("clawback_total")))
+                      exact_total(F.col("reversion")).alias("clawback_total")))
 
     packages = read_table(spark, root, "packages")
     package_month = (packages.groupBy(period_key(F.col("action_date")).alias("periodo_"))
                      .agg(F.count(F.lit(1)).alias("package_rows")))
     net_packages = (cm.net_packages(packages).groupBy("periodo_")
                     .agg(F.count(F.lit(1)).alias("net_package_lines"),
-                         _money_total("accesspaquete").alias("net_package_fee")))
+                         exact_total(F.col("accesspaquete")).alias("net_package_fee")))
 
     addon_month = (read_table(spark, root, "addons")
                    .groupBy(period_key(F.col("action_date")).alias("periodo_"))
                    .agg(F.count(F.lit(1)).alias("addon_rows"),
-                        _money_total("accessreal").alias("addon_fee")))
+                        exact_total(F.col("accessreal")).alias("addon_fee")))
 
-    parts = [sales_month, net_sales, deac_month, clawbacks, package_month, net_packages, addon_month]
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part, allowMissingColumns=True)
-    folded = stacked.groupBy("periodo_").agg(*[F.max(c).alias(c) for c in SUMMARY_COLUMNS])
+    folded = fold_by_key([sales_month, net_sales, deac_month, clawbacks, package_month, net_packages,
+                          addon_month], ["periodo_"])
 
     def out(c: str) -> Column:
         if c in _AMOUNT_COLUMNS:
-            return F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+            return F.coalesce(F.col(c), F.lit(0.0)).alias(c)
         return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
 
     return folded.select("periodo_", *[out(c) for c in SUMMARY_COLUMNS])
