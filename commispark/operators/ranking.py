@@ -7,6 +7,14 @@ range-partitioned on ``(key, order)`` instead: Spark samples the keys, so a
 hot group is cut into several contiguous ranges of similar size. Each range
 numbers its own rows, a tiny per-range count table turns into offsets, and
 ``offset + local number`` is the exact position in the group.
+
+The range-partitioned rows are checkpointed to the shared checkpoint folder
+before they are used twice. Range bounds come from sampling, and a sample
+depends on the order rows arrive in and on the RDD it is drawn from; two
+separately planned range shuffles (the row branch and the pruned count
+branch) could therefore cut the same group at different places. Reading both
+branches from one stored copy keeps the range ids consistent, also when an
+executor is lost and work is redone.
 """
 
 from __future__ import annotations
@@ -14,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from commispark.session import use_skew_safe
+from commispark.session import cut_lineage, use_skew_safe
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
@@ -49,8 +57,8 @@ def position_in_group(df: DataFrame, keys: list[str], order: list[Column],
         return df.withColumn(out, F.row_number().over(w))
 
     key_order = [F.col(k).asc_nulls_first() for k in keys]
-    ranged = (df.repartitionByRange(*key_order, *order)
-              .withColumns({"_range": F.spark_partition_id(), "_group": _group_key(keys)}))
+    ranged = cut_lineage(df.repartitionByRange(*key_order, *order)
+                         .withColumns({"_range": F.spark_partition_id(), "_group": _group_key(keys)}))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range", "_group").orderBy(*order)))
     sizes = ranged.groupBy("_range", "_group").agg(F.count(F.lit(1)).alias("_n"))
@@ -75,8 +83,8 @@ def fill_down(df: DataFrame, keys: list[str], order: str, value: str, out: str,
         w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
         return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
 
-    ranged = (df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], F.col(order))
-              .withColumns({"_range": F.spark_partition_id(), "_group": _group_key(keys)}))
+    ranged = cut_lineage(df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], F.col(order))
+                         .withColumns({"_range": F.spark_partition_id(), "_group": _group_key(keys)}))
     upto = Window.partitionBy("_range", "_group").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.last(value, ignorenulls=True).over(upto))
     tails = ranged.groupBy("_range", "_group").agg(
