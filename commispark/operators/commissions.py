@@ -6,6 +6,7 @@
   contracts of an account.
 * :func:`sum_addons` - add-on license fee total per contract.
 * :func:`flag_gross_exclusions` - commissionable gross zeroed by exclusion rules.
+* :func:`gross_rule_hits` - which exclusion rules matched which sales.
 * :func:`unit_commissions` - the unit commission to use per contract.
 * :func:`prepare_sales_facts` - period, commissionable gross, portability and
   parsed deactivation date stamped on sales before they are stored.
@@ -21,7 +22,7 @@ from commispark.functions.dates import parse_any_date, period_key
 from commispark.functions.money import round_half_even
 from commispark.operators.netting import NettingSpec, net_movements
 from commispark.operators.rows import keep_last
-from commispark.operators.rules import active_rules, matches_any_rule, rules_array
+from commispark.operators.rules import active_rules, matches_any_rule, matching_rules, rules_array
 
 SALES_NETTING = NettingSpec(
     sign="signo",
@@ -105,6 +106,19 @@ def flag_gross_exclusions(sales: DataFrame, rules: DataFrame) -> DataFrame:
         "grosscomision", F.when(F.col("excluido"), F.lit(0)).otherwise(F.col("grosscomercial")))
 
 
+def gross_rule_hits(sales: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per (sale, active exclusion rule it matches), with ``rule_id``.
+
+    A sale matched by several rules appears once per rule; the rules travel
+    as one array, so the sales are neither joined nor shuffled here.
+    """
+    arr = rules_array(active_rules(rules), "rule_id", GROSS_CRITERIA)
+    criteria = {c: F.col(c) for c in GROSS_CRITERIA}
+    hits = sales.withColumn("_rules", arr).withColumn(
+        "_hit", F.explode(matching_rules(F.col("_rules"), criteria))).drop("_rules")
+    return hits.withColumn("rule_id", F.col("_hit")["rule_id"]).drop("_hit")
+
+
 def excluded_gross(sales: DataFrame, rules: DataFrame) -> DataFrame:
     """Sales whose commissionable gross differs from the commercial one."""
     flagged = flag_gross_exclusions(sales, rules)

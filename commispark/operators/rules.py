@@ -67,3 +67,8 @@ def matches_any_rule(rules: Column, criteria: dict[str, Column], any_value: bool
 def last_matching_rule(rules: Column, criteria: dict[str, Column], any_value: bool = False) -> Column:
     """Struct of the matching rule with the greatest order value, or null."""
     return F.array_max(F.filter(rules, lambda r: _matches(r, criteria, any_value)))
+
+
+def matching_rules(rules: Column, criteria: dict[str, Column], any_value: bool = False) -> Column:
+    """Array of every rule the fact matches, in the rules' order."""
+    return F.filter(rules, lambda r: _matches(r, criteria, any_value))

@@ -1,10 +1,11 @@
-"""Clawback jobs: priced clawbacks, per-seller totals, rule matches, tenure, netting monitor."""
+"""Clawback jobs: priced clawbacks, per-seller and per-band totals, rule matches, tenure, netting monitor."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commispark.functions.money import exact_total
 from commispark.operators import clawbacks as cb
 from commispark.sources.tables import read_table
 
@@ -33,6 +34,19 @@ def clawbacks_by_seller_month(spark: SparkSession, root: str) -> DataFrame:
                  F.coalesce(F.sum("reversion"), F.lit(0.0)).alias("reversion_total")))
 
 
+def clawbacks_by_band_month(spark: SparkSession, root: str) -> DataFrame:
+    """Clawback lines and amount per month, tenure band and clawback type.
+
+    Shows how much of a month's clawback comes from early deactivations and
+    which pricing (unit commission, access, exemption, no rule) applied; the
+    type is null for lines no rule priced.
+    """
+    rows = clawbacks(spark, root)
+    return (rows.groupBy("periodo_", "rango_desactivacion", "tipo_reversion")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.coalesce(exact_total(F.col("reversion")), F.lit(0.0)).alias("reversion_total")))
+
+
 def clawback_rule_match(spark: SparkSession, root: str) -> DataFrame:
     """For every deactivation, the last matching active rule before any netting."""
     deacs = cb.with_tenure(read_table(spark, root, "deactivations"))

@@ -82,6 +82,19 @@ def gross_exclusion_by_division(spark: SparkSession, root: str) -> DataFrame:
                  F.count_if(F.col("excluido")).alias("excluded")))
 
 
+
+def exclusion_rule_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and commercial gross matched per month and active exclusion rule.
+
+    For reviewing the rule table: how many sales of each process month every
+    active rule matches and how much commercial gross it zeroes. A sale
+    matched by several rules counts under each of them.
+    """
+    hits = cm.gross_rule_hits(read_table(spark, root, "activations"), read_table(spark, root, "gross_rules"))
+    return (hits.groupBy(period_key(F.col("fecha_proceso")).alias("periodo_"), "rule_id")
+            .agg(F.count(F.lit(1)).alias("sales"),
+                 F.coalesce(F.sum("grosscomercial"), F.lit(0)).cast("long").alias("gross_comercial")))
+
 # Output columns of the seller commission base, after ``periodo_`` and ``vendedor``.
 SELLER_BASE_COLUMNS = ["net_sales_lines", "gross_comisionable", "access_total", "package_lines",
                        "package_fee", "clawback_lines", "clawback_total"]
