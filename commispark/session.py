@@ -17,9 +17,29 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Shuffle partitions are sized for their data after each stage: start
+    # from many (see shuffle_partitions_for) and let adaptive execution merge
+    # them towards this size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.ui.enabled": "false",
 }
 
+# Target bytes per shuffle partition before adaptive coalescing.
+SHUFFLE_TARGET_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, minimum: int = 200, maximum: int = 200_000) -> int:
+    """Initial shuffle partition count for a job reading ``input_bytes``.
+
+    One partition per 256 MB of input, within ``[minimum, maximum]``: large
+    enough that no shuffle partition outgrows executor memory at full scale,
+    and adaptive execution coalesces the excess on small inputs. Pass it as
+    ``spark.sql.shuffle.partitions`` when building the session.
+    """
+    wanted = -(-int(input_bytes) // SHUFFLE_TARGET_BYTES)
+    return max(minimum, min(maximum, wanted))
+
 # Session option naming the folder that holds the history tables.
 WAREHOUSE_OPTION = "commispark.warehouse.dir"
 
