@@ -139,6 +139,31 @@ def scorecard_values(roster: DataFrame, slots: DataFrame, values: DataFrame,
                        F.coalesce(*fallbacks).alias("valor"), "familia")
 
 
+def value_sources(roster: DataFrame, slots: DataFrame, values: DataFrame) -> DataFrame:
+    """The scorecard grid with where each cell's value comes from.
+
+    ``source`` is 'own' when the person's panel row has a value, 'scheme'
+    when only the row labelled with the scheme has one, null when neither
+    does (the cell stays empty).
+    """
+    grid = scorecard_grid(roster, slots)
+    grid = _attach(grid, values, grid["login"], "_own")
+    grid = _attach(grid, values, grid["esquema"], "_scheme")
+    source = (F.when(F.col("_own").isNotNull(), F.lit("own"))
+              .when(F.col("_scheme").isNotNull(), F.lit("scheme")))
+    return grid.select("login", "esquema", "item", "slot", "metrica", "tipo", source.alias("source"))
+
+
+def coverage(sources: DataFrame) -> DataFrame:
+    """Per person, scheme and kind: grid cells, cells with own values, with the
+    scheme's value and empty."""
+    return (sources.groupBy("login", "esquema", "tipo")
+            .agg(F.count(F.lit(1)).alias("cells"),
+                 F.count_if(F.col("source") == "own").alias("own"),
+                 F.count_if(F.col("source") == "scheme").alias("from_scheme"),
+                 F.count_if(F.col("source").isNull()).alias("missing")))
+
+
 def manager_donors(roster: DataFrame) -> DataFrame:
     """Shared-metric rules from the roster: 'KAM X' people inherit from 'JEFE_X'."""
     rest = F.substring(F.col("kam"), F.lit(len(MANAGER_PREFIX) + 1), F.char_length(F.col("kam")))

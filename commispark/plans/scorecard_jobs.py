@@ -66,6 +66,17 @@ def scorecard_shared_metrics(spark: SparkSession, root: str,
     return long.select(*SCORECARD_COLUMNS)
 
 
+def scorecard_gaps(spark: SparkSession, root: str, month_col: str = DEFAULT_MONTH_COLUMN) -> DataFrame:
+    """Per roster person, scheme and kind: how many scorecard cells have their
+    own value, fall back to the scheme's and stay empty, for the run month.
+
+    Lets the team chase missing panel rows before the scorecard is sent.
+    """
+    sources = sc.value_sources(read_table(spark, root, "roster"), legend_slots(spark, root),
+                               panel_values(spark, root, month_col))
+    return sc.coverage(sources)
+
+
 def scorecard_wide(spark: SparkSession, root: str, month_col: str = DEFAULT_MONTH_COLUMN) -> DataFrame:
     """Scorecard pivoted to one row per roster person and item, in roster order."""
     roster = read_table(spark, root, "roster")
