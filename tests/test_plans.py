@@ -10,8 +10,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from commispark.plans import (clawback_jobs, commission_jobs, quality_jobs, report_jobs, scorecard_jobs,
-                              table_jobs)
+from commispark.plans import (clawback_jobs, commission_jobs, month_close, quality_jobs, report_jobs,
+                              scorecard_jobs, table_jobs)
 from commispark.sinks import history as hist
 
 JOBS = [
@@ -22,7 +22,8 @@ JOBS = [
     quality_jobs.audit_master_data, report_jobs.top_sellers_by_month, report_jobs.churn_by_seller_month,
     report_jobs.approx_customers_by_seller_month, table_jobs.writeback_clawbacks,
     table_jobs.writeback_sales_enrichment, table_jobs.sales_for_period, scorecard_jobs.scorecard_shared_metrics,
-    scorecard_jobs.panel_sections,
+    scorecard_jobs.panel_sections, month_close.month_close_summary, commission_jobs.seller_commission_base,
+    commission_jobs.exclusion_rule_hits, clawback_jobs.clawbacks_by_band_month, scorecard_jobs.scorecard_gaps,
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
