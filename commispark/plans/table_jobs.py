@@ -21,7 +21,7 @@ from commispark.functions.money import round_half_even
 from commispark.functions.text import INGEST_STRIP, scrub_string_columns
 from commispark.operators import commissions as cm
 from commispark.operators import sales_metrics as sm
-from commispark.operators.rows import keep_first
+from commispark.operators.rows import fold_by_key, keep_first
 from commispark.plans import clawback_jobs
 from commispark.sinks import history as hist
 from commispark.session import history_path, warehouse_dir
@@ -208,16 +208,11 @@ def sales_enrichment_patches(spark: SparkSession, root: str) -> dict[str, DataFr
 def combine_patches(patches: dict[str, DataFrame], key: str = "contrato") -> DataFrame:
     """One row per key holding every patch column (null where a patch lacks the key).
 
-    The patches (one row per key each) are stacked and folded with a single
-    aggregate, so the target is joined once instead of once per patch.
+    The patches (one row per key each) are folded with a single aggregate, so
+    the target is joined once instead of once per patch.
     """
-    names = list(patches)
-    stacked = None
-    for name, patch in patches.items():
-        part = patch.select(key, F.lit(name).alias("_column"), F.col(name).cast("double").alias("_value"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    return stacked.groupBy(key).agg(*[F.max(F.when(F.col("_column") == n, F.col("_value"))).alias(n)
-                                      for n in names])
+    return fold_by_key([patch.select(key, F.col(name).cast("double").alias(name))
+                        for name, patch in patches.items()], [key])
 
 
 def enrich_sales(sales: DataFrame, patches: dict[str, DataFrame]) -> DataFrame:
