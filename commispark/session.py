@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     # them towards this size.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
+    # Lineage cuts (see cut_lineage) are removed once no plan uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
