@@ -86,10 +86,13 @@ def scorecard_wide(spark: SparkSession, root: str, month_col: str = DEFAULT_MONT
     return sc.pivot_scorecard(long, roster, slots)
 
 
-def export_scorecard_csv(spark: SparkSession, root: str, month_col: str = DEFAULT_MONTH_COLUMN) -> int:
-    """Write the month's wide scorecard as ``scorecard_<month>.csv``; returns its rows."""
-    return hist.export_csv(scorecard_wide(spark, root, month_col),
-                           posixpath.join(warehouse_dir(spark), "exports", f"scorecard_{month_col}.csv"))
+def export_scorecard_csv(spark: SparkSession, root: str, month_col: str = DEFAULT_MONTH_COLUMN) -> DataFrame:
+    """Write the month's wide scorecard as ``scorecard_<month>.csv`` (header,
+    one file per task) and return the exported rows read back from it."""
+    wide = scorecard_wide(spark, root, month_col)
+    path = posixpath.join(warehouse_dir(spark), "exports", f"scorecard_{month_col}.csv")
+    hist.export_csv(wide, path)
+    return spark.read.schema(wide.schema).option("header", True).csv(path)
 
 
 def headcount_kpi(spark: SparkSession, root: str, month: int | None = None) -> DataFrame:

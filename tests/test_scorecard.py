@@ -128,3 +128,16 @@ def test_shared_metric_rules_fill_only_missing_values(spark):
                    ("U1", "target"): None, ("U2", "target"): None, ("U3", "target"): None}
     sup = {r.nombres: r.valor for r in sc.lookup_supervisor(values, rules, "VD").collect()}
     assert sup == {"BOSS": 70.0, "CHIEF": 60.0, "EMPTY": None}
+
+
+def test_scorecard_csv_round_trip_is_exact(spark, small_root, scratch_dir):
+    from commispark.plans import scorecard_jobs
+    spark.conf.set("commispark.warehouse.dir", scratch_dir)
+    try:
+        exported = scorecard_jobs.export_scorecard_csv(spark, small_root)
+        wide = scorecard_jobs.scorecard_wide(spark, small_root)
+        assert exported.columns == wide.columns
+        assert exported.count() == wide.count()
+        assert exported.exceptAll(wide).count() == 0 and wide.exceptAll(exported).count() == 0
+    finally:
+        spark.conf.unset("commispark.warehouse.dir")
