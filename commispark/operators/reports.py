@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commispark.functions.text import owner_label
+from commispark.sinks.history import write_by_value
 
 # Value of the generate flag that enables a report, and of the delivery-list
 # mark that includes a person.
@@ -93,16 +94,8 @@ def check_file_ids(control: DataFrame, known: list[int]) -> None:
 
 
 def write_reports(routed: DataFrame, path: str) -> dict[str, int]:
-    """Write one folder per report and return the rows per report.
-
-    Rows are range-partitioned on the report and a hash of the row first, so
-    each task holds a contiguous run of reports: the write makes about one
-    file per task plus one per report, instead of one per task and report,
-    and a large report is still spread over several tasks.
-    """
-    spread = F.xxhash64(*[F.col(c) for c in routed.columns if c != "report"])
-    laid_out = routed.repartitionByRange(F.col("report").asc_nulls_first(), spread)
-    laid_out.write.mode("overwrite").partitionBy("report").parquet(path)
+    """Write one folder per report and return the rows per report."""
+    write_by_value(routed, path, "report")
     counts = routed.sparkSession.read.parquet(path).groupBy("report").count().collect()
     return {r[0]: int(r[1]) for r in counts}
 

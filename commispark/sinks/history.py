@@ -148,9 +148,22 @@ def export_csv(df: DataFrame, path: str) -> int:
     return int(obs.get.get("rows", 0))
 
 
+def write_by_value(df: DataFrame, path: str, col: str) -> None:
+    """Overwrite ``path`` with one folder per value of ``col``.
+
+    Rows are range-partitioned on the value and a hash of the row first, so
+    each task holds a contiguous run of values: the write makes about one
+    file per task plus one per value, instead of one per task and value, and
+    a value holding most rows is still spread over several tasks.
+    """
+    spread = F.xxhash64(*[F.col(c) for c in df.columns if c != col])
+    laid_out = df.repartitionByRange(F.col(col).asc_nulls_first(), spread)
+    laid_out.write.mode("overwrite").partitionBy(col).parquet(path)
+
+
 def export_findings(findings: DataFrame, path: str, check_col: str = "check_id") -> dict[str, int]:
     """Save findings partitioned by check and return the count per check."""
-    findings.write.mode("overwrite").partitionBy(check_col).parquet(path)
+    write_by_value(findings, path, check_col)
     counts = findings.sparkSession.read.parquet(path).groupBy(check_col).count().collect()
     return {r[0]: int(r[1]) for r in counts}
 
