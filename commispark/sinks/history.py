@@ -103,8 +103,7 @@ def rewrite_periods(spark: SparkSession, updated: DataFrame, path: str, staging_
     if not touched:
         return []
     staging = posixpath.join(staging_root.rstrip("/"), unique_name("rewrite"))
-    (updated.where(F.col(period_col).isin(*touched)).drop("_touched")
-     .write.mode("overwrite").partitionBy(period_col).parquet(staging))
+    write_by_value(updated.where(F.col(period_col).isin(*touched)).drop("_touched"), staging, period_col)
     try:
         staged = read_history(spark, staging)
         for month in touched:
@@ -194,7 +193,7 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list
         current = read_history(spark, path).where(F.col(period_col).isin(*months))
         kept = current.join(updates, _all(current, updates, keys), "left_anti")
         merged = kept.unionByName(updates.select(*current.columns))
-    merged.write.mode("overwrite").partitionBy(period_col).parquet(staging)
+    write_by_value(merged, staging, period_col)
     try:
         staged = read_history(spark, staging)
         for month in months:
