@@ -121,6 +121,8 @@ def settle(keys: pa.Array, of: np.ndarray, seeds: np.ndarray, hashes: np.ndarray
 
 def _compare(found: DataFrame, search: Search) -> DataFrame:
     """``key, hash, covered, open`` for rows that repeat, or whose windows must be compared singly."""
+    # Hashes first: the rest of a row is nearly the same in all, and then compresses as one piece.
+    found = found.select("seed", "hash", "key", "n", "known")
     same_seed, same_hash = Window.partitionBy("seed"), Window.partitionBy("seed", "hash")
     first = F.min("key").over(same_hash)
     elsewhere = F.col("key") > first if search.keep_first else F.sum("n").over(same_hash) > 1
