@@ -96,27 +96,28 @@ def connected(links: DataFrame) -> DataFrame:
 
     Every node moves to its smallest neighbour and links follow, until none is
     left. Node ids are hashes, so each round joins a fixed share of the nodes.
+    Merge joins keep the driver free of the many small tables that it would
+    otherwise broadcast.
     """
     labels = None
     while True:
         ends = links.select(F.col("a").alias("node"), "b").union(links.select(F.col("b").alias("node"), "a"))
         step = cut_lineage(ends.groupBy("node").agg(F.min("b").alias("next")).select("node", F.least("node", "next").alias("next")))
         labels = step.withColumnRenamed("next", "label") if labels is None else labels.join(
-            step.withColumnRenamed("node", "label"), "label", "left").select("node", F.coalesce("next", "label").alias("label"))
-        labels = cut_lineage(labels)
-        moved = links.join(step.select(F.col("node").alias("a"), F.col("next").alias("new_a")), "a") \
-            .join(step.select(F.col("node").alias("b"), F.col("next").alias("new_b")), "b") \
+            step.withColumnRenamed("node", "label").hint("merge"), "label", "left").select("node", F.coalesce("next", "label").alias("label"))
+        moved = links.join(step.select(F.col("node").alias("a"), F.col("next").alias("new_a")).hint("merge"), "a") \
+            .join(step.select(F.col("node").alias("b"), F.col("next").alias("new_b")).hint("merge"), "b") \
             .where("new_a <> new_b").select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         links = cut_lineage(moved.distinct())
         if links.isEmpty():
-            return labels
+            return cut_lineage(labels)
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
+    return (pairs.join(side("a").hint("merge"), "a").join(side("b").hint("merge"), "b")
             .select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("both"))
             .where(100 * F.col("common") >= percent * (F.col("both") - F.col("common"))).select("a", "b"))
 
@@ -178,23 +179,23 @@ def _grouped(docs: DataFrame, percent: int, key: str, text: str) -> DataFrame:
         label = F.col("label")
         slot = F.pmod(F.xxhash64("node"), F.lit(hubs))
         chosen = members.groupBy("band", slot.alias("slot")).agg(F.min("node").alias("hub"))
-        here = members if labels is None else members.join(labels, "node", "left")
+        here = members if labels is None else members.join(labels.hint("merge"), "node", "left")
         here = here.withColumn("label", F.coalesce("label", "node") if labels is not None else F.col("node"))
-        hub_rows = here.join(chosen.select("band", F.col("hub").alias("node")), ["band", "node"]).select(
+        hub_rows = here.join(chosen.select("band", F.col("hub").alias("node")).hint("merge"), ["band", "node"]).select(
             "band", F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("label").alias("hub_label"))
-        pairs = (here.join(hub_rows, "band")
+        pairs = (here.join(hub_rows.hint("merge"), "band")
                  .where((label != F.col("hub_label")) & (100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")))
                  .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-        new = _confirm(pairs, sets, percent)
-        links = cut_lineage(new if links is None else links.union(new))
-        if not links.isEmpty():
+        new = cut_lineage(_confirm(pairs, sets, percent))
+        if not new.isEmpty():
+            links = new if links is None else links.union(new)
             labels = connected(links)
         # Hubs have met all others of their buckets. Buckets of a single group are done.
-        rest = members.join(chosen.select("band", F.col("hub").alias("node")), ["band", "node"], "left_anti")
-        grouped = rest if labels is None else rest.join(labels, "node", "left")
+        rest = members.join(chosen.select("band", F.col("hub").alias("node")).hint("merge"), ["band", "node"], "left_anti")
+        grouped = rest if labels is None else rest.join(labels.hint("merge"), "node", "left")
         several = grouped.groupBy("band").agg(F.min(F.coalesce("label", "node") if labels is not None else "node").alias("low"),
                                               F.max(F.coalesce("label", "node") if labels is not None else "node").alias("high"))
-        members = cut_lineage(rest.join(several.where("low <> high").select("band"), "band"))
+        members = cut_lineage(rest.join(several.where("low <> high").select("band").hint("merge"), "band"))
         hubs *= MORE_HUBS
 
     own = described.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("lowest"))
