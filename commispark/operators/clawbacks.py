@@ -108,25 +108,25 @@ def price(df: DataFrame, rule: Column) -> DataFrame:
     return df.withColumns({"reversion": amount, "tipo_reversion": label})
 
 
-def net_deactivations(deactivations: DataFrame, skew_safe: bool | None = None) -> DataFrame:
+def net_deactivations(deactivations: DataFrame) -> DataFrame:
     """Deactivations that survive netting, with ``codigo_padre``."""
     return net_movements(deactivations.withColumn("codigo_padre", parent_code(F.col("codigo"))),
-                         CLAWBACK_NETTING, skew_safe)
+                         CLAWBACK_NETTING)
 
 
-def deactivation_netting_stages(deactivations: DataFrame, skew_safe: bool | None = None) -> list[DataFrame]:
+def deactivation_netting_stages(deactivations: DataFrame) -> list[DataFrame]:
     return netting_stages(deactivations.withColumn("codigo_padre", parent_code(F.col("codigo"))),
-                          CLAWBACK_NETTING, skew_safe)
+                          CLAWBACK_NETTING)
 
 
-def compute_clawbacks(deactivations: DataFrame, rules: DataFrame, skew_safe: bool | None = None) -> DataFrame:
+def compute_clawbacks(deactivations: DataFrame, rules: DataFrame) -> DataFrame:
     """Priced clawback rows: the netted deactivations of ruled positions.
 
     Returns every input column plus ``codigo_padre``, ``dias_desactivados``,
     ``rango_desactivacion``, ``reversion``, ``tipo_reversion`` and ``factor``.
     """
     arr = clawback_rules_column(rules)
-    netted = net_deactivations(deactivations, skew_safe).withColumn("_rules", arr)
+    netted = net_deactivations(deactivations).withColumn("_rules", arr)
     rules_col = F.col("_rules")
     ruled = netted.where(F.exists(rules_col, lambda r: r["posicion_empl"] == F.col("posicion_empl")))
     banded = with_tenure(ruled)

@@ -42,24 +42,24 @@ PACKAGE_NETTING = NettingSpec(
 GROSS_CRITERIA = ["gerencia2", "canaldeventa", "newsadds", "ruc_10_20", "division"]
 
 
-def net_sales(activations: DataFrame, skew_safe: bool | None = None) -> DataFrame:
+def net_sales(activations: DataFrame) -> DataFrame:
     """Activations surviving netting, with ``periodo_``, ``codigo_padre`` and ``signo``."""
     prepared = activations.withColumns({
         "periodo_": period_key(F.col("fecha_proceso")),
         "codigo_padre": parent_code(F.col("codigo")),
         "signo": movement_sign(F.col("estado")),
     })
-    return net_movements(prepared, SALES_NETTING, skew_safe)
+    return net_movements(prepared, SALES_NETTING)
 
 
-def net_packages(packages: DataFrame, skew_safe: bool | None = None) -> DataFrame:
+def net_packages(packages: DataFrame) -> DataFrame:
     """Package movements surviving netting, ``accesspaquete`` rounded to cents."""
     prepared = packages.withColumns({
         "periodo_": period_key(F.col("action_date")),
         "codigo_padre": parent_code(F.col("codigo")),
         "signo": movement_sign(F.col("estado")),
     })
-    netted = net_movements(prepared, PACKAGE_NETTING, skew_safe)
+    netted = net_movements(prepared, PACKAGE_NETTING)
     return netted.withColumn("accesspaquete", round_half_even(F.col("accesspaquete")))
 
 

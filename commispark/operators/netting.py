@@ -22,10 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pyspark.sql import Window
-
 from commispark.operators.ranking import position_in_group
-from commispark.session import use_skew_safe
 
 
 @dataclass(frozen=True)
@@ -64,32 +61,11 @@ def drop_cancelled(df: DataFrame, period: str, level: str, sign: str) -> DataFra
     return df.join(totals, _on(df, period, level), "left_semi")
 
 
-def _window_stages(df: DataFrame, spec: NettingSpec) -> list[DataFrame]:
-    """The same stages with one window per level, for inputs small enough that
-    a whole group always fits in one task."""
-    stages = []
-    current = df
-    for level in spec.levels[:-1]:
-        total = F.sum(spec.sign).over(Window.partitionBy(spec.period, level))
-        current = current.withColumn("_net", total).where(F.col("_net") != 0).drop("_net")
-        stages.append(current)
-    seller = Window.partitionBy(spec.period, spec.levels[-1])
-    with_net = current.withColumn("_net", F.sum(spec.sign).over(seller))
-    stages.append(with_net.where(F.col("_net") != 0).drop("_net"))
-    ranked = with_net.withColumn("_pos", F.row_number().over(seller.orderBy(*spec.order_columns())))
-    stages.append(ranked.where((F.col("_net") > 0) & (F.col("_pos") <= F.col("_net"))).drop("_pos", "_net"))
-    return stages
-
-
-def netting_stages(df: DataFrame, spec: NettingSpec, skew_safe: bool | None = None) -> list[DataFrame]:
+def netting_stages(df: DataFrame, spec: NettingSpec) -> list[DataFrame]:
     """Survivors after each level's zero-sum drop, then after the seller cap.
 
     Returns ``len(levels) + 1`` DataFrames; the last is the netting result.
-    ``skew_safe`` None picks the plan by input size (see
-    :func:`commispark.session.use_skew_safe`).
     """
-    if not use_skew_safe(df, skew_safe):
-        return _window_stages(df, spec)
     stages = []
     current = df
     for level in spec.levels[:-1]:
@@ -103,11 +79,11 @@ def netting_stages(df: DataFrame, spec: NettingSpec, skew_safe: bool | None = No
     positive = _group_totals(current, spec.period, seller, spec.sign).where(F.col("_net") > 0)
     with_net = (current.join(positive, _on(current, spec.period, seller), "inner")
                 .select(current["*"], F.col("_net")))
-    ranked = position_in_group(with_net, [spec.period, seller], spec.order_columns(), "_pos", True)
+    ranked = position_in_group(with_net, [spec.period, seller], spec.order_columns(), "_pos")
     stages.append(ranked.where(F.col("_pos") <= F.col("_net")).drop("_pos", "_net"))
     return stages
 
 
-def net_movements(df: DataFrame, spec: NettingSpec, skew_safe: bool | None = None) -> DataFrame:
+def net_movements(df: DataFrame, spec: NettingSpec) -> DataFrame:
     """Rows that survive netting (see module docstring)."""
-    return netting_stages(df, spec, skew_safe)[-1]
+    return netting_stages(df, spec)[-1]

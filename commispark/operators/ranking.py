@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from commispark.session import cut_lineage, use_skew_safe
+from commispark.session import cut_lineage
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
@@ -44,18 +44,13 @@ def _group_key(keys: list[str]) -> Column:
 
 
 def position_in_group(df: DataFrame, keys: list[str], order: list[Column],
-                      out: str = "_pos", skew_safe: bool | None = None) -> DataFrame:
+                      out: str = "_pos") -> DataFrame:
     """Add ``out``: 1-based position of each row in its ``keys`` group by ``order``.
 
     ``order`` must make positions deterministic up to identical rows. Null keys
-    form one group. With ``skew_safe`` the work is spread over range partitions
-    as described in the module docstring; without it a single window is used;
-    None decides by the input's estimated size.
+    form one group. All columns of ``df`` are stored once on the way, so select
+    the needed ones first.
     """
-    if not use_skew_safe(df, skew_safe):
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return df.withColumn(out, F.row_number().over(w))
-
     key_order = [F.col(k).asc_nulls_first() for k in keys]
     ranged = cut_lineage(df.repartitionByRange(*key_order, *order)
                          .withColumns({"_range": F.spark_partition_id(), "_group": _group_key(keys)}))
@@ -69,20 +64,15 @@ def position_in_group(df: DataFrame, keys: list[str], order: list[Column],
             .drop("_range", "_group", "_local", "_offset"))
 
 
-def fill_down(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-              skew_safe: bool | None = None) -> DataFrame:
+def fill_down(df: DataFrame, keys: list[str], order: str, value: str, out: str) -> DataFrame:
     """Add ``out``: the latest non-null ``value`` at or above each row.
 
     Rows are ordered by ``order`` within each ``keys`` group; rows above the
-    first non-null value get null. With ``skew_safe`` a large group is cut
-    into range partitions: each range fills its own rows, and the last value
+    first non-null value get null. A large group is cut into range
+    partitions: each range fills its own rows, and the last value
     of the earlier ranges of the same group (one small row per range) fills
     whatever is still null at the top of a range.
     """
-    if not use_skew_safe(df, skew_safe):
-        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
-
     ranged = cut_lineage(df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], F.col(order))
                          .withColumns({"_range": F.spark_partition_id(), "_group": _group_key(keys)}))
     upto = Window.partitionBy("_range", "_group").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)

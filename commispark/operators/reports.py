@@ -96,7 +96,7 @@ def check_file_ids(control: DataFrame, known: list[int]) -> None:
 def write_reports(routed: DataFrame, path: str) -> dict[str, int]:
     """Write one folder per report and return the rows per report."""
     write_by_value(routed, path, "report")
-    counts = routed.sparkSession.read.parquet(path).groupBy("report").count().collect()
+    counts = routed.sparkSession.read.schema(routed.schema).parquet(path).groupBy("report").count().collect()
     return {r[0]: int(r[1]) for r in counts}
 
 

@@ -76,7 +76,7 @@ def metric_names(slots: DataFrame) -> DataFrame:
     return slots.select(F.col("metrica").alias("_heading")).distinct()
 
 
-def panel_sections(panel: DataFrame, slots: DataFrame, skew_safe: bool | None = None) -> DataFrame:
+def panel_sections(panel: DataFrame, slots: DataFrame) -> DataFrame:
     """Label rows of the panel with the KPI heading above them and their kind.
 
     A row whose label exactly equals a legend metric is a heading; the latest
@@ -85,7 +85,7 @@ def panel_sections(panel: DataFrame, slots: DataFrame, skew_safe: bool | None =
     """
     headings = metric_names(slots)
     marked = panel.join(headings, panel["datos"] == headings["_heading"], "left")
-    filled = fill_down(marked, ["file_name", "sheet_name"], "row_no", "_heading", "metrica", skew_safe)
+    filled = fill_down(marked, ["file_name", "sheet_name"], "row_no", "_heading", "metrica")
     kind = F.try_element_at(F.create_map(*[x for k, v in SHEET_KINDS.items() for x in (F.lit(k), F.lit(v))]),
                             F.col("sheet_name"))
     return (filled.where(F.col("_heading").isNull() & F.col("metrica").isNotNull())
@@ -123,7 +123,7 @@ def scorecard_values(roster: DataFrame, slots: DataFrame, values: DataFrame,
     """Long scorecard: own value, else the scheme row's, else the donor's.
 
     ``values`` is :func:`first_values` of the panel. ``donors`` maps
-    ``(login, donor)``; a donor's value is read from the panel only, so
+    ``(login, esquema, donor)``, or ``(login, donor)`` for all schemes; a donor's value is read from the panel only, so
     inheritance never chains.
     """
     grid = scorecard_grid(roster, slots)
@@ -131,8 +131,8 @@ def scorecard_values(roster: DataFrame, slots: DataFrame, values: DataFrame,
     grid = _attach(grid, values, grid["esquema"], "_scheme")
     fallbacks = [F.col("_own"), F.col("_scheme")]
     if donors is not None:
-        d = donors.select(F.col("login").alias("_d_login"), F.col("donor").alias("_donor")).distinct()
-        grid = grid.join(d, grid["login"] == d["_d_login"], "left").drop("_d_login")
+        keys = [c for c in ("login", "esquema") if c in donors.columns]
+        grid = grid.join(donors.select(*keys, F.col("donor").alias("_donor")).distinct(), keys, "left")
         grid = _attach(grid, values, grid["_donor"], "_from_donor")
         fallbacks.append(F.col("_from_donor"))
     return grid.select("login", "esquema", "item", "slot", "metrica", "tipo",
@@ -165,10 +165,12 @@ def coverage(sources: DataFrame) -> DataFrame:
 
 
 def manager_donors(roster: DataFrame) -> DataFrame:
-    """Shared-metric rules from the roster: 'KAM X' people inherit from 'JEFE_X'."""
+    """Shared-metric rules from the roster: 'KAM X' people inherit from 'JEFE_X'.
+
+    Someone listed under several managers in one scheme inherits from the first by name."""
     rest = F.substring(F.col("kam"), F.lit(len(MANAGER_PREFIX) + 1), F.char_length(F.col("kam")))
     return (roster.where(F.col("kam").startswith(MANAGER_PREFIX))
-            .select("login", F.concat(F.lit(DONOR_PREFIX), rest).alias("donor")))
+            .groupBy("login", "esquema").agg(F.min(F.concat(F.lit(DONOR_PREFIX), rest)).alias("donor")))
 
 
 def pivot_scorecard(long: DataFrame, roster: DataFrame, slots: DataFrame) -> DataFrame:
@@ -230,8 +232,7 @@ def classify_label(label: Column) -> tuple[Column, Column]:
     return is_target, canonical
 
 
-def platform_sections(panel: DataFrame, people: DataFrame, slots: DataFrame, value_col: str,
-                      skew_safe: bool | None = None) -> DataFrame:
+def platform_sections(panel: DataFrame, people: DataFrame, slots: DataFrame, value_col: str) -> DataFrame:
     """Mixed panel -> ``(datos, metrica, tipo, valor, row_no)``.
 
     In a mixed panel a person heading (a roster login) is followed by KPI
@@ -241,7 +242,7 @@ def platform_sections(panel: DataFrame, people: DataFrame, slots: DataFrame, val
     """
     logins = people.select(F.col("login").alias("_person")).distinct()
     marked = panel.join(logins, panel["datos"] == logins["_person"], "left")
-    filled = fill_down(marked, ["file_name", "sheet_name"], "row_no", "_person", "_owner", skew_safe)
+    filled = fill_down(marked, ["file_name", "sheet_name"], "row_no", "_person", "_owner")
     is_target, metric = classify_label(F.col("datos"))
     rows = (filled.where(F.col("_person").isNull() & F.col("_owner").isNotNull())
             .withColumns({"tipo": F.when(is_target, F.lit("target")).otherwise(F.lit("actual")),

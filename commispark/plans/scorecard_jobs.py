@@ -78,12 +78,10 @@ def scorecard_gaps(spark: SparkSession, root: str, month_col: str = DEFAULT_MONT
 
 
 def scorecard_wide(spark: SparkSession, root: str, month_col: str = DEFAULT_MONTH_COLUMN) -> DataFrame:
-    """Scorecard pivoted to one row per roster person and item, in roster order."""
+    """The direct scorecard pivoted to one row per roster person and item, in roster order."""
     roster = read_table(spark, root, "roster")
     slots = legend_slots(spark, root)
-    long = sc.scorecard_values(roster, slots, panel_values(spark, root, month_col),
-                               donors=sc.manager_donors(roster))
-    return sc.pivot_scorecard(long, roster, slots)
+    return sc.pivot_scorecard(sc.scorecard_values(roster, slots, panel_values(spark, root, month_col)), roster, slots)
 
 
 def export_scorecard_csv(spark: SparkSession, root: str, month_col: str = DEFAULT_MONTH_COLUMN) -> DataFrame:

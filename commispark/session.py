@@ -100,27 +100,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
-
-
-# Inputs at least this large (bytes, optimizer estimate) get the skew-safe
-# plans; below it a whole hot group fits easily in one task, so plain
-# windows are used. Set the option to 0 to always use the skew-safe plans.
-SKEW_SAFE_OPTION = "commispark.skewSafe.minBytes"
-DEFAULT_SKEW_SAFE_MIN_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` (from file sizes), if available."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def use_skew_safe(df: DataFrame, skew_safe: bool | None) -> bool:
-    """Resolve an explicit choice, or pick by the input's estimated size."""
-    if skew_safe is not None:
-        return skew_safe
-    threshold = int(df.sparkSession.conf.get(SKEW_SAFE_OPTION, str(DEFAULT_SKEW_SAFE_MIN_BYTES)))
-    size = estimated_bytes(df)
-    return size is None or size >= threshold

@@ -1,8 +1,8 @@
 """History tables: Parquet folders partitioned by ``periodo_`` (yyyymm).
 
-* :func:`replace_period` - a month's batch replaces that month (static
-  partition overwrite: an empty batch clears the month, other months are
-  untouched, and rerunning gives the same partition).
+* :func:`replace_period` - a month's batch replaces that month once it is
+  completely written: an empty batch clears the month, other months are
+  untouched, and rerunning gives the same partition.
 * :func:`append_rows` - rows are added to their months without deleting.
 * :func:`update_by_key` - listed columns of rows matching a patch key take
   the patch values (nulls included); rows are never inserted or removed.
@@ -17,6 +17,7 @@ import posixpath
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from commispark.operators.rows import keep_first
 from commispark.session import unique_name
@@ -29,7 +30,7 @@ def partition_path(path: str, month: int, period_col: str = PERIOD) -> str:
     return posixpath.join(path.rstrip("/"), f"{period_col}={int(month)}")
 
 
-def read_history(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_history(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a history table; partition folders become the ``periodo_`` column."""
     reader = spark.read.option("basePath", path)
     if schema:
@@ -40,18 +41,22 @@ def read_history(spark: SparkSession, path: str, schema: str | None = None) -> D
 def replace_period(batch: DataFrame, path: str, month: int, period_col: str = PERIOD) -> int:
     """Replace month ``month`` of the table at ``path`` with ``batch``.
 
-    A row of another month fails the job before anything is committed
-    (late rows belong to their own month and are appended separately).
-    Returns the number of rows written, counted while writing.
+    A row of another month fails the job (late rows belong to their own month
+    and are appended separately). The old month goes only when the new one is
+    completely written, so a failed or stopped load leaves it as it was; an
+    empty batch clears the month. Returns the number of rows written.
     """
     # A filter cannot be pruned away like an unused column, so the check
     # always runs, in the same pass as the write.
     checked = batch.where(F.when(F.col(period_col) == F.lit(int(month)), F.lit(True))
                           .otherwise(F.raise_error(F.lit(f"row outside month {month} in its batch"))))
     obs = Observation(unique_name("rows"))
-    observed = checked.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.drop(period_col).write.mode("overwrite").parquet(partition_path(path, month, period_col))
-    return int(obs.get.get("rows", 0))
+    overwrite_partitions(checked.observe(obs, F.count(F.lit(1)).alias("rows")), path, [period_col])
+    count = int(obs.get.get("rows", 0))
+    if not count:
+        empty = batch.sparkSession.createDataFrame([], batch.drop(period_col).schema)
+        empty.write.mode("overwrite").parquet(partition_path(path, month, period_col))
+    return count
 
 
 def append_rows(batch: DataFrame, path: str, period_col: str = PERIOD) -> int:
@@ -163,7 +168,7 @@ def write_by_value(df: DataFrame, path: str, col: str) -> None:
 def export_findings(findings: DataFrame, path: str, check_col: str = "check_id") -> dict[str, int]:
     """Save findings partitioned by check and return the count per check."""
     write_by_value(findings, path, check_col)
-    counts = findings.sparkSession.read.parquet(path).groupBy(check_col).count().collect()
+    counts = findings.sparkSession.read.schema(findings.schema).parquet(path).groupBy(check_col).count().collect()
     return {r[0]: int(r[1]) for r in counts}
 
 

@@ -22,15 +22,14 @@ INPUT_FILE = "input_file"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``table`` arriving in ``folder``.
+    """Stream the Parquet files of ``table`` in ``folder``, single files as well as folders of part files.
 
     Adds ``input_file``, a stable hash of the file a row came from, used to
     keep each file's rows in their own sub-partition.
     """
     df = (spark.readStream.schema(SCHEMAS[table])
-          .option("pathGlobFilter", f"{table}*.parquet")
           .option("maxFilesPerTrigger", files_per_batch)
-          .parquet(folder))
+          .parquet(posixpath.join(folder, f"{table}*.parquet")))
     return df.withColumn(INPUT_FILE, F.xxhash64(F.col("_metadata.file_path")))
 
 
@@ -141,7 +140,7 @@ def clawbacks_stream(spark: SparkSession, folder: str, rules: DataFrame, deacs_h
         staging = posixpath.join(warehouse_dir(session), "_staging", f"clawbacks-{batch_id}")
         priced.write.mode("overwrite").partitionBy("periodo_").parquet(staging)
         try:
-            staged = hist.read_history(session, staging)
+            staged = hist.read_history(session, staging, priced.schema)
             for month in months:
                 hist.replace_period(staged.where(F.col("periodo_") == month), result, month)
         finally:

@@ -150,3 +150,19 @@ def test_audit_export_counts_match_findings(spark, small_root, warehouse):
         assert counts[r.check_id] == r["count"]
     written = spark.read.parquet(os.path.join(warehouse, "audit_findings", "sales"))
     assert written.count() == sum(r["count"] for r in sales)
+
+
+def test_rejected_batch_leaves_the_old_month(spark, scratch_dir):
+    path = f"{scratch_dir}/months"
+    rows = lambda *months: spark.createDataFrame([(i, m) for i, m in enumerate(months)], "id int, periodo_ int")
+    assert hist.replace_period(rows(202401, 202401), path, 202401) == 2
+    with pytest.raises(Exception, match="row outside month 202401"):
+        hist.replace_period(rows(202401, 202402), path, 202401)
+    assert hist.read_history(spark, path).count() == 2
+    assert hist.replace_period(rows(), path, 202401) == 0
+    assert hist.read_history(spark, path, "id int, periodo_ int").count() == 0
+
+
+def test_export_without_findings(spark, scratch_dir):
+    none = spark.createDataFrame([], "check_id string, row int")
+    assert hist.export_findings(none, f"{scratch_dir}/findings") == {}

@@ -1,6 +1,7 @@
 """Skew-safe positions and fill-down against plain windows, with one hot group
 cut across several range partitions, a null key and repeated rows."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from commispark.operators.ranking import fill_down, position_in_group
@@ -40,8 +41,9 @@ def test_skew_safe_positions_equal_window_positions(spark):
     df = spark.createDataFrame(_rows(), "g string, o long, v string").repartition(7)
     order = [F.col("o").desc(), F.col("v").asc_nulls_first()]
 
-    def run(skew_safe):
-        out = position_in_group(df, ["g"], order, "p", skew_safe=skew_safe)
+    def run(spread):
+        window = Window.partitionBy("g").orderBy(*order)
+        out = position_in_group(df, ["g"], order, "p") if spread else df.withColumn("p", F.row_number().over(window))
         return sorted((r.g or "", r.o, r.v or "", r.p) for r in out.collect())
 
     safe = _with_partitions(spark, 24, lambda: run(True))
@@ -54,8 +56,9 @@ def test_skew_safe_fill_down_equals_window_fill_down(spark):
     rows = [r for r in _rows() if r not in (("hot", 5, None), ("k1", 3, None))]
     df = spark.createDataFrame(rows, "g string, o long, v string").repartition(7)
 
-    def run(skew_safe):
-        out = fill_down(df, ["g"], "o", "v", "f", skew_safe=skew_safe)
+    def run(spread):
+        window = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
+        out = fill_down(df, ["g"], "o", "v", "f") if spread else df.withColumn("f", F.last("v", ignorenulls=True).over(window))
         return sorted((r.g or "", r.o, r.f or "") for r in out.collect())
 
     safe = _with_partitions(spark, 24, lambda: run(True))

@@ -1,6 +1,7 @@
 """Scorecard building blocks on small hand-built tables."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from commispark.operators import scorecard as sc
@@ -91,7 +92,8 @@ def test_fill_down_matches_plain_window_when_groups_are_split(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     try:
         safe = {(r.g, r.o): r.f for r in fill_down(df, ["g"], "o", "v", "f").collect()}
-        plain = {(r.g, r.o): r.f for r in fill_down(df, ["g"], "o", "v", "f", skew_safe=False).collect()}
+        plain = {(r.g, r.o): r.f for r in df.withColumn("f", F.last("v", ignorenulls=True).over(
+            Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, 0))).collect()}
         ranked = {(r.g, r.o): r.p for r in position_in_group(df, ["g"], [F.col("o").desc()], "p").collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")

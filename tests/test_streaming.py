@@ -59,3 +59,12 @@ def test_clawback_stream_equals_batch_clawbacks(spark, source, warehouse):
     expected = expected[["periodo_", "line_no", "contrato", "reversion", "tipo_reversion"]]
     assert_same_rows(got, expected)
     assert_same_rows(st.stream_clawbacks(spark, source), expected)
+
+
+def test_stream_reads_a_table_of_part_files(spark, small_root, scratch_dir):
+    rows = spark.read.parquet(f"{small_root}/activations.parquet")
+    rows.repartition(3).write.parquet(f"{scratch_dir}/activations.parquet")
+    query = (st.read_stream(spark, scratch_dir, "activations").writeStream.format("memory").queryName("part_files")
+             .option("checkpointLocation", f"{scratch_dir}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("part_files").count() == rows.count()

@@ -21,20 +21,18 @@ def _netting_rows(spark):
         "id int, phone string, parent string, seller string, s int").withColumn("p", F.lit(1))
 
 
-@pytest.mark.parametrize("skew_safe", [True, False])
-def test_netting_levels_run_on_survivors(spark, skew_safe):
-    kept = sorted(r.id for r in net_movements(_netting_rows(spark), SPEC, skew_safe).collect())
+def test_netting_levels_run_on_survivors(spark):
+    kept = sorted(r.id for r in net_movements(_netting_rows(spark), SPEC).collect())
     # Row 8 survives only because row 2 was already cancelled at the phone level.
     assert kept == [5, 8]
 
 
-@pytest.mark.parametrize("skew_safe", [True, False])
 @pytest.mark.parametrize("partitions", ["1", "3", "17"])
-def test_netting_does_not_depend_on_partitioning(spark, partitions, skew_safe):
+def test_netting_does_not_depend_on_partitioning(spark, partitions):
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
     try:
         rows = _netting_rows(spark).repartition(int(partitions))
-        kept = sorted(r.id for r in net_movements(rows, SPEC, skew_safe).collect())
+        kept = sorted(r.id for r in net_movements(rows, SPEC).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert kept == [5, 8]
