@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commispark.llm.words import chunks, mix, range_hashes, rows, split_words
-from commispark.session import cut_lineage
+from commispark.session import checkpoint_dir, cut_lineage, unique_name
 
 SHINGLE_WORDS = 5
 # 44 bands of 5 values: a pair of similarity 0.75 shares none of them in 7 of a million cases.
@@ -91,6 +91,17 @@ def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                        shingles=pa.ListArray.from_arrays(first.astype(np.int32), hashes.view(np.int64)))
 
 
+def _store(df: DataFrame) -> DataFrame:
+    """Write a step of a loop to the shared checkpoint folder and read it back.
+
+    A checkpoint would keep what the optimizer knows about the columns; in a
+    loop that knowledge grows until the driver can no longer plan.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/{unique_name('links')}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``(node, label)`` for all ends of ``links`` (``a``, ``b``); connected nodes have equal labels.
 
@@ -102,15 +113,15 @@ def connected(links: DataFrame) -> DataFrame:
     labels = None
     while True:
         ends = links.select(F.col("a").alias("node"), "b").union(links.select(F.col("b").alias("node"), "a"))
-        step = cut_lineage(ends.groupBy("node").agg(F.min("b").alias("next")).select("node", F.least("node", "next").alias("next")))
+        step = _store(ends.groupBy("node").agg(F.min("b").alias("next")).select("node", F.least("node", "next").alias("next")))
         labels = step.withColumnRenamed("next", "label") if labels is None else labels.join(
             step.withColumnRenamed("node", "label").hint("merge"), "label", "left").select("node", F.coalesce("next", "label").alias("label"))
         moved = links.join(step.select(F.col("node").alias("a"), F.col("next").alias("new_a")).hint("merge"), "a") \
             .join(step.select(F.col("node").alias("b"), F.col("next").alias("new_b")).hint("merge"), "b") \
             .where("new_a <> new_b").select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        links = cut_lineage(moved.distinct())
+        links = _store(moved.distinct())
         if links.isEmpty():
-            return cut_lineage(labels)
+            return _store(labels)
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -166,7 +177,7 @@ def _grouped(docs: DataFrame, percent: int, key: str, text: str) -> DataFrame:
         F.min("key").alias("key"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     in_bands = nodes.select("node", "n", F.explode("bands").alias("band"))
     shared = in_bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    members = cut_lineage(in_bands.join(shared.select("band"), "band"))
+    members = _store(in_bands.join(shared.select("band"), "band"))
 
     links, labels = None, None
     if not members.isEmpty():
@@ -186,7 +197,7 @@ def _grouped(docs: DataFrame, percent: int, key: str, text: str) -> DataFrame:
         pairs = (here.join(hub_rows.hint("merge"), "band")
                  .where((label != F.col("hub_label")) & (100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")))
                  .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-        new = cut_lineage(_confirm(pairs, sets, percent))
+        new = _store(_confirm(pairs, sets, percent))
         if not new.isEmpty():
             links = new if links is None else links.union(new)
             labels = connected(links)
@@ -195,7 +206,7 @@ def _grouped(docs: DataFrame, percent: int, key: str, text: str) -> DataFrame:
         grouped = rest if labels is None else rest.join(labels.hint("merge"), "node", "left")
         several = grouped.groupBy("band").agg(F.min(F.coalesce("label", "node") if labels is not None else "node").alias("low"),
                                               F.max(F.coalesce("label", "node") if labels is not None else "node").alias("high"))
-        members = cut_lineage(rest.join(several.where("low <> high").select("band").hint("merge"), "band"))
+        members = _store(rest.join(several.where("low <> high").select("band").hint("merge"), "band"))
         hubs *= MORE_HUBS
 
     own = described.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("lowest"))
