@@ -125,7 +125,8 @@ def _compare(found: DataFrame, search: Search) -> DataFrame:
     found = found.select("seed", "hash", "key", "n", "known")
     same_seed, same_hash = Window.partitionBy("seed"), Window.partitionBy("seed", "hash")
     first = F.min("key").over(same_hash)
-    elsewhere = F.col("key") > first if search.keep_first else F.sum("n").over(same_hash) > 1
+    earlier = (F.col("key") > first) | (F.col("key").isNull() & first.isNotNull())
+    elsewhere = earlier if search.keep_first else F.sum("n").over(same_hash) > 1
     mixed = (F.min("hash").over(same_seed) != F.max("hash").over(same_seed)) | (
         F.max(F.col("known").bitwiseAND(MIXED)).over(same_seed) > 0)
     settled = F.col("known").bitwiseAND(SETTLED) > 0
