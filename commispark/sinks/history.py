@@ -101,18 +101,16 @@ def rewrite_periods(spark: SparkSession, updated: DataFrame, path: str, staging_
 
     ``updated`` comes from :func:`update_by_key` over the table at ``path``.
     The touched months are staged first (a table cannot be overwritten while
-    it is read), then each staged month replaces its partition. Untouched
+    it is read), then they replace their partitions in one write. Untouched
     months are never rewritten. Returns the rewritten months.
     """
-    touched = [r[0] for r in updated.where(F.col("_touched")).select(period_col).distinct().collect()]
+    touched = [r[0] for r in updated.where(F.col("_touched") & F.col(period_col).isNotNull()).select(period_col).distinct().collect()]
     if not touched:
         return []
     staging = posixpath.join(staging_root.rstrip("/"), unique_name("rewrite"))
     write_by_value(updated.where(F.col(period_col).isin(*touched)).drop("_touched"), staging, period_col)
     try:
-        staged = read_history(spark, staging)
-        for month in touched:
-            replace_period(staged.where(F.col(period_col) == month), path, month, period_col)
+        overwrite_partitions(read_history(spark, staging), path, [period_col])
     finally:
         fs.remove_own(spark, staging)
     return sorted(touched)
