@@ -11,6 +11,7 @@ from __future__ import annotations
 import bisect
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,12 @@ class WordTokens(dict):
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" "))) + END_OF_TEXT
 
 
+@lru_cache(maxsize=1)
+def word_tokens(vocabulary: str) -> WordTokens:
+    """The words known so far in this Python worker, which runs many tasks."""
+    return WordTokens(vocabulary)
+
+
 def cut_into_pieces(docs: DataFrame, vocabulary: str, size: int, key: str = "doc_id", text: str = "text",
                     with_ids: bool = False) -> DataFrame:
     """Tokenise every text and cut those over ``size`` ids into pieces of ``size``.
@@ -55,7 +62,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: str, size: int, key: str = "doc
         content = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, step = WordTokens(content.value), 4 * size
+        tokens, step = word_tokens(content.value), 4 * size
         for batch in batches:
             found = []
             for row, body in enumerate(batch.column(1)):
