@@ -34,8 +34,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The pieces of all documents and their places in training sequences."""
-    return packing.pack(docs, jobs.vocabulary_path())
+    """The token ids of all documents, in pieces, and their places in training sequences."""
+    return packing.pack(docs, jobs.vocabulary_path(), with_ids=True)
 
 
 STAGES = [
