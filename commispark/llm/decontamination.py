@@ -1,9 +1,10 @@
 """Finds benchmark passages in training texts, also with some words replaced.
 
-Spaced seeds: a mask selects some of ``SPAN`` neighbouring words, and the hash of
-the selected ones ignores what stands between them. Several fixed masks are
-used, so that a replaced word spoils only some seeds. Where a text and a
-benchmark item share a seed, both are compared word by word around it.
+Spaced seeds: a mask leaves out three of ``SPAN`` neighbouring words, and the
+hash of the others ignores what stands there. Every two places are left out
+together by one of the masks, so wherever up to two of ``SPAN`` words are
+replaced, a seed is still shared. Where a text and a benchmark item share a
+seed, both are compared word by word around it.
 
 The benchmark is the query set: it is sent to the tasks in blocks of bounded
 size, and the documents are never shuffled.
@@ -20,24 +21,29 @@ from pyspark.sql import functions as F
 
 from commispark.llm.words import Words, chunks, mix, rows, split_letters
 
-MASKS = ("110110011", "101101101", "111000111")
 SPAN = 9
-# An overlap has LEAST_WORDS equal words, or all but SPARE of a shorter item, and
-# each replaced word takes back REPLACED equal ones.
-LEAST_WORDS, SPARE, REPLACED = 13, 1, 2
-BLOCK_CHARS = 20_000_000
-_SLOTS = 1 << 22
+# The places that each mask leaves out: the lines of a 3 x 3 grid, on which any two points share one.
+MASKS = ((0, 1, 2), (3, 4, 5), (6, 7, 8), (0, 3, 6), (1, 4, 7), (2, 5, 8),
+         (0, 4, 8), (1, 5, 6), (2, 3, 7), (0, 5, 7), (1, 3, 8), (2, 4, 6))
+# An overlap has EQUAL_SHARE of an item's words in their places, or, as a part of a
+# longer item, LEAST_WORDS equal words, of which each replaced one takes back REPLACED.
+EQUAL_SHARE, LEAST_WORDS, REPLACED = 0.75, 13, 2
+BLOCK_CHARS = 5_000_000
+_SLOT_BITS = 22
 
 
 def _seeds(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per mask: first word and hash of every seed."""
     starts = words.windows(SPAN)
-    for number, mask in enumerate(MASKS):
-        value = np.full(len(starts), number + 1, np.uint64)
-        for place in (i for i, used in enumerate(mask) if used == "1"):
-            value = (value ^ words.hashes[starts + place]) * np.uint64(0x9E3779B97F4A7C15)
-            value ^= value >> np.uint64(32)
-        yield starts, mix(value)
+    factors = mix(np.arange(1, SPAN + 1, dtype=np.uint64)) | np.uint64(1)
+    placed = [words.hashes[starts + place] * factor for place, factor in enumerate(factors)]
+    total = np.sum(placed, axis=0, dtype=np.uint64)
+    for one, two, three in MASKS:
+        yield starts, total - placed[one] - placed[two] - placed[three]
+
+
+def _slots(seeds: np.ndarray) -> np.ndarray:
+    return seeds >> np.uint64(64 - _SLOT_BITS)
 
 
 class Block:
@@ -48,14 +54,14 @@ class Block:
         at, seeds = (np.concatenate(x) for x in zip(*_seeds(self.words)))
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.at, self.item = seeds[order], at[order], self.words.text_of()[at[order]]
-        self.maybe = np.zeros(_SLOTS, bool)
-        self.maybe[self.seeds % np.uint64(_SLOTS)] = True
+        self.maybe = np.zeros(1 << _SLOT_BITS, bool)
+        self.maybe[_slots(self.seeds)] = True
 
     def overlaps(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
         """``(text, item, first word, number of words, equal words)`` of each overlap."""
         text_of, candidates = words.text_of(), []
         for starts, seeds in _seeds(words):
-            some = np.flatnonzero(self.maybe[seeds % np.uint64(_SLOTS)])
+            some = np.flatnonzero(self.maybe[_slots(seeds)])
             low, high = (np.searchsorted(self.seeds, seeds[some], side=side) for side in ("left", "right"))
             many = high - low
             hits = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
@@ -65,12 +71,16 @@ class Block:
             first, size = self.words.first[item], int(self.words.first[item + 1] - self.words.first[item])
             low, high = max(at, words.first[text]), min(at + size, words.first[text + 1])
             equal = words.hashes[low:high] == self.words.hashes[first + low - at:first + high - at]
+            if equal.sum() >= EQUAL_SHARE * size:
+                same = np.flatnonzero(equal)
+                yield text, item, int(low - words.first[text] + same[0]), int(same[-1] - same[0]) + 1, len(same)
+                continue
             # The stretch in which equal words outweigh replaced ones most.
             total = np.concatenate([[0], np.cumsum(np.where(equal, 1, -REPLACED))])
             gain = total - np.minimum.accumulate(total)
             end = int(gain.argmax())
             start = int(total[:end + 1].argmin())
-            if gain[end] >= min(LEAST_WORDS, size - SPARE):
+            if gain[end] >= LEAST_WORDS:
                 yield text, item, int(low - words.first[text]) + start, end - start, int(equal[start:end].sum())
 
 
