@@ -170,8 +170,8 @@ def keep_one_of_each(docs: DataFrame, percent: int = 75, key: str = "doc_id", te
 def _grouped(docs: DataFrame, percent: int, key: str, text: str) -> DataFrame:
     """``key, row, n_shingles, label, lowest``: the group of each row and the smallest key in it."""
     kind = docs.schema[key].dataType.simpleString()
-    read = docs.select(docs[key].alias("key"), docs[text].alias("body"))
-    described = cut_lineage(docs.select(docs[key].alias("key"), docs[text].alias("body"), _row(docs, key, text).alias("row")).mapInArrow(
+    read = docs.select(docs[key].alias("key"), docs[text].alias("body"), _row(docs, key, text).alias("row"))
+    described = cut_lineage(read.mapInArrow(
         _describe, f"key {kind}, n_shingles long, node long, row long, bands array<long>"))
     nodes = described.where("n_shingles > 0").groupBy("node").agg(
         F.min("key").alias("key"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
@@ -181,8 +181,9 @@ def _grouped(docs: DataFrame, percent: int, key: str, text: str) -> DataFrame:
 
     links, labels = None, None
     if not members.isEmpty():
-        wanted = members.select("node").distinct().join(described.groupBy("node").agg(F.min("key").alias("key")), "node")
-        found = read.join(wanted.withColumnRenamed("key", "of"), F.col("key").eqNullSafe(F.col("of")))
+        # One row stands for each node. Keys would not do: they can be null or have several texts.
+        wanted = members.select("node").distinct().join(described.groupBy("node").agg(F.min("row").alias("row")), "node")
+        found = read.join(wanted, "row")
         sets = cut_lineage(found.select("node", "body").mapInArrow(_list_shingles, "key long, shingles array<long>")
                            .groupBy(F.col("key").alias("node")).agg(F.first("shingles").alias("shingles")))
     hubs = 1

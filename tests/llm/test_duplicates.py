@@ -112,6 +112,15 @@ def test_rows_without_key(spark):
     assert {r.kept for r in factor_dedup.remove_repeated_passages(docs).collect()} == {""}
 
 
+@pytest.mark.parametrize("key", [None, 7])
+def test_different_texts_with_the_same_key(spark, key):
+    # The second half resembles the first in 62 % of the shingles, too few for a link.
+    texts = [" ".join(f"w{i}x{j + (j > 69) * part}" for j in range(90)) for part in (0, 100) for i in range(12)]
+    docs = spark.createDataFrame([(key, t + end) for t in texts for end in ("", " more")], SCHEMA).repartition(3)
+    kept = [r.text.removesuffix(" more") for r in near_duplicates.keep_one_of_each(docs).collect()]
+    assert sorted(kept) == sorted(texts)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for apply in (near_duplicates.group, near_duplicates.keep_one_of_each, suffix_dedup.remove_repeated_bytes,
