@@ -1,13 +1,12 @@
 """Language identification with character language models.
 
 One interpolated Kneser-Ney model per language, over letters with everything
-else as word boundary. Counts come from all labelled texts; an n-gram is kept
-when it makes up at least ``LEAST_SHARE`` of its language's n-grams of that
-order, so a language has at most ``1 / LEAST_SHARE`` of them, whatever the
-corpus size, and the models fit every worker. They are stored as sorted arrays
-of hashed n-grams. A text gets the language whose model needs the fewest bits
-per character; when even that is far more than the language's own texts need,
-the text is rejected.
+else as word boundary. Counts come from all labelled texts and every n-gram is
+kept, so the models grow with the different n-grams of up to ``ORDER`` letters,
+which are far fewer than the texts. They are stored as sorted arrays of hashed
+n-grams. A text gets the language whose model needs the fewest bits per
+character; when even that is far more than the language's own texts need, the
+text is rejected.
 """
 
 from __future__ import annotations
@@ -25,13 +24,14 @@ from commispark.session import cut_lineage
 
 ORDER = 4
 DISCOUNT = 0.75
-LEAST_SHARE = 1e-5
 UNKNOWN = "und"
-# A text is rejected when it needs more bits per character than the calibration
+# A text is rejected when it needs more bits per character than the labelled
 # texts of its language do on average, by over TOLERANCE standard deviations.
 # Short texts vary more: SYMBOL_DEVIATION is that of a single symbol, in bits.
 TOLERANCE, SYMBOL_DEVIATION = 6.0, 3.0
-CALIBRATION_TEXTS = 4000
+# Few texts say little about how much a language varies: the deviation of all
+# languages counts like COMMON_TEXTS texts more, and none is below LEAST_DEVIATION.
+COMMON_TEXTS, LEAST_DEVIATION = 10, 0.1
 _BOUNDARY = ord(" ")
 
 
@@ -123,12 +123,16 @@ class Models:
             cost[missing] = extra + self._cost(symbols, at[missing], width - 1)
         return cost
 
-    def judge(self, texts: list) -> dict[str, np.ndarray]:
-        """Per text: best language (-1 without letters), bits per symbol in it and in the next best, letters, verdict."""
+    def measure(self, texts: list) -> tuple[np.ndarray, np.ndarray]:
+        """Per text: bits per symbol in each language, and letters."""
         symbols, text_of = _symbols(texts)
         letters = np.bincount(text_of[symbols != _BOUNDARY], minlength=len(texts))
         sums = np.add.reduceat(self.cost(symbols), np.searchsorted(text_of, np.arange(len(texts))), dtype=np.float64)
-        mean = sums / np.bincount(text_of, minlength=len(texts))[:, None]
+        return sums / np.bincount(text_of, minlength=len(texts))[:, None], letters
+
+    def judge(self, texts: list) -> dict[str, np.ndarray]:
+        """Per text: best language (-1 without letters), bits per symbol in it and in the next best, letters, verdict."""
+        mean, letters = self.measure(texts)
         best, two = mean.argmin(axis=1), np.sort(mean, axis=1)[:, :2]
         usual, deviation = np.array(self.usual).T[:, best]
         limit = usual + TOLERANCE * (deviation + SYMBOL_DEVIATION / np.sqrt(np.maximum(letters, 1)))
@@ -137,7 +141,7 @@ class Models:
 
 
 def _build(counts: list, languages: list[str]) -> Models:
-    """Interpolate the orders from the lowest up. ``counts``: per order, arrays of the pruned counts."""
+    """Interpolate the orders from the lowest up. ``counts``: per order, arrays of the counts, which may be 0."""
     models = Models(languages, [], [], [], [], [(0.0, 0.0)] * len(languages))
     lower_grams, lower = np.array([_grams(np.zeros(1, np.uint64), 0)[0]]), np.full((1, len(languages)), 2.0 ** -12)
     for lang, gram, context, shorter, n in counts:
@@ -145,13 +149,11 @@ def _build(counts: list, languages: list[str]) -> Models:
         contexts, of_context = np.unique(context, return_inverse=True)
         total, kinds = (np.zeros((len(contexts), len(languages))) for _ in range(2))
         np.add.at(total, (of_context, lang), n)
-        np.add.at(kinds, (of_context, lang), 1)
+        np.add.at(kinds, (of_context, lang), n > 0)
         rest = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
         own = np.zeros((len(grams), len(languages)))
-        own[place, lang] = np.maximum(n - DISCOUNT, 0) / total[of_context, lang]
-        # What the shorter n-gram has; one that was pruned counts as a rare symbol.
-        at = np.minimum(np.searchsorted(lower_grams, shorter[first]), len(lower_grams) - 1)
-        below = np.where((lower_grams[at] == shorter[first])[:, None], lower[at], 2.0 ** -20)
+        own[place, lang] = np.maximum(n - DISCOUNT, 0) / np.maximum(total[of_context, lang], 1)
+        below = lower[np.searchsorted(lower_grams, shorter[first])]
         chance = own + rest[of_context[first]] * below
         models.grams.append(grams)
         models.bits.append(-np.log2(chance).astype(np.float32))
@@ -176,35 +178,54 @@ def _score(docs: DataFrame, models: Models, key: str, text: str) -> DataFrame:
         score, f"key {kind}, language int, bits double, next_bits double, letters long, accepted boolean")
 
 
+def _usual(known: DataFrame, models: Models) -> list[tuple[float, float]]:
+    """Mean and deviation of the bits per symbol over all texts of each language, by their letters.
+
+    A language without any letter gets 0, which no text reaches.
+    """
+    shared = known.sparkSession.sparkContext.broadcast(models)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = {name: i for i, name in enumerate(shared.value.languages)}
+        for batch in batches:
+            texts, own = batch.column(1).to_pylist(), np.array([place[name] for name in batch.column(0).to_pylist()], np.int64)
+            for part in chunks(texts, 1 << 18):
+                bits, letters = shared.value.measure(texts[part])
+                yield rows(batch.column(0), np.arange(part.start, part.stop), bits=bits[np.arange(len(bits)), own[part]],
+                           letters=letters.astype(np.int64))
+
+    weighted = lambda power: F.sum(F.col("letters") * F.pow("bits", F.lit(power))) / F.sum("letters")
+    found = {name: (texts, mean, max(0.0, square - mean ** 2)) for name, texts, mean, square in known.select("lang", "text").mapInArrow(
+        measure, "lang string, bits double, letters long").where("letters > 0").groupBy("lang").agg(
+        F.count("*"), weighted(1.0), weighted(2.0)).collect()}
+    common = sum(n * variance for n, _, variance in found.values()) / max(1, sum(n for n, _, _ in found.values()))
+    deviation = lambda n, variance: max(LEAST_DEVIATION, ((n * variance + COMMON_TEXTS * common) / (n + COMMON_TEXTS)) ** 0.5)
+    return [(found[name][1], deviation(found[name][0], found[name][2])) if name in found else (0.0, 0.0) for name in models.languages]
+
+
 def train(labelled: DataFrame, lang: str = "lang", text: str = "text") -> Models | None:
-    """Fit the models on every labelled text, and the rejection limits on a bounded sample of them.
+    """Fit the models and the rejection limits on every labelled text.
 
     Rows without language or text are left out. None if no row is left.
-    ``CALIBRATION_TEXTS`` bounds the expected size of the sample.
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"))
     counts = cut_lineage(count_grams(known, "lang", "text"))
-    totals = counts.groupBy("key", "width").agg(F.sum("n").alias("total"))
     # Below the highest order, an n-gram counts as often as different symbols come before it.
     before = counts.groupBy("key", (F.col("width") - 1).alias("width"), F.col("shorter").alias("gram")).agg(
         F.count("*").alias("kinds"))
-    kept = (counts.join(totals, ["key", "width"]).where(F.col("n") >= F.greatest(F.lit(1), LEAST_SHARE * F.col("total")))
-            .join(before, ["key", "width", "gram"], "left")
+    kept = (counts.join(before, ["key", "width", "gram"], "left")
             .select("key", "width", "gram", "context", "shorter", F.coalesce("kinds", "n").alias("n")).toPandas())
     if kept.empty:
         return None
     languages = sorted(kept["key"].unique())
     kept["lang"] = kept["key"].map({name: i for i, name in enumerate(languages)})
-    models = _build([tuple(part[c].to_numpy() for c in ("lang", "gram", "context", "shorter", "n"))
-                     for _, part in kept.sort_values("width").groupby("width")], languages)
-    texts = labelled.where(F.col(lang).isNotNull()).count()
-    share = int(1e6 * min(1.0, CALIBRATION_TEXTS / max(1, texts)))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) <= share)
-    usual = _score(sample, models, "lang", "text").withColumnRenamed("key", "lang").where(F.col("letters") >= 200).groupBy("lang").agg(
-        F.avg("bits"), F.stddev_pop("bits"))
-    by_language = {name: (mean, deviation) for name, mean, deviation in usual.collect()}
-    models.usual = [by_language.get(name, (20.0, 0.0)) for name in languages]
+    orders = [tuple(part[c].to_numpy() for c in ("lang", "gram", "context", "shorter", "n"))
+              for _, part in kept.sort_values("width").groupby("width")]
+    models = _build(orders, languages)
+    # A text that taught the models looks too familiar to them. With one less of each
+    # n-gram, it costs about what a new text does.
+    models.usual = _usual(known, _build([(*order[:-1], order[-1] - 1) for order in orders], languages))
     return models
 
 
