@@ -30,8 +30,10 @@ ALLOWED = (
     r"^[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$",  # UUIDs name things, they open nothing
     r"(?i)example|placeholder|abcdefghij|0123456789",  # documentation and alphabets
     r"^(?:sha(?:1|256|512)|md5)[-=]",  # checksums
-    r"/.+/.+/",  # paths
 )
+PATH = r"/.+/.+/"
+# What names between slashes are made of. Random characters have slashes too, but few such runs.
+NAME_PARTS = r"[A-Za-z][a-z]{2,}|[A-Z]{3,}|[0-9]+(?![A-Za-z0-9])|[+_=-]"
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -62,11 +64,17 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     return let(chars, lambda c: let(F.array_distinct(c), lambda a: over(c, a)))
 
 
+def _is_path(value: Column) -> Column:
+    """Whether slashes separate names: of each, at most a quarter or three characters are not in ``NAME_PARTS``."""
+    odd = lambda name: F.length(F.regexp_replace(name, NAME_PARTS, " ")) - F.regexp_count(name, F.lit(NAME_PARTS))
+    return value.rlike(PATH) & F.forall(F.split(value, "/"), lambda name: odd(name) <= F.greatest(F.lit(3), F.length(name) / 4))
+
+
 def _is_random(value: Column) -> Column:
     limit = F.lit(None).cast("double")
     for form, bits in reversed(ENTROPY_LIMITS.items()):
         limit = F.when(value.rlike(form), bits).otherwise(limit)
-    return ~value.rlike("|".join(ALLOWED)) & (F.coalesce(window_entropy(value), F.lit(0.0)) >= limit)
+    return ~value.rlike("|".join(ALLOWED)) & ~_is_path(value) & (F.coalesce(window_entropy(value), F.lit(0.0)) >= limit)
 
 
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
