@@ -1,9 +1,9 @@
 """Keeps documents of good quality by weak supervision.
 
 Each rule looks at one property of a text and votes good (+1), bad (-1) or
-abstains (0). How far each rule can be trusted is not set by hand:
-expectation-maximisation estimates its accuracy from how the rules agree over
-the whole corpus. A document is judged by the posterior probability that it is
+abstains (0). How far each rule can be trusted starts from a first guess, which
+expectation-maximisation corrects either way by how the rules agree over the
+whole corpus. A document is judged by the posterior probability that it is
 good, instead of having to pass every rule.
 
 The texts are read once, without Python workers. Estimation needs only the
@@ -24,12 +24,11 @@ from commispark.session import cut_lineage
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WORDS = 8
-# What a rule's bad vote takes at least from the log odds of a good document: rules
-# with -4 reject a text on their own, of the others two must agree, unless
-# estimation finds them more reliable.
+# First guess of what a rule's bad vote takes from the log odds of a good document.
+# It counts like GUESS_SHARE of all documents, so votes that are cast often outweigh it.
 BAD_VOTES = {"length": -2.0, "word_length": -2.0, "symbols": -4.0, "repeats": -4.0, "lines": -2.5, "marks": -2.0,
              "capitals": -2.0}
-MOST_GOOD_VOTE, GOOD_ODDS = 0.5, (1.0, 2.5)
+GUESS_SHARE, MOST_GOOD_VOTE, GOOD_ODDS = 0.1, 0.5, (1.0, 2.5)
 _POSITION_BITS = 24  # of a packed (hash, position); texts may have 16 million words
 
 
@@ -106,11 +105,11 @@ def estimate(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> t
     ``patterns`` holds vote patterns with their numbers of documents. Each
     round judges the documents with the current weights and then counts, among
     good and bad ones, how often each rule votes which way. Many bad documents
-    fail a single rule, which no other confirms; the bounds above keep the
+    fail a single rule, which no other confirms; the first guesses keep the
     estimates from explaining those votes away.
     """
     total = sum(n for _, n in patterns)
-    odds, weights = GOOD_ODDS[1], [{-1: least, 0: 0.0, 1: 0.0} for least in BAD_VOTES.values()]
+    odds, weights = GOOD_ODDS[1], [{-1: guess, 0: 0.0, 1: 0.0} for guess in BAD_VOTES.values()]
     for _ in range(rounds if total else 0):
         good = [posterior(v, odds, weights) for v, _ in patterns]
         n_good = sum(g * n for g, (_, n) in zip(good, patterns))
@@ -120,8 +119,15 @@ def estimate(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> t
             cast = [(g * n, (1 - g) * n) for g, (v, n) in zip(good, patterns) if v[rule] == vote]
             return math.log((sum(g for g, _ in cast) + 1) / (n_good + 2) * (total - n_good + 2) / (sum(b for _, b in cast) + 1))
 
-        weights = [{-1: min(weight(rule, -1), least), 0: 0.0, 1: min(MOST_GOOD_VOTE, max(weight(rule, 1), 0.0))}
-                   for rule, least in enumerate(BAD_VOTES.values())]
+        def bad_weight(rule: int, guess: float) -> float:
+            share = math.log((n_good + 1) / (total - n_good + 1))
+            good_part, all_guessed = 1 / (1 + math.exp(-guess - share)), GUESS_SHARE * total
+            cast = [(g * n, (1 - g) * n) for g, (v, n) in zip(good, patterns) if v[rule] == -1]
+            return math.log((sum(g for g, _ in cast) + all_guessed * good_part)
+                            / (sum(b for _, b in cast) + all_guessed * (1 - good_part))) - share
+
+        weights = [{-1: bad_weight(rule, guess), 0: 0.0, 1: min(MOST_GOOD_VOTE, max(weight(rule, 1), 0.0))}
+                   for rule, guess in enumerate(BAD_VOTES.values())]
     return odds, weights
 
 
