@@ -12,6 +12,9 @@ POSITIVE_STATUSES = ["ADDS", "NEWS", "DEOF", "REAC"]
 # A carrier value that means the number was not ported.
 NOT_DETERMINED = "No Determinado"
 
+# Characters that a contract adds to its parent customer's code.
+PARENT_SUFFIX = 13
+
 # KPI family of a legend slot column, by slot name without its number.
 KPI_FAMILIES = {"CAPTURA": 1, "GESTION": 2, "DESARROLLO": 3}
 
@@ -21,7 +24,7 @@ def movement_sign(status: Column) -> Column:
     return F.when(status.isin(*POSITIVE_STATUSES), F.lit(1)).otherwise(F.lit(-1))
 
 
-def parent_code(code: Column, suffix_len: int = 13) -> Column:
+def parent_code(code: Column, suffix_len: int = PARENT_SUFFIX) -> Column:
     """Parent customer code.
 
     A code starting with '1', or no longer than the suffix, is its own parent;

@@ -139,6 +139,33 @@ def scorecard_values(roster: DataFrame, slots: DataFrame, values: DataFrame,
                        F.coalesce(*fallbacks).alias("valor"), "familia")
 
 
+def first_months(sections: DataFrame, month_cols: list[str]) -> DataFrame:
+    """``(datos, metrica, target, actual)``: the first row's values per label, metric and kind, as one array of all months.
+
+    Arrays let the scorecard of many months do with the joins of one.
+    """
+    values = F.array(*[F.col(c).try_cast("double") for c in month_cols])
+    row = lambda kind: F.when(F.col("tipo") == kind, F.col("row_no"))
+    return sections.withColumn("_values", values).groupBy("datos", "metrica").agg(*[F.min_by("_values", row(k)).alias(k) for k in KINDS])
+
+
+def attainment(roster: DataFrame, slots: DataFrame, panel: DataFrame, month_cols: list[str]) -> DataFrame:
+    """Per month, person, scheme and KPI slot: target, actual and their ratio.
+
+    A month without an own value takes that of the scheme's row, for each kind on
+    its own. The ratio is null without both values or with a target of 0.
+    """
+    months = first_months(panel, month_cols)
+    grid = scorecard_grid(roster, slots).where(F.col("tipo") == KINDS[0]).drop("tipo", "familia")
+    for label, name in (("login", "own"), ("esquema", "scheme")):
+        of = months.select(F.col("datos").alias(label), "metrica", *[F.col(k).alias(f"_{name}_{k}") for k in KINDS])
+        grid = grid.join(of, [label, "metrica"], "left")
+    long = grid.select("*", F.posexplode(F.array(*[label_to_period(F.lit(c)) for c in month_cols])).alias("_i", "periodo_"))
+    value = lambda kind: F.coalesce(F.get(f"_own_{kind}", F.col("_i")), F.get(f"_scheme_{kind}", F.col("_i"))).alias(kind)
+    return long.select("periodo_", "login", "esquema", "item", "slot", "metrica", *map(value, KINDS)).withColumn(
+        "attainment", F.try_divide("actual", "target"))
+
+
 def value_sources(roster: DataFrame, slots: DataFrame, values: DataFrame) -> DataFrame:
     """The scorecard grid with where each cell's value comes from.
 

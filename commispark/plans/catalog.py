@@ -63,7 +63,7 @@ JOBS: dict[str, Job] = {
     "addon_revenue_by_service_month": report_jobs.addon_revenue_by_service_month,
     "approx_customers_by_seller_month": report_jobs.approx_customers_by_seller_month,
     "approx_access_quantiles_by_plan": report_jobs.approx_access_quantiles_by_plan,
-    "quarantine_bad_dates": report_jobs.quarantine_bad_dates,
+    "quarantine_bad_dates": table_jobs.quarantine_bad_dates,
     # History tables
     "load_sales_month": table_jobs.load_sales_month,
     "load_deactivations_month": table_jobs.load_deactivations_month,

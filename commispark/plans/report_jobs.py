@@ -70,9 +70,3 @@ def approx_customers_by_seller_month(spark: SparkSession, root: str) -> DataFram
 def approx_access_quantiles_by_plan(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of the monthly fee per rate plan."""
     return sm.approx_fee_quantiles_by_plan(read_table(spark, root, "activations"))
-
-
-def quarantine_bad_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Sales rows whose deactivation-date text is not a valid date in an accepted form."""
-    return sm.bad_date_rows(read_table(spark, root, "activations")).select(
-        "line_no", "source_file", "fec_desactiva")

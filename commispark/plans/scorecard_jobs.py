@@ -11,6 +11,7 @@ from commispark.functions.dates import period_key
 from commispark.operators import scorecard as sc
 from commispark.session import warehouse_dir
 from commispark.sinks import history as hist
+from commispark.sinks import run_log
 from commispark.sources.schemas import MONTH_COLUMNS
 from commispark.sources.tables import latest_month, read_table
 
@@ -36,18 +37,19 @@ def panel_history(spark: SparkSession, root: str) -> DataFrame:
     return long.select("row_no", "datos", "periodo_", "valor")
 
 
-def _sections(spark: SparkSession, root: str) -> DataFrame:
+def labelled_panel(spark: SparkSession, root: str) -> DataFrame:
+    """All columns of the panel's label rows, with their KPI and kind."""
     return sc.panel_sections(read_table(spark, root, "kpi_panel"), legend_slots(spark, root))
 
 
 def panel_sections(spark: SparkSession, root: str) -> DataFrame:
     """Panel label rows with the KPI heading above them and target/actual kind."""
-    return _sections(spark, root).select("row_no", "datos", "metrica", "tipo")
+    return labelled_panel(spark, root).select("row_no", "datos", "metrica", "tipo")
 
 
 def panel_values(spark: SparkSession, root: str, month_col: str = DEFAULT_MONTH_COLUMN) -> DataFrame:
     """First numeric value per (label, metric, kind) for the run month."""
-    return sc.first_values(_sections(spark, root), month_col)
+    return sc.first_values(labelled_panel(spark, root), month_col)
 
 
 def scorecard_direct(spark: SparkSession, root: str, month_col: str = DEFAULT_MONTH_COLUMN) -> DataFrame:
@@ -57,6 +59,11 @@ def scorecard_direct(spark: SparkSession, root: str, month_col: str = DEFAULT_MO
     return long.select(*SCORECARD_COLUMNS)
 
 
+def scorecard_attainment(spark: SparkSession, root: str) -> DataFrame:
+    """How far each roster person reached the target of every KPI of their scheme, month by month."""
+    return sc.attainment(read_table(spark, root, "roster"), legend_slots(spark, root), labelled_panel(spark, root), MONTH_COLUMNS)
+
+
 def scorecard_shared_metrics(spark: SparkSession, root: str,
                              month_col: str = DEFAULT_MONTH_COLUMN) -> DataFrame:
     """Long scorecard with a last fallback to the account manager's donor row."""
@@ -85,11 +92,10 @@ def scorecard_wide(spark: SparkSession, root: str, month_col: str = DEFAULT_MONT
 
 
 def export_scorecard_csv(spark: SparkSession, root: str, month_col: str = DEFAULT_MONTH_COLUMN) -> DataFrame:
-    """Write the month's wide scorecard as ``scorecard_<month>.csv`` (header,
-    one file per task) and return the exported rows read back from it."""
+    """Write the month's wide scorecard as ``scorecard_<month>.csv`` and return the exported rows read back from it."""
     wide = scorecard_wide(spark, root, month_col)
     path = posixpath.join(warehouse_dir(spark), "exports", f"scorecard_{month_col}.csv")
-    hist.export_csv(wide, path)
+    run_log.record(spark, "export_scorecard_csv", f"scorecard_{month_col}.csv", hist.export_csv(wide, path))
     return spark.read.schema(wide.schema).option("header", True).csv(path)
 
 

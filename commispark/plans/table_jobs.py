@@ -5,7 +5,8 @@ History tables live under the warehouse folder
 ``deactivation_history``, ``package_history``, ``addon_history``,
 ``clawback_input_snapshot`` and the quarantine of late or invalid rows.
 ``month`` arguments are yyyymm integers; left out, the latest month present
-in the input is used.
+in the input is used. Loads, appends and exports note their row counts in the
+run log (:mod:`commispark.sinks.run_log`).
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from commispark.operators import sales_metrics as sm
 from commispark.operators.rows import fold_by_key, keep_first
 from commispark.plans import clawback_jobs
 from commispark.sinks import history as hist
-from commispark.session import history_path, warehouse_dir
+from commispark.sinks import run_log
+from commispark.session import cut_lineage, history_path, warehouse_dir
 from commispark.sources.tables import add_months, latest_month, read_table, scan_period, scan_since
 
 SALES_HISTORY_COLUMNS = [
@@ -53,7 +55,15 @@ def _load_time(load_time):
 
 
 def _file_month() -> F.Column:
-    return F.substring(F.col("source_file"), 1, 6).try_cast("int")
+    """The month (yyyymm) that a row's file starts with, or null."""
+    return F.when(F.col("source_file").rlike("^[0-9]{4}(0[1-9]|1[0-2])"), F.substring(F.col("source_file"), 1, 6).cast("int"))
+
+
+def replace_month(spark: SparkSession, job: str, table: str, rows: DataFrame, month: int) -> DataFrame:
+    """Replace a month of the history ``table``, log its row count and return the month as stored."""
+    path = history_path(spark, table)
+    run_log.record(spark, job, table, {month: hist.replace_period(rows, path, month)})
+    return hist.read_history(spark, path).where(F.col("periodo_") == month).select(*rows.columns)
 
 
 def default_sales_month(sales: DataFrame) -> int:
@@ -85,15 +95,10 @@ def load_sales_month(spark: SparkSession, root: str, month: int | None = None, l
     delivered = sales.where(F.col("source_file").startswith(str(month)))
     in_month = period_key(F.col("fecha_proceso")) == F.lit(month)
     stamped = stamp_sales(delivered.where(in_month), load_time)
-    target = history_path(spark, "sales_history")
-    hist.replace_period(stamped.select(*SALES_HISTORY_COLUMNS), target, month)
-    late = (delivered.where(~in_month)
-            .withColumn("periodo_", period_key(F.col("fecha_proceso")))
-            .withColumn("file_periodo", F.lit(month)))
-    hist.replace_period(late.withColumn("periodo_", F.lit(month)).select(
-        "line_no", "contrato", "source_file", "fecha_proceso", "periodo_"),
-        history_path(spark, "sales_quarantine"), month)
-    return hist.read_history(spark, target).where(F.col("periodo_") == month).select(*SALES_HISTORY_COLUMNS)
+    late = delivered.where(~in_month).withColumn("periodo_", F.lit(month))
+    replace_month(spark, "load_sales_month", "sales_quarantine",
+                  late.select("line_no", "contrato", "source_file", "fecha_proceso", "periodo_"), month)
+    return replace_month(spark, "load_sales_month", "sales_history", stamped.select(*SALES_HISTORY_COLUMNS), month)
 
 
 def load_deactivations_month(spark: SparkSession, root: str, month: int | None = None,
@@ -103,10 +108,8 @@ def load_deactivations_month(spark: SparkSession, root: str, month: int | None =
     month = month or latest_month(deacs, F.col("periodo_"))
     rows = scrub_string_columns(deacs.where(F.col("periodo_") == month), INGEST_STRIP)
     rows = rows.withColumn("fecha_actualizacion", _load_time(load_time))
-    target = history_path(spark, "deactivation_history")
     # The history keeps every extract column; the job returns the load's view.
-    hist.replace_period(rows, target, month)
-    return hist.read_history(spark, target).where(F.col("periodo_") == month) \
+    return replace_month(spark, "load_deactivations_month", "deactivation_history", rows, month) \
         .select(*DEACTIVATION_HISTORY_COLUMNS)
 
 
@@ -117,9 +120,7 @@ def load_packages_month(spark: SparkSession, root: str, month: int | None = None
     rows = scrub_string_columns(scan_period(packages, "action_date", month), INGEST_STRIP)
     rows = rows.withColumns({"accesspaquete": round_half_even(F.col("accesspaquete")),
                              "periodo_": F.lit(month)})
-    target = history_path(spark, "package_history")
-    hist.replace_period(rows.select(*PACKAGE_HISTORY_COLUMNS), target, month)
-    return hist.read_history(spark, target).where(F.col("periodo_") == month).select(*PACKAGE_HISTORY_COLUMNS)
+    return replace_month(spark, "load_packages_month", "package_history", rows.select(*PACKAGE_HISTORY_COLUMNS), month)
 
 
 def load_addons_month(spark: SparkSession, root: str, month: int | None = None) -> DataFrame:
@@ -128,9 +129,7 @@ def load_addons_month(spark: SparkSession, root: str, month: int | None = None)
     month = month or latest_month(addons, period_key(F.col("action_date")))
     rows = scrub_string_columns(scan_period(addons, "action_date", month), INGEST_STRIP)
     rows = rows.withColumn("periodo_", F.lit(month))
-    target = history_path(spark, "addon_history")
-    hist.replace_period(rows.select(*ADDON_HISTORY_COLUMNS), target, month)
-    return hist.read_history(spark, target).where(F.col("periodo_") == month).select(*ADDON_HISTORY_COLUMNS)
+    return replace_month(spark, "load_addons_month", "addon_history", rows.select(*ADDON_HISTORY_COLUMNS), month)
 
 
 def sales_for_period(spark: SparkSession, root: str, month: int | None = None) -> DataFrame:
@@ -149,17 +148,29 @@ def sales_since_period(spark: SparkSession, root: str, month: int | None = None)
         "line_no", "contrato", "fecha_proceso", period_key(F.col("fecha_proceso")).alias("periodo_"))
 
 
+def is_late() -> F.Column:
+    """Whether a sale came in the file of a later month than its process month; null if the file names no month."""
+    return _file_month() > period_key(F.col("fecha_proceso"))
+
+
 def late_sales(sales: DataFrame) -> DataFrame:
     """Sales delivered in a file of a later month than their process month."""
     return (sales.withColumns({"periodo_": period_key(F.col("fecha_proceso")), "file_periodo": _file_month()})
             .where(F.col("file_periodo") > F.col("periodo_")))
 
 
+LATE_BATCH = "late"
+
+
 def append_late_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Append late sales to their own months of the sales history, deleting nothing."""
+    """Append late sales to their own months of the sales history, deleting nothing.
+
+    A rerun takes the place of the late rows added before, so none is there twice.
+    """
     late = late_sales(read_table(spark, root, "activations"))
-    hist.append_rows(stamp_sales(late.drop("periodo_", "file_periodo")).select(*SALES_HISTORY_COLUMNS),
-                     history_path(spark, "sales_history"))
+    added = hist.append_rows(stamp_sales(late.drop("periodo_", "file_periodo")).select(*SALES_HISTORY_COLUMNS),
+                             history_path(spark, "sales_history"), LATE_BATCH)
+    run_log.record(spark, "append_late_sales", "sales_history", added)
     return late.select("line_no", "contrato", "periodo_", "file_periodo", "source_file")
 
 
@@ -169,12 +180,15 @@ def clawback_patch(spark: SparkSession, root: str) -> DataFrame:
         "portabilidad", "cedente", "penalidad", "comision_unitaria", "factor_mesa_precios")
 
 
+def deactivations_with_clawbacks(deactivations: DataFrame, patch: DataFrame) -> DataFrame:
+    target = deactivations.select("line_no", "contrato", "periodo_")
+    cols = ["rango_desactivacion", "dias_desactivados", "reversion", "tipo_reversion"]
+    return hist.update_by_key(target, patch, ["contrato"], cols, "line_no").drop("_touched")
+
+
 def writeback_clawbacks(spark: SparkSession, root: str) -> DataFrame:
     """Deactivations with the clawback columns of their contract's first clawback row."""
-    target = read_table(spark, root, "deactivations").select("line_no", "contrato", "periodo_")
-    cols = ["rango_desactivacion", "dias_desactivados", "reversion", "tipo_reversion"]
-    updated = hist.update_by_key(target, clawback_patch(spark, root), ["contrato"], cols, "line_no")
-    return updated.drop("_touched")
+    return deactivations_with_clawbacks(read_table(spark, root, "deactivations"), clawback_patch(spark, root))
 
 
 # Columns a clawback result writes back onto the deactivation history.
@@ -183,15 +197,8 @@ CLAWBACK_WRITEBACK_COLUMNS = ["rango_desactivacion", "cedente", "portabilidad",
                               "factor_mesa_precios"]
 
 
-def apply_clawbacks(spark: SparkSession, root: str, history: str) -> list[int]:
-    """Patch the deactivation history at ``history`` with the clawback result.
-
-    Only the months holding a patched row are rewritten; returns them.
-    """
-    target = hist.read_history(spark, history)
-    patch = clawback_patch(spark, root)
-    updated = hist.update_by_key(target, patch, ["contrato"], CLAWBACK_WRITEBACK_COLUMNS, "line_no")
-    return hist.rewrite_periods(spark, updated, history, posixpath.join(warehouse_dir(spark), "_staging"))
+# What a contract's bundles, add-ons, deactivations and packages add to its sales.
+ENRICHMENT_COLUMNS = ("accessbolsa", "accesslicencia", "comision_unitaria", "accesspaquete")
 
 
 def sales_enrichment_patches(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -270,12 +277,16 @@ def export_clawbacks_csv(spark: SparkSession, root: str, month: int | None = Non
     rows = clawbacks_for_month(spark, root, month).select(
         "periodo_", "line_no", "contrato", "reversion", "tipo_reversion",
         format_timestamp(F.col("fecha_proceso")).alias("fecha_proceso"))
-    hist.export_csv(rows, posixpath.join(warehouse_dir(spark), "exports", f"clawbacks_{month}.csv"))
+    rows = cut_lineage(rows)
+    exported = hist.export_csv(rows, posixpath.join(warehouse_dir(spark), "exports", f"clawbacks_{month}.csv"))
+    run_log.record(spark, "export_clawbacks_csv", f"clawbacks_{month}.csv", {month: exported})
     return rows
 
 
-def quarantine_bad_dates_table(spark: SparkSession, root: str) -> int:
-    """Write sales rows with invalid deactivation-date text to the quarantine table."""
-    rows = sm.bad_date_rows(read_table(spark, root, "activations")).select(
-        "line_no", "source_file", "fec_desactiva", period_key(F.col("fecha_proceso")).alias("periodo_"))
-    return hist.replace_table(rows, history_path(spark, "bad_date_quarantine"))
+def quarantine_bad_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Sales rows with invalid deactivation-date text, stored in the quarantine table with their file."""
+    path = history_path(spark, "bad_date_quarantine")
+    stored = hist.replace_table(sm.bad_date_rows(read_table(spark, root, "activations")).select(
+        "line_no", "source_file", "fec_desactiva"), path)
+    run_log.record(spark, "quarantine_bad_dates", "bad_date_quarantine", stored)
+    return hist.read_history(spark, path)

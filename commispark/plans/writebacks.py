@@ -8,16 +8,13 @@ with all months of its extract.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from commispark.functions.text import INGEST_STRIP, scrub_string_columns
 from commispark.plans import clawback_jobs, commission_jobs, table_jobs
-from commispark.session import history_path, warehouse_dir
-from commispark.sinks import fs
+from commispark.session import cut_lineage, history_path
 from commispark.sinks import history as hist
 from commispark.sources.tables import read_table
 
@@ -29,15 +26,20 @@ DEACTIVATION_RESULTS = "rango_desactivacion string, dias_desactivados int, rever
 def _history(spark: SparkSession, table: str, extract: DataFrame, results: str) -> DataFrame:
     """The history ``table`` with its result columns, which are null in months that no job has patched."""
     path = history_path(spark, table)
-    if not fs.exists(spark, path):
-        hist.write_by_value(extract.where(F.col(hist.PERIOD).isNotNull()), path, hist.PERIOD)
+    if not hist.table_exists(spark, path):
+        hist.create_table(extract.where(F.col(hist.PERIOD).isNotNull()), path)
     schema = StructType([*extract.schema.fields, *StructType.fromDDL(results).fields])
     return hist.read_history(spark, path, schema)
 
 
 def sales_history(spark: SparkSession, root: str) -> DataFrame:
-    """Sales of all loaded months with bundle value, add-on total, unit commission and package fee."""
-    extract = table_jobs.stamp_sales(read_table(spark, root, "activations")).select(*table_jobs.SALES_HISTORY_COLUMNS)
+    """Sales of all loaded months with bundle value, add-on total, unit commission and package fee.
+
+    A new history starts without late rows, which are appended by a job of their own.
+    """
+    sales = read_table(spark, root, "activations")
+    on_time = sales.where(~F.coalesce(table_jobs.is_late(), F.lit(False)))
+    extract = table_jobs.stamp_sales(on_time).select(*table_jobs.SALES_HISTORY_COLUMNS)
     return _history(spark, "sales_history", extract, SALES_RESULTS)
 
 
@@ -48,68 +50,68 @@ def deactivation_history(spark: SparkSession, root: str) -> DataFrame:
     return _history(spark, "deactivation_history", extract, DEACTIVATION_RESULTS)
 
 
-def _patch(history: DataFrame, table: str, patch: DataFrame, keys: list[str], columns: list[str],
+def _patch(spark: SparkSession, table: str, patch: DataFrame, keys: list[str], columns: list[str],
            order: str | None = None) -> None:
-    spark = history.sparkSession
     # Histories hold cleaned text, so keys are cleaned alike.
-    updated = hist.update_by_key(history, scrub_string_columns(patch, INGEST_STRIP), keys, columns, order)
-    hist.rewrite_periods(spark, updated, history_path(spark, table), posixpath.join(warehouse_dir(spark), "_staging"))
+    hist.patch_table(spark, history_path(spark, table), scrub_string_columns(patch, INGEST_STRIP), keys, columns, order)
+
+
+def _store(spark: SparkSession, root: str, rows: DataFrame, columns: list[str], keys: tuple[str, ...] = ("contrato",),
+           order: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, set ``columns`` on the sales of the same keys and return the rows."""
+    rows = cut_lineage(rows)
+    sales_history(spark, root)
+    _patch(spark, "sales_history", rows, list(keys), columns, order)
+    return rows
 
 
 def allocate_bundles(spark: SparkSession, root: str) -> DataFrame:
     """Bundle value per contract, stored on its sales."""
-    rows = commission_jobs.allocate_bundles(spark, root)
-    _patch(sales_history(spark, root), "sales_history", rows, ["contrato"], ["accessbolsa"])
-    return rows
+    return _store(spark, root, commission_jobs.allocate_bundles(spark, root), ["accessbolsa"])
 
 
 def sum_addons(spark: SparkSession, root: str) -> DataFrame:
     """Add-on fee total per contract, stored on its sales."""
-    rows = commission_jobs.sum_addons(spark, root)
-    _patch(sales_history(spark, root), "sales_history", rows, ["contrato"], ["accesslicencia"])
-    return rows
+    return _store(spark, root, commission_jobs.sum_addons(spark, root), ["accesslicencia"])
 
 
 def unit_commissions(spark: SparkSession, root: str) -> DataFrame:
     """Unit commission per contract, stored on its sales."""
-    rows = commission_jobs.unit_commissions(spark, root)
-    _patch(sales_history(spark, root), "sales_history", rows, ["contrato"], ["comision_unitaria"])
-    return rows
+    return _store(spark, root, commission_jobs.unit_commissions(spark, root), ["comision_unitaria"])
 
 
 def net_packages(spark: SparkSession, root: str) -> DataFrame:
     """Netted package movements; the fee of a contract's first one is stored on its sales."""
-    rows = commission_jobs.net_packages(spark, root)
-    _patch(sales_history(spark, root), "sales_history", rows, ["contrato"], ["accesspaquete"], "line_no")
-    return rows
+    return _store(spark, root, commission_jobs.net_packages(spark, root), ["accesspaquete"], order="line_no")
 
 
 def exclude_gross(spark: SparkSession, root: str) -> DataFrame:
     """Sales with an excluded gross, stored by process time, contract and state."""
-    rows = commission_jobs.exclude_gross(spark, root)
-    _patch(sales_history(spark, root), "sales_history", rows, ["fecha_proceso", "contrato", "estado"], ["grosscomision"], "line_no")
-    return rows
+    return _store(spark, root, commission_jobs.exclude_gross(spark, root), ["grosscomision"],
+                  ("fecha_proceso", "contrato", "estado"), "line_no")
 
 
 def enrich_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales with all four values of their contract, stored in one pass."""
-    patches = table_jobs.sales_enrichment_patches(spark, root)
-    _patch(sales_history(spark, root), "sales_history", table_jobs.combine_patches(patches), ["contrato"], list(patches))
-    return table_jobs.writeback_sales_enrichment(spark, root)
+    columns = list(table_jobs.ENRICHMENT_COLUMNS)
+    patch = _store(spark, root, table_jobs.combine_patches(table_jobs.sales_enrichment_patches(spark, root)), columns)
+    sales = read_table(spark, root, "activations").select("line_no", "contrato")
+    return hist.update_by_key(sales, patch, ["contrato"], columns).select("line_no", "contrato", *columns)
 
 
-def _store_clawbacks(spark: SparkSession, root: str) -> None:
-    _patch(deactivation_history(spark, root), "deactivation_history", table_jobs.clawback_patch(spark, root),
-           ["contrato"], table_jobs.CLAWBACK_WRITEBACK_COLUMNS, "line_no")
+def _store_clawbacks(spark: SparkSession, root: str) -> DataFrame:
+    rows = cut_lineage(clawback_jobs.clawback_rows(spark, root).select(
+        *dict.fromkeys([*clawback_jobs.CLAWBACK_COLUMNS, *table_jobs.CLAWBACK_WRITEBACK_COLUMNS])))
+    deactivation_history(spark, root)
+    _patch(spark, "deactivation_history", rows, ["contrato"], table_jobs.CLAWBACK_WRITEBACK_COLUMNS, "line_no")
+    return rows
 
 
 def clawbacks(spark: SparkSession, root: str) -> DataFrame:
     """Priced clawbacks, stored on the deactivations of their contracts."""
-    _store_clawbacks(spark, root)
-    return clawback_jobs.clawbacks(spark, root)
+    return _store_clawbacks(spark, root).select(*clawback_jobs.CLAWBACK_COLUMNS)
 
 
 def patch_deactivations(spark: SparkSession, root: str) -> DataFrame:
     """All deactivations with the clawback columns that are stored on them."""
-    _store_clawbacks(spark, root)
-    return table_jobs.writeback_clawbacks(spark, root)
+    return table_jobs.deactivations_with_clawbacks(read_table(spark, root, "deactivations"), _store_clawbacks(spark, root))

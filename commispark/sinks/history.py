@@ -1,19 +1,26 @@
-"""History tables: Parquet folders partitioned by ``periodo_`` (yyyymm).
+"""History tables: Parquet tables by month (``periodo_``, yyyymm) that several jobs can write at once.
 
-* :func:`replace_period` - a month's batch replaces that month once it is
-  completely written: an empty batch clears the month, other months are
-  untouched, and rerunning gives the same partition.
-* :func:`append_rows` - rows are added to their months without deleting.
+* :func:`replace_period`, :func:`replace_months` - a batch replaces its months:
+  an empty batch clears them, other months are untouched, and rerunning gives
+  the same months.
+* :func:`append_rows` - rows are added to their months; a rerun under the same
+  name takes the place of the rows that it added before.
 * :func:`update_by_key` - listed columns of rows matching a patch key take
   the patch values (nulls included); rows are never inserted or removed.
-* :func:`rewrite_periods` - write an updated version of some months back.
-* :func:`replace_table` - swap in a whole new snapshot.
-* :func:`export_csv` / :func:`export_findings` - exports with row counts.
+* :func:`merge_by_key` - the same, and keys that no row has are added.
+* :func:`patch_table`, :func:`upsert_by_key` - change the touched months of a
+  stored table, computed again if another job has changed them meanwhile.
+* :func:`replace_table` - a whole new version of a table.
+* :func:`export_csv`, :func:`export_findings` - exports with row counts.
+
+:mod:`commispark.sinks.versions` says how tables are stored.
 """
 
 from __future__ import annotations
 
-import posixpath
+import csv
+import io
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,50 +28,85 @@ from pyspark.sql.types import StructType
 
 from commispark.operators.rows import keep_first
 from commispark.session import unique_name
-from commispark.sinks import fs
+from commispark.sinks import fs, versions
 
 PERIOD = "periodo_"
+# Batch of the rows that came with their month's own delivery.
+MONTH_BATCH = "month"
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return versions.latest(spark, path).version > 0
+
 
+def read_history(spark: SparkSession, path: str, schema: StructType | str | None = None, with_batch: bool = False) -> DataFrame:
+    """The newest version of a history table; ``with_batch`` adds ``batch_``, which tells what a row came with."""
+    return versions.read(spark, path, schema, with_batch=with_batch)
 
-def partition_path(path: str, month: int, period_col: str = PERIOD) -> str:
-    return posixpath.join(path.rstrip("/"), f"{period_col}={int(month)}")
 
+def replace_months(batch: DataFrame, path: str, months: list[int] | None = None, period_col: str = PERIOD,
+                   batch_name: str | Column = MONTH_BATCH) -> dict[str, int]:
+    """Replace ``months`` of the table at ``path`` (default: those in ``batch``) with ``batch``, all at once.
+
+    Returns the rows written per month. A failed or stopped load leaves the
+    table as it was.
+    """
+    parts = versions.store(batch, path, batch_name, period_col)
+    gone = {month for month, _ in parts} | {str(m) for m in months or []}
+
+    def change(now: versions.Snapshot) -> versions.Snapshot:
+        kept = {key: part for key, part in now.parts.items() if key[0] not in gone}
+        return versions.Snapshot(now.version, versions.merged_schema(now.schema, versions.table_schema(batch)), period_col, kept | parts)
 
-def read_history(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a history table; partition folders become the ``periodo_`` column."""
-    reader = spark.read.option("basePath", path)
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    versions.commit(batch.sparkSession, path, change)
+    return versions.Snapshot(parts=parts).rows_by_month()
+
+
+def create_table(batch: DataFrame, path: str, batch_name: str | Column = MONTH_BATCH, period_col: str = PERIOD) -> dict[str, int] | None:
+    """Store ``batch`` as a new table; returns the rows per month, or None if another job has created it first."""
+    parts = versions.store(batch, path, batch_name, period_col)
+
+    def change(now: versions.Snapshot) -> versions.Snapshot:
+        if now.version:
+            raise versions.Outdated
+        return versions.Snapshot(0, versions.table_schema(batch), period_col, parts)
+
+    try:
+        versions.commit(batch.sparkSession, path, change)
+    except versions.Outdated:
+        return None
+    return versions.Snapshot(parts=parts).rows_by_month()
 
 
 def replace_period(batch: DataFrame, path: str, month: int, period_col: str = PERIOD) -> int:
-    """Replace month ``month`` of the table at ``path`` with ``batch``.
+    """Replace month ``month`` of the table at ``path`` with ``batch``; returns the rows written.
 
     A row of another month fails the job (late rows belong to their own month
-    and are appended separately). The old month goes only when the new one is
-    completely written, so a failed or stopped load leaves it as it was; an
-    empty batch clears the month. Returns the number of rows written.
+    and are appended separately).
     """
     # A filter cannot be pruned away like an unused column, so the check
     # always runs, in the same pass as the write.
     checked = batch.where(F.when(F.col(period_col) == F.lit(int(month)), F.lit(True))
                           .otherwise(F.raise_error(F.lit(f"row outside month {month} in its batch"))))
-    obs = Observation(unique_name("rows"))
-    overwrite_partitions(checked.observe(obs, F.count(F.lit(1)).alias("rows")), path, [period_col])
-    count = int(obs.get.get("rows", 0))
-    if not count:
-        empty = batch.sparkSession.createDataFrame([], batch.drop(period_col).schema)
-        empty.write.mode("overwrite").parquet(partition_path(path, month, period_col))
-    return count
+    return sum(replace_months(checked, path, [int(month)], period_col).values())
 
 
-def append_rows(batch: DataFrame, path: str, period_col: str = PERIOD) -> int:
-    """Append ``batch`` to its months' partitions; returns the rows written."""
-    obs = Observation(unique_name("rows"))
-    batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append") \
-        .partitionBy(period_col).parquet(path)
-    return int(obs.get.get("rows", 0))
+def append_rows(batch: DataFrame, path: str, name: str | Column | None = None, period_col: str = PERIOD) -> dict[str, int]:
+    """Add ``batch`` to its months; returns the rows per month.
+
+    Rows that were added under the same ``name`` before are replaced, so a
+    retried load never doubles. A column as ``name`` names every row's own
+    source. Without a name, nothing is replaced.
+    """
+    parts = versions.store(batch, path, name if name is not None else unique_name("rows"), period_col)
+    names = {batch_name for _, batch_name in parts} | ({name} if isinstance(name, str) else set())
+
+    def change(now: versions.Snapshot) -> versions.Snapshot:
+        kept = {key: part for key, part in now.parts.items() if key[1] not in names}
+        return versions.Snapshot(now.version, versions.merged_schema(now.schema, versions.table_schema(batch)), period_col, kept | parts)
+
+    versions.commit(batch.sparkSession, path, change)
+    return versions.Snapshot(parts=parts).rows_by_month()
 
 
 def update_by_key(target: DataFrame, patch: DataFrame, keys: list[str], columns: list[str],
@@ -95,61 +137,133 @@ def update_by_key(target: DataFrame, patch: DataFrame, keys: list[str], columns:
     return joined.select(*out, *extra, matched.alias("_touched"))
 
 
-def rewrite_periods(spark: SparkSession, updated: DataFrame, path: str, staging_root: str,
-                    period_col: str = PERIOD) -> list[int]:
-    """Write back the months of ``updated`` that contain a touched row.
+def merge_by_key(target: DataFrame, patch: DataFrame, keys: list[str], columns: list[str],
+                 patch_order: str | None = None) -> DataFrame:
+    """:func:`update_by_key`, plus one row for every whole patch key that ``target`` lacks.
 
-    ``updated`` comes from :func:`update_by_key` over the table at ``path``.
-    The touched months are staged first (a table cannot be overwritten while
-    it is read), then they replace their partitions in one write. Untouched
-    months are never rewritten. Returns the rewritten months.
+    An added row has the patch's columns of the target, and null in the others.
+    ``_added`` marks it. A patch row with a null key part adds nothing.
     """
-    touched = [r[0] for r in updated.where(F.col("_touched") & F.col(period_col).isNotNull()).select(period_col).distinct().collect()]
-    if not touched:
-        return []
-    staging = posixpath.join(staging_root.rstrip("/"), unique_name("rewrite"))
-    write_by_value(updated.where(F.col(period_col).isin(*touched)).drop("_touched"), staging, period_col)
-    try:
-        overwrite_partitions(read_history(spark, staging), path, [period_col])
-    finally:
-        fs.remove_own(spark, staging)
-    return sorted(touched)
+    if patch_order:
+        patch = keep_first(patch, keys, patch_order)
+    updated = update_by_key(target, patch, keys, columns).withColumn("_added", F.lit(False))
+    new = patch.dropna(subset=keys).join(target.select(*keys), keys, "left_anti")
+    rows = new.select(*[c for c in target.columns if c in patch.columns], F.lit(False).alias("_touched"), F.lit(True).alias("_added"))
+    return updated.unionByName(rows, allowMissingColumns=True)
 
 
-def replace_table(df: DataFrame, path: str, partition_col: str | None = None) -> int:
-    """Replace the table at ``path`` with ``df`` as one swap.
+def _rewrite_months(spark: SparkSession, path: str, touched: Callable[[DataFrame], DataFrame],
+                    rebuild: Callable[[DataFrame], DataFrame], period_col: str) -> list:
+    """Replace the months that ``touched(table)`` lists by ``rebuild(their rows)``.
 
-    The new version is written next to the table and moved into place only
-    once complete, so readers see the old or the new snapshot, never a mix.
+    Both are computed again if another job has changed these months meanwhile,
+    so neither job's work is lost. Batches of a month stay apart.
     """
-    spark = df.sparkSession
-    staging = f"{path.rstrip('/')}.{unique_name('staging')}"
-    previous = f"{path.rstrip('/')}.{unique_name('previous')}"
-    obs = Observation(unique_name("rows"))
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(staging)
-    had_old = fs.exists(spark, path)
-    if had_old:
-        fs.rename(spark, path, previous)
-    fs.rename(spark, staging, path)
-    if had_old:
-        fs.remove_own(spark, previous)
-    return int(obs.get.get("rows", 0))
+    while True:
+        base = versions.latest(spark, path)
+        months = [r[0] for r in touched(versions.read(spark, path, snapshot=base)).distinct().collect()]
+        if not months:
+            return []
+        wanted = {versions.folder_value(m) for m in months}
+        rows = rebuild(versions.read(spark, path, snapshot=base, months=months, with_batch=True))
+        new = versions.store(rows, path, MONTH_BATCH, period_col)
+
+        def change(now: versions.Snapshot) -> versions.Snapshot:
+            of_months = lambda parts: {key: part for key, part in parts.items() if key[0] in wanted}
+            if of_months(now.parts) != of_months(base.parts):
+                raise versions.Outdated
+            kept = {key: part for key, part in now.parts.items() if key[0] not in wanted}
+            schema = versions.merged_schema(now.schema, versions.table_schema(rows))
+            return versions.Snapshot(now.version, schema, period_col, kept | new)
+
+        try:
+            versions.commit(spark, path, change)
+            return sorted(months, key=str)
+        except versions.Outdated:
+            continue
+
+
+def patch_table(spark: SparkSession, path: str, patch: DataFrame, keys: list[str], columns: list[str],
+                patch_order: str | None = None, period_col: str = PERIOD) -> list:
+    """Store ``columns`` of ``patch`` on the table's rows of the same key, as :func:`update_by_key` does.
+
+    Only months with such a row are rewritten; returns them. ``patch`` is read
+    several times, so store it first if it is expensive.
+    """
+    def touched(table: DataFrame) -> DataFrame:
+        return table.join(patch.select(*keys), keys, "left_semi").select(period_col)
+
+    def rebuild(rows: DataFrame) -> DataFrame:
+        return update_by_key(rows, patch, keys, columns, patch_order).drop("_touched")
+
+    return _rewrite_months(spark, path, touched, rebuild, period_col)
+
+
+def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], period_col: str = PERIOD) -> list:
+    """Insert or replace rows of ``updates`` by ``keys`` in the months they touch; other months are untouched."""
+    if not table_exists(spark, path):
+        append_rows(updates.limit(0), path, MONTH_BATCH, period_col)
+
+    def rebuild(rows: DataFrame) -> DataFrame:
+        kept = rows.join(updates, _all(rows, updates, keys), "left_anti")
+        return kept.unionByName(updates.withColumn(versions.BATCH, F.lit(MONTH_BATCH)))
+
+    return _rewrite_months(spark, path, lambda table: updates.select(period_col), rebuild, period_col)
+
+
+def replace_table(df: DataFrame, path: str, partition_col: str | None = None) -> dict[str, int]:
+    """Make ``df`` the whole content of the table at ``path``; readers see the old or the new one, never a mix.
+
+    Returns the rows per month, or under an empty name if the table has no months.
+    """
+    parts = versions.store(df, path, MONTH_BATCH, partition_col)
+    schema = versions.table_schema(df)
+    versions.commit(df.sparkSession, path, lambda now: versions.Snapshot(now.version, schema, partition_col, parts))
+    return versions.Snapshot(parts=parts).rows_by_month()
 
 
 def export_csv(df: DataFrame, path: str) -> int:
-    """Write ``df`` as a CSV dataset with a header; returns the exported rows.
+    """Write ``df`` as the one CSV file ``path`` with a header, in its order; returns the exported rows.
 
-    Written in parallel, one file per task, each with the header line.
+    Tasks write pieces in parallel and the file system joins them.
     """
     obs = Observation(unique_name("rows"))
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
-        .option("header", True).csv(path)
+    pieces = f"{path}.{unique_name('pieces')}"
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.csv(pieces)
+    _join_pieces(df.sparkSession, df.columns, pieces, path)
+    fs.remove_own(df.sparkSession, pieces)
     return int(obs.get.get("rows", 0))
 
 
+def export_csv_by(df: DataFrame, col: str, path_of: Callable[[object], str]) -> dict:
+    """Write one CSV file with a header per value of ``col``, at ``path_of(value)``; returns the rows per value.
+
+    As :func:`export_csv`; a value with most of the rows is written by several
+    tasks. ``df`` is read twice, so store it first if it is expensive.
+    """
+    spark = df.sparkSession
+    counts = {r[0]: r[1] for r in df.groupBy(col).count().collect()}
+    if not counts:
+        return {}
+    pieces = f"{path_of(min(counts, key=str))}.{unique_name('pieces')}"
+    spread = F.xxhash64(*[F.col(c) for c in df.columns if c != col])
+    copy = unique_name("_folder")
+    (df.withColumn(copy, F.col(col)).repartitionByRange(F.col(col).asc_nulls_first(), spread)
+     .write.partitionBy(copy).csv(pieces))
+    for value in counts:
+        _join_pieces(spark, df.columns, f"{pieces}/{copy}={versions.folder_value(value)}", path_of(value))
+    fs.remove_own(spark, pieces)
+    return counts
+
+
+def _join_pieces(spark: SparkSession, columns: list[str], folder: str, path: str) -> None:
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(columns)
+    fs.write_text(spark, f"{folder}/header", header.getvalue())
+    parts = sorted(p for p in fs.list_dir(spark, folder) if p.rsplit("/", 1)[-1].startswith("part-"))
+    fs.join_files(spark, [f"{folder}/header", *parts], path)
+
+
 def write_by_value(df: DataFrame, path: str, col: str) -> None:
     """Overwrite ``path`` with one folder per value of ``col``.
 
@@ -170,42 +284,6 @@ def export_findings(findings: DataFrame, path: str, check_col: str = "check_id")
     return {r[0]: int(r[1]) for r in counts}
 
 
-def overwrite_partitions(batch: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace exactly the partitions present in ``batch`` (dynamic overwrite).
-
-    With a sub-partition per input file, replaying the same input rewrites
-    the same folders, so a retried or restarted micro-batch never duplicates.
-    """
-    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
-
-
-def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-                  staging_root: str, period_col: str = PERIOD) -> list[int]:
-    """Insert or replace rows of ``updates`` by ``keys`` in the months they touch.
-
-    Each touched month is rebuilt as its rows whose key is not updated plus
-    the updated rows, staged, then swapped in; other months are untouched.
-    """
-    months = [r[0] for r in updates.select(period_col).distinct().collect()]
-    if not months:
-        return []
-    staging = posixpath.join(staging_root.rstrip("/"), unique_name("upsert"))
-    merged = updates
-    if fs.exists(spark, path):
-        current = read_history(spark, path).where(F.col(period_col).isin(*months))
-        kept = current.join(updates, _all(current, updates, keys), "left_anti")
-        merged = kept.unionByName(updates.select(*current.columns))
-    write_by_value(merged, staging, period_col)
-    try:
-        staged = read_history(spark, staging)
-        for month in months:
-            replace_period(staged.where(F.col(period_col) == month), path, month, period_col)
-    finally:
-        fs.remove_own(spark, staging)
-    return sorted(months)
-
-
 def _all(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     cond = None
     for k in keys:

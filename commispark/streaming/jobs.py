@@ -12,8 +12,7 @@ from commispark.functions.codes import movement_sign
 from commispark.functions.dates import period_key
 from commispark.functions.text import INGEST_STRIP, scrub_string_columns
 from commispark.operators import clawbacks as cb
-from commispark.session import checkpoint_dir, history_path, warehouse_dir
-from commispark.sinks import fs
+from commispark.session import checkpoint_dir, history_path
 from commispark.sinks import history as hist
 from commispark.sources.schemas import SCHEMAS
 from commispark.sources.tables import read_table
@@ -25,7 +24,7 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     """Stream the Parquet files of ``table`` in ``folder``, single files as well as folders of part files.
 
     Adds ``input_file``, a stable hash of the file a row came from, used to
-    keep each file's rows in their own sub-partition.
+    tell each file's rows apart in a history.
     """
     df = (spark.readStream.schema(SCHEMAS[table])
           .option("maxFilesPerTrigger", files_per_batch)
@@ -58,15 +57,14 @@ def sales_files_to_history(spark: SparkSession, folder: str, history: str, check
     """Start the stream that files sales rows into the period-partitioned history.
 
     Every row is cleaned and filed under its own process month (late rows
-    included), in a sub-partition of its input file that a replay overwrites.
+    included), as the batch of its input file, which a replay replaces.
     """
     rows = read_stream(spark, folder, "activations")
     cleaned = scrub_string_columns(rows, INGEST_STRIP).withColumn(
         "periodo_", period_key(F.col("fecha_proceso")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        hist.overwrite_partitions(batch.select(*SALES_STREAM_COLUMNS, INPUT_FILE), history,
-                                  ["periodo_", INPUT_FILE])
+        hist.append_rows(batch.select(*SALES_STREAM_COLUMNS, INPUT_FILE), history, F.col(INPUT_FILE))
 
     writer = cleaned.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -94,10 +92,13 @@ def seller_month_gross_stream(spark: SparkSession, folder: str, result: str, che
     totals = (rows.groupBy(period_key(F.col("fecha_proceso")).alias("periodo_"), "vendedor")
               .agg(F.sum(movement_sign(F.col("estado"))).cast("long").alias("gross"),
                    F.count(F.lit(1)).alias("lines")))
-    staging = posixpath.join(warehouse_dir(spark), "_staging")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        hist.upsert_by_key(batch.sparkSession, batch, result, ["periodo_", "vendedor"], staging)
+        batch = batch.persist()
+        try:
+            hist.upsert_by_key(batch.sparkSession, batch, result, ["periodo_", "vendedor"])
+        finally:
+            batch.unpersist()
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -118,8 +119,8 @@ def clawbacks_stream(spark: SparkSession, folder: str, rules: DataFrame, deacs_h
                      result: str, checkpoint: str, available_now: bool = True):
     """Start the stream that recomputes a month's clawbacks when its rows arrive.
 
-    Arriving deactivations are filed into a history (sub-partitioned by input
-    file, so replays overwrite); then every month the batch touched is
+    Arriving deactivations are filed into a history (by input file, so that
+    a replay replaces them); then every month the batch touched is
     recomputed whole from that history, because netting depends on all the
     month's rows, and replaces the month's clawback partition.
     """
@@ -130,21 +131,14 @@ def clawbacks_stream(spark: SparkSession, folder: str, rules: DataFrame, deacs_h
         batch = batch.persist()
         try:
             months = sorted(r[0] for r in batch.select("periodo_").distinct().collect())
-            hist.overwrite_partitions(batch, deacs_history, ["periodo_", INPUT_FILE])
+            hist.append_rows(batch, deacs_history, F.col(INPUT_FILE))
         finally:
             batch.unpersist()
         if not months:
             return
         stored = hist.read_history(session, deacs_history).where(F.col("periodo_").isin(*months)).drop(INPUT_FILE)
         priced = cb.compute_clawbacks(stored, rules).select(*CLAWBACK_STREAM_COLUMNS)
-        staging = posixpath.join(warehouse_dir(session), "_staging", f"clawbacks-{batch_id}")
-        priced.write.mode("overwrite").partitionBy("periodo_").parquet(staging)
-        try:
-            staged = hist.read_history(session, staging, priced.schema)
-            for month in months:
-                hist.replace_period(staged.where(F.col("periodo_") == month), result, month)
-        finally:
-            fs.remove_own(session, staging)
+        hist.replace_months(priced, result, months)
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

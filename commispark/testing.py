@@ -13,13 +13,15 @@ import datetime as _dt
 import glob
 import math
 import os
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
 
 
 def reference_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    """The reference SQL of a job; ``{{other}}`` in it stands for that of another."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: reference_sql(match[1]), (SQL_DIR / f"{name}.sql").read_text())
 
 
 def reference_names() -> list[str]:

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from commispark.plans import table_jobs
 from commispark.sinks import history as hist
+from commispark.sinks import versions
 from commispark.testing import assert_same_rows, run_reference
 
 SCRUB = "translate({c}, '\"&' || chr(13), '')"
@@ -64,7 +66,10 @@ def test_load_sales_month_matches_reference_and_reruns(spark, small_root, odd_ro
     again = table_jobs.load_sales_month(spark, root, load_time=dt.datetime(2025, 1, 2, 3, 4, 5))
     assert_same_rows(again, first_rows)
     quarantine = hist.read_history(spark, os.path.join(warehouse, "sales_quarantine"))
-    assert quarantine.where(F.col("line_no").isNull()).count() == 0
+    assert_same_rows(quarantine.select("line_no", "source_file"), run_reference("""
+        WITH m AS (SELECT max(year(fecha_proceso) * 100 + month(fecha_proceso)) AS p FROM activations)
+        SELECT line_no, source_file FROM activations, m
+        WHERE starts_with(source_file, CAST(p AS VARCHAR)) AND year(fecha_proceso) * 100 + month(fecha_proceso) <> p""", root))
 
 
 def test_load_deactivations_month_copies_the_month(spark, small_root, warehouse):
@@ -109,18 +114,16 @@ def test_update_by_key_never_matches_null_keys(spark):
     assert sorted(got.collect(), key=str) == sorted([(None, 1), ("x", 8)], key=str)
 
 
-def test_rewrite_periods_touches_only_patched_months(spark, scratch_dir):
+def test_a_patch_rewrites_only_the_months_it_touches(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t")
     rows = spark.createDataFrame([("c1", 1.0, 202401), ("c2", 2.0, 202402)], "contrato string, x double, periodo_ int")
     for m in (202401, 202402):
         hist.replace_period(rows.where(f"periodo_ = {m}"), path, m)
-    untouched = os.path.join(path, "periodo_=202401")
-    before = sorted(os.listdir(untouched))
+    before = versions.latest(spark, path).parts
     patch = spark.createDataFrame([("c2", 5.0)], "contrato string, x double")
-    updated = hist.update_by_key(hist.read_history(spark, path), patch, ["contrato"], ["x"])
-    months = hist.rewrite_periods(spark, updated, path, os.path.join(scratch_dir, "staging"))
-    assert months == [202402]
-    assert sorted(os.listdir(untouched)) == before
+    assert hist.patch_table(spark, path, patch, ["contrato"], ["x"]) == [202402]
+    after = versions.latest(spark, path).parts
+    assert [month for month, _ in before if before[month, "month"] != after[month, "month"]] == ["202402"]
     got = {r.contrato: r.x for r in hist.read_history(spark, path).collect()}
     assert got == {"c1": 1.0, "c2": 5.0}
 
@@ -128,10 +131,66 @@ def test_rewrite_periods_touches_only_patched_months(spark, scratch_dir):
 def test_replace_table_swaps_whole_snapshot(spark, scratch_dir):
     path = os.path.join(scratch_dir, "snap")
     hist.replace_table(spark.createDataFrame([(1,), (2,)], "id int"), path)
+    reader = hist.read_history(spark, path)
     hist.replace_table(spark.createDataFrame([(3,)], "id int"), path)
-    assert [r.id for r in spark.read.parquet(path).collect()] == [3]
-    leftovers = [n for n in os.listdir(scratch_dir) if n.startswith("snap.")]
-    assert leftovers == []
+    assert [r.id for r in hist.read_history(spark, path).collect()] == [3]
+    assert sorted(r.id for r in reader.collect()) == [1, 2]  # a reader keeps the version it started with
+    assert len(versions.unused_folders(spark, path, keep_versions=1)) == 1
+    assert versions.unused_folders(spark, path) == []
+
+
+def test_jobs_that_write_together_keep_each_others_work(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "t")
+    rows = spark.range(200).selectExpr("id AS contrato", "cast(202401 + id % 3 AS int) AS periodo_")
+    hist.create_table(rows, path)
+    assert hist.create_table(rows, path) is None
+    patches = {name: spark.range(0, 200, step).selectExpr("id AS contrato", f"id + {step} AS {name}")
+               for name, step in (("a", 1), ("b", 2), ("c", 5))}
+    with ThreadPoolExecutor(4) as pool:
+        runs = [pool.submit(hist.patch_table, spark, path, patch, ["contrato"], [name]) for name, patch in patches.items()]
+        runs.append(pool.submit(hist.append_rows, rows.where("contrato < 3"), path, "late"))
+        for run in runs:
+            run.result()
+    stored = hist.read_history(spark, path).collect()
+    assert len(stored) == 203
+    first = {}
+    for r in stored:
+        first.setdefault(r.contrato, []).append(r)
+    for name, step in (("a", 1), ("b", 2), ("c", 5)):
+        assert all(any(r[name] == (r.contrato + step if r.contrato % step == 0 else None) for r in rows) for rows in first.values())
+
+
+def test_rows_appended_again_under_a_name_are_replaced(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "t")
+    rows = lambda *values: spark.createDataFrame(list(values), "id int, periodo_ int")
+    hist.replace_period(rows((1, 202401)), path, 202401)
+    for _ in range(2):
+        assert hist.append_rows(rows((2, 202401), (3, 202402)), path, "late") == {"202401": 1, "202402": 1}
+    assert sorted(r.id for r in hist.read_history(spark, path).collect()) == [1, 2, 3]
+    hist.append_rows(rows((4, 202402)), path, "late")
+    assert sorted(r.id for r in hist.read_history(spark, path).collect()) == [1, 4]
+
+
+def test_late_sales_are_added_once(spark, small_root, warehouse):
+    from commispark.plans import writebacks
+    from commispark.sinks import run_log
+    on_time = writebacks.sales_history(spark, small_root).count()
+    late = table_jobs.append_late_sales(spark, small_root).count()
+    table_jobs.append_late_sales(spark, small_root)
+    total = spark.read.parquet(os.path.join(small_root, "activations.parquet")).count()
+    assert late and on_time + late == total == writebacks.sales_history(spark, small_root).count()
+    logged = run_log.read(spark).where("job = 'append_late_sales'").groupBy("logged_at").agg(F.sum("rows").alias("n")).collect()
+    assert [r.n for r in logged] == [late, late]
+
+
+def test_files_named_by_month_hold_their_rows_once(spark, scratch_dir):
+    rows = spark.range(1000).selectExpr("cast(if(id % 10 = 0, 202402, 202401) AS int) AS periodo_", "concat(id, ',\n\"') AS t")
+    paths = lambda month: os.path.join(scratch_dir, "out", f"sales_{month}.csv")
+    for _ in range(2):  # a second export takes the place of the first
+        assert hist.export_csv_by(rows, "periodo_", paths) == {202401: 900, 202402: 100}
+    assert sorted(n for n in os.listdir(os.path.join(scratch_dir, "out")) if not n.startswith(".")) == ["sales_202401.csv", "sales_202402.csv"]
+    read = spark.read.option("header", True).option("multiLine", True).schema(rows.schema).csv(os.path.join(scratch_dir, "out"))
+    assert_same_rows(read, rows)
 
 
 def test_export_clawbacks_writes_month_csv(spark, small_root, warehouse):
@@ -140,6 +199,7 @@ def test_export_clawbacks_writes_month_csv(spark, small_root, warehouse):
     written = spark.read.option("header", True).csv(os.path.join(warehouse, "exports", f"clawbacks_{month}.csv"))
     assert written.count() == rows.count()
     assert written.columns == rows.columns
+    assert os.path.isfile(os.path.join(warehouse, "exports", f"clawbacks_{month}.csv"))
 
 
 def test_audit_export_counts_match_findings(spark, small_root, warehouse):
