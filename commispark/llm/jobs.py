@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commispark.llm import (decontamination, factor_dedup, language_id, packing, pseudonyms, quality_votes, secret_scan,
-                            suffix_dedup, toxicity)
+from commispark.llm import (decontamination, factor_dedup, language_id, packing, pseudonyms, quality_votes, ranked_search,
+                            secret_scan, suffix_dedup, toxicity, vector_groups, whitening)
 from commispark.llm import near_duplicates as near_duplicate_groups
 
 PSEUDONYM_KEY_OPTION = "commispark.pseudonyms.key"
@@ -98,3 +98,19 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What stays of every document without the 35-word passages that occur twice."""
     return factor_dedup.remove_repeated_passages(_table(spark, root, "documents")).select(
         "doc_id", "n_words", _removed("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors along their four leading directions, each with unit variance."""
+    found = whitening.whiten(_table(spark, root, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def benchmark_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ranked_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and group of every embedding vector among those of its label."""
+    return vector_groups.group(_table(spark, root, "embeddings"))

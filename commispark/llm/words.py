@@ -103,14 +103,21 @@ def _byte_codes(fold: bool) -> np.ndarray:
 
 
 _IS_WORD_BYTE = ~np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+# ASCII letters and digits, and every byte of any other character.
+_IS_TERM_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
 
-def split_words(texts: list, fold: bool = False) -> Words:
+def split_terms(texts: list) -> Words:
+    """Runs of ASCII letters and digits and of all characters beyond ASCII; the case of A-Z is ignored."""
+    return split_words(texts, fold=True, is_word=_IS_TERM_BYTE)
+
+
+def split_words(texts: list, fold: bool = False, is_word: np.ndarray = _IS_WORD_BYTE) -> Words:
     """Runs of anything but ASCII white space; ``fold`` ignores the case of A-Z. Null texts have none."""
     parts = [text.encode("utf-8", "surrogatepass") if text else b"" for text in texts]
     offsets = np.concatenate(([0], np.cumsum([len(part) + 1 for part in parts])))
     buffer = np.frombuffer(b"\n".join([*parts, b""]) or b"\n", np.uint8)
-    return _split(buffer, _IS_WORD_BYTE[buffer], _byte_codes(fold)[buffer], offsets)
+    return _split(buffer, is_word[buffer], _byte_codes(fold)[buffer], offsets)
 
 
 @lru_cache(maxsize=2)
