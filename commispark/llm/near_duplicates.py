@@ -133,6 +133,49 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("common") >= percent * (F.col("both") - F.col("common"))).select("a", "b"))
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` of :func:`connected` after further ``links``."""
+    for end in ("a", "b"):
+        links = links.join(labels.select(F.col("node").alias(end), F.col("label").alias(f"label_{end}")).hint("merge"), end, "left")
+    ends = links.select(F.coalesce("label_a", "a").alias("a"), F.coalesce("label_b", "b").alias("b")).where("a <> b").distinct()
+    moved = connected(ends)
+    known = labels.select("node", "label").union(moved.join(labels, "node", "left_anti").select("node", F.col("node").alias("label")))
+    return _store(known.join(moved.select(F.col("node").alias("label"), F.col("label").alias("new")).hint("merge"), "label", "left")
+                  .select("node", F.coalesce("new", "label").alias("label")))
+
+
+def _several(members: DataFrame) -> DataFrame:
+    """The rows of buckets that hold more than one group."""
+    groups = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    return members.join(groups.select("band").hint("merge"), "band")
+
+
+def _set_apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Buckets without comparisons that their largest group cannot need.
+
+    Whoever resembles some member of a group has most shingles in common with all
+    of its members together. One look at those decides for the whole group, where
+    comparing with its members one by one would grow with its size. The others of a
+    bucket form a bucket of their own, and those who may resemble the group share
+    another with it.
+    """
+    groups = members.groupBy("band", "label").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    main = _store(groups.groupBy("band").agg(F.max(F.struct("size", "label"))["label"].alias("main")))
+    here = members.join(main.hint("merge"), "band", "left")
+    others = here.where("label <> main").select("node", "n", "main").distinct()
+    of_main = members.join(main.select(F.col("main").alias("label")).distinct().hint("merge"), "label").select("label", "node", "n").distinct()
+    whole = of_main.join(sets.hint("merge"), "node").select(F.col("label").alias("main"), F.explode("shingles").alias("shingle")).distinct()
+    common = (others.join(sets.hint("merge"), "node").select("node", "n", "main", F.explode("shingles").alias("shingle"))
+              .join(whole.hint("merge"), ["main", "shingle"]).groupBy("node", "n", "main").agg(F.count(F.lit(1)).alias("common")))
+    least = of_main.groupBy(F.col("label").alias("main")).agg(F.min("n").alias("least"))
+    near = common.join(least, "main").where((100 + percent) * F.col("common") >= percent * (F.col("n") + F.col("least"))).select("node", "main")
+    marked = here.join(near.withColumn("near", F.lit(True)).hint("merge"), ["node", "main"], "left")
+    parts = (F.when(F.col("main").isNull(), F.array(F.lit(0))).when(F.col("label") == F.col("main"), F.array(F.lit(1)))
+             .when(F.col("near"), F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(2))))
+    return marked.withColumn("part", F.explode(parts)).select(
+        F.xxhash64("band", "part").alias("band"), "node", "n", "place", "label")
+
+
 def _row(docs: DataFrame, key: str, text: str) -> Column:
     """Identifies a row by its key and text."""
     return F.xxhash64(docs[key], docs[text])
@@ -176,38 +219,37 @@ def _grouped(docs: DataFrame, percent: int, key: str, text: str) -> DataFrame:
     nodes = described.where("n_shingles > 0").groupBy("node").agg(
         F.min("key").alias("key"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     in_bands = nodes.select("node", "n", F.explode("bands").alias("band"))
-    shared = in_bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    members = _store(in_bands.join(shared.select("band"), "band"))
+    shared = in_bands.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    in_bucket = _store(in_bands.join(shared, "band"))
+    # Who meets most others comes first as hub: the original of many copies resembles all of them, a copy may not.
+    met = in_bucket.groupBy("node").agg(F.struct(F.sum("size").alias("met"), "node").alias("place"))
+    members = _store(in_bucket.drop("size").join(met.hint("merge"), "node"))
 
-    links, labels = None, None
+    labels = None
     if not members.isEmpty():
         # One row stands for each node. Keys would not do: they can be null or have several texts.
         wanted = members.select("node").distinct().join(described.groupBy("node").agg(F.min("row").alias("row")), "node")
         found = read.join(wanted, "row")
         sets = cut_lineage(found.select("node", "body").mapInArrow(_list_shingles, "key long, shingles array<long>")
                            .groupBy(F.col("key").alias("node")).agg(F.first("shingles").alias("shingles")))
+        members = members.withColumn("label", F.col("node"))
     hubs = 1
     while not members.isEmpty():
-        label = F.col("label")
         slot = F.pmod(F.xxhash64("node"), F.lit(hubs))
-        chosen = members.groupBy("band", slot.alias("slot")).agg(F.min("node").alias("hub"))
-        here = members if labels is None else members.join(labels.hint("merge"), "node", "left")
-        here = here.withColumn("label", F.coalesce("label", "node") if labels is not None else F.col("node"))
-        hub_rows = here.join(chosen.select("band", F.col("hub").alias("node")).hint("merge"), ["band", "node"]).select(
+        chosen = members.groupBy("band", slot.alias("slot")).agg(F.max("place")["node"].alias("hub"))
+        hub_rows = members.join(chosen.select("band", F.col("hub").alias("node")).hint("merge"), ["band", "node"]).select(
             "band", F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("label").alias("hub_label"))
-        pairs = (here.join(hub_rows.hint("merge"), "band")
-                 .where((label != F.col("hub_label")) & (100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")))
+        pairs = (members.join(hub_rows.hint("merge"), "band")
+                 .where((F.col("label") != F.col("hub_label")) & (100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")))
                  .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
         new = _store(_confirm(pairs, sets, percent))
         if not new.isEmpty():
-            links = new if links is None else links.union(new)
-            labels = connected(links)
+            labels = connected(new) if labels is None else _merged(labels, new)
         # Hubs have met all others of their buckets. Buckets of a single group are done.
-        rest = members.join(chosen.select("band", F.col("hub").alias("node")).hint("merge"), ["band", "node"], "left_anti")
-        grouped = rest if labels is None else rest.join(labels.hint("merge"), "node", "left")
-        several = grouped.groupBy("band").agg(F.min(F.coalesce("label", "node") if labels is not None else "node").alias("low"),
-                                              F.max(F.coalesce("label", "node") if labels is not None else "node").alias("high"))
-        members = _store(rest.join(several.where("low <> high").select("band").hint("merge"), "band"))
+        rest = members.join(chosen.select("band", F.col("hub").alias("node")).hint("merge"), ["band", "node"], "left_anti").drop("label")
+        rest = rest.withColumn("label", F.col("node")) if labels is None else rest.join(labels.hint("merge"), "node", "left").withColumn(
+            "label", F.coalesce("label", "node"))
+        members = _store(_several(_set_apart(_store(_several(rest)), sets, percent)))
         hubs *= MORE_HUBS
 
     own = described.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("lowest"))

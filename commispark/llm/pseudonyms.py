@@ -21,7 +21,8 @@ from commispark.llm.expressions import let, rewrite_matches
 
 ROUNDS = 10
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}"
+# The host is one run of characters: a repeated group would need stack for each part of a long name.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9][A-Za-z0-9.-]*\.[A-Za-z]{2,}"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IPV4 = rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])"
 DATE = (r"(?<![0-9])(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]"
@@ -127,10 +128,18 @@ def _date(value: Column, key: str) -> Column:
                                                (p["left"] * DAY_HALVES[1] + p["right"]).cast("int")))
         return F.when(day.between(0, days - 1), moved)
 
+    def keep_month_first(date: Column) -> Column:
+        """Another day after the 12th, so that the result can't be read as day first, like the original.
+
+        The permutation is applied until it gives one, which keeps different dates different.
+        """
+        return F.aggregate(F.sequence(F.lit(1), F.lit(100)), other_day(date),
+                           lambda day, _: F.when(F.dayofmonth(day) > 12, day).otherwise(let(day, other_day)))
+
     out = value
     for shape, layout in ((r"\.", "dd.MM.yyyy"), ("/", "MM/dd/yyyy"), ("/", "dd/MM/yyyy"), ("^[0-9]{4}-", "yyyy-MM-dd")):
         date = F.try_to_timestamp(value, F.lit(layout)).cast("date")
-        moved = F.date_format(let(date, other_day), layout)
+        moved = F.date_format(let(date, keep_month_first if layout.startswith("MM") else other_day), layout)
         out = F.when(value.rlike(shape) & date.isNotNull(), F.coalesce(moved, value)).otherwise(out)
     return out
 
