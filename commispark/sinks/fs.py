@@ -55,14 +55,30 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new small file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file that fits into memory."""
     fs, p = _fs_path(spark, path)
     stream = fs.create(p, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str, encoding: str = "UTF-8") -> str:
+    """The first line of a text file; the rest is not read."""
+    jvm = spark.sparkContext._jvm
+    fs, p = _fs_path(spark, path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), encoding))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 def create_once(spark: SparkSession, path: str, text: str) -> bool:
     """Create the small file ``path``; False if it exists. Of several jobs only one succeeds.
 

@@ -235,11 +235,15 @@ def export_csv(df: DataFrame, path: str) -> int:
     return int(obs.get.get("rows", 0))
 
 
-def export_csv_by(df: DataFrame, col: str, path_of: Callable[[object], str]) -> dict:
+def export_csv_by(df: DataFrame, col: str, path_of: Callable[[object], str], sep: str = ",", only_name: bool = False,
+                  **options) -> dict:
     """Write one CSV file with a header per value of ``col``, at ``path_of(value)``; returns the rows per value.
 
+    With ``only_name``, ``col`` is not itself a column of the files.
+
     As :func:`export_csv`; a value with most of the rows is written by several
-    tasks. ``df`` is read twice, so store it first if it is expensive.
+    tasks. ``options`` are those of Spark's CSV writer. ``df`` is read twice, so
+    store it first if it is expensive.
     """
     spark = df.sparkSession
     counts = {r[0]: r[1] for r in df.groupBy(col).count().collect()}
@@ -248,17 +252,18 @@ def export_csv_by(df: DataFrame, col: str, path_of: Callable[[object], str]) ->
     pieces = f"{path_of(min(counts, key=str))}.{unique_name('pieces')}"
     spread = F.xxhash64(*[F.col(c) for c in df.columns if c != col])
     copy = unique_name("_folder")
-    (df.withColumn(copy, F.col(col)).repartitionByRange(F.col(col).asc_nulls_first(), spread)
-     .write.partitionBy(copy).csv(pieces))
+    columns = [c for c in df.columns if not only_name or c != col]
+    (df.select(*columns, F.col(col).alias(copy)).repartitionByRange(F.col(copy).asc_nulls_first(), spread)
+     .write.partitionBy(copy).options(sep=sep, **options).csv(pieces))
     for value in counts:
-        _join_pieces(spark, df.columns, f"{pieces}/{copy}={versions.folder_value(value)}", path_of(value))
+        _join_pieces(spark, columns, f"{pieces}/{copy}={versions.folder_value(value)}", path_of(value), sep)
     fs.remove_own(spark, pieces)
     return counts
 
 
-def _join_pieces(spark: SparkSession, columns: list[str], folder: str, path: str) -> None:
+def _join_pieces(spark: SparkSession, columns: list[str], folder: str, path: str, sep: str = ",") -> None:
     header = io.StringIO()
-    csv.writer(header, lineterminator="\n").writerow(columns)
+    csv.writer(header, delimiter=sep, lineterminator="\n").writerow(columns)
     fs.write_text(spark, f"{folder}/header", header.getvalue())
     parts = sorted(p for p in fs.list_dir(spark, folder) if p.rsplit("/", 1)[-1].startswith("part-"))
     fs.join_files(spark, [f"{folder}/header", *parts], path)

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import csv
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from commispark.sinks import fs
+
 # Office lock files left next to open workbooks.
 LOCK_PREFIX = "~$"
 # Path token that marks mobile-broadband extracts, and the technology it sets.
@@ -55,6 +61,30 @@ def scan_delimited(spark: SparkSession, paths: list[str], columns: list[str], te
     return converted.withColumn("TECNOLOGIA", tech)
 
 
+def scan_layouts(spark: SparkSession, paths: list[str], names: dict[str, str], sep: str = "|", encoding: str = "UTF-8") -> DataFrame:
+    """Read delimited files of any column order into one table of text columns, matched by name.
+
+    Each file's own header says what its columns are. ``names`` maps normalised
+    headers (see :func:`normalize_headers`) to the names wanted; several layouts may
+    call the same column differently. Wanted columns that a file lacks are null, and
+    others are kept unless they are empty. Quoted cells may hold separators and line
+    breaks; a file is read by one task, so deliver large months in several files.
+    """
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda path: fs.first_line(spark, path, encoding), paths))
+    frames = []
+    for header in dict.fromkeys(headers):
+        columns = next(csv.reader([header], delimiter=sep))
+        schema = StructType([StructField(c, StringType()) for c in columns])
+        raw = (spark.read.schema(schema).option("header", True).option("sep", sep).option("encoding", encoding)
+               .option("multiLine", True).option("lineSep", "\n").option("escape", '"')
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+               .csv([path for path, found in zip(paths, headers) if found == header]))
+        frames.append(rename_columns(normalize_headers(raw), names))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return drop_empty_columns(null_tokens(stacked, [""]), keep=list(names.values()))
+
+
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Upper-case column names; spaces and '/' become '_' (accents and dots stay).
 
@@ -73,11 +103,13 @@ def drop_empty_rows(df: DataFrame, columns: list[str] | None = None) -> DataFram
     return df.dropna(how="all", subset=columns or df.columns)
 
 
-def drop_empty_columns(df: DataFrame) -> DataFrame:
-    """Drop columns that are null in every row (one aggregate pass)."""
-    counts = df.select([F.count(F.col(f"`{c}`")).alias(str(i)) for i, c in enumerate(df.columns)]).first()
-    keep = [c for i, c in enumerate(df.columns) if counts[str(i)] > 0]
-    return df.select(*[F.col(f"`{c}`") for c in keep])
+def drop_empty_columns(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Drop columns that are null in every row, but none of ``keep``; only the others are looked at."""
+    asked = [c for c in df.columns if c not in (keep or [])]
+    if not asked:
+        return df
+    counts = df.select([F.count(F.col(f"`{c}`")).alias(str(i)) for i, c in enumerate(asked)]).first()
+    return df.drop(*[c for i, c in enumerate(asked) if not counts[str(i)]])
 
 
 def null_tokens(df: DataFrame, tokens: list[str], columns: list[str] | None = None) -> DataFrame:

@@ -20,8 +20,12 @@ SQL_DIR = Path(__file__).parent / "plans" / "sql"
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL of a job; ``{{other}}`` in it stands for that of another."""
-    return re.sub(r"\{\{(\w+)\}\}", lambda match: reference_sql(match[1]), (SQL_DIR / f"{name}.sql").read_text())
+    return expand_sql((SQL_DIR / f"{name}.sql").read_text())
+
+
+def expand_sql(sql: str) -> str:
+    """``sql`` with the reference SQL of other jobs in place of their ``{{name}}``."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: reference_sql(match[1]), sql)
 
 
 def reference_names() -> list[str]:
