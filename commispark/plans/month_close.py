@@ -2,17 +2,17 @@
 
 1. Load the month's sales, deactivations, package movements and add-ons
    (each replaces its month in its history table).
-2. Enrich the month's sales with bundle value, add-on license total, unit
-   commission and package fee per contract, and zero the commissionable gross
-   of sales matched by an exclusion rule; the result replaces the month in
-   ``sales_closed``.
-3. Price the month's clawbacks and write their columns onto the month's
-   deactivations in ``deactivations_closed``.
-4. Write the sales and master-data audit findings, partitioned by check.
-5. Export the month's clawbacks as CSV.
-
-Returns one row per step with the rows it wrote. Every step replaces whole
-months, so rerunning a close gives the same tables.
+2. Set termination dates in the employee master from the sales hierarchy.
+3. Store bundle value, add-on license total, unit commission and package fee on
+   the month's sales, and a commissionable gross of 0 where an exclusion rule matches.
+4. Price the month's clawbacks, keep them in ``clawbacks`` and store their columns
+   on the month's deactivations.
+5. Write the sales and master-data audit findings, partitioned by check.
+6. Export the month's clawbacks as CSV.
+
+Every finished step is logged, so a close that was stopped goes on with the step it
+was at. Once a close is complete, the next one starts anew; every step replaces what
+it wrote before, so that gives the same tables.
 
 :func:`month_close_summary` is the read-only companion used to reconcile a
 close: for every month present in the facts it gives the rows and amounts
@@ -23,17 +23,19 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commispark.functions.dates import format_timestamp, period_key
 from commispark.functions.money import exact_total
+from commispark.functions.text import INGEST_STRIP, scrub_string_columns
 from commispark.operators import clawbacks as cb
 from commispark.operators import commissions as cm
 from commispark.operators.rows import fold_by_key
 from commispark.plans import quality_jobs, table_jobs
-from commispark.session import history_path, unique_name, warehouse_dir
+from commispark.session import cut_lineage, history_path, warehouse_dir
 from commispark.sinks import fs
 from commispark.sinks import history as hist
 from commispark.sources.tables import latest_month, read_table
@@ -46,56 +48,79 @@ SUMMARY_COLUMNS = ["sales_rows", "net_sales_lines", "gross_comercial", "gross_co
 _AMOUNT_COLUMNS = {"clawback_total", "net_package_fee", "addon_fee"}
 
 
-def _replace_via_staging(spark: SparkSession, df: DataFrame, path: str, month: int) -> int:
-    """Replace ``month`` of ``path`` with ``df`` even when ``df`` reads ``path``."""
-    staging = posixpath.join(warehouse_dir(spark), "_staging", unique_name("close"))
-    df.write.mode("overwrite").parquet(staging)
-    try:
-        return hist.replace_period(spark.read.parquet(staging), path, month)
-    finally:
-        fs.remove_own(spark, staging)
+def _terminations(spark: SparkSession, root: str) -> int:
+    path = history_path(spark, "employee_master")
+    employees = hist.read_history(spark, path) if hist.table_exists(spark, path) else read_table(spark, root, "employees")
+    updated = cut_lineage(hist.update_by_key(employees, table_jobs.termination_patch(read_table(spark, root, "hierarchy")),
+                                             ["codigo_inar"], ["fecha_cese"]))
+    hist.replace_table(updated.drop("_touched"), path)
+    return updated.where("_touched").count()
+
+
+def _close_sales(spark: SparkSession, root: str, month: int) -> int:
+    columns = list(table_jobs.ENRICHMENT_COLUMNS)
+    patch = cut_lineage(scrub_string_columns(table_jobs.combine_patches(table_jobs.sales_enrichment_patches(spark, root)), INGEST_STRIP))
+    rules = read_table(spark, root, "gross_rules")
+
+    def rebuild(rows: DataFrame) -> DataFrame:
+        enriched = hist.update_by_key(rows.drop(*columns), patch, ["contrato"], columns).drop("_touched", "grosscomision")
+        return cm.flag_gross_exclusions(enriched, rules).drop("excluido")
+
+    return hist.rewrite_month(spark, history_path(spark, "sales_history"), month, rebuild)
+
+
+def _clawbacks(spark: SparkSession, root: str, month: int) -> int:
+    path = history_path(spark, "deactivation_history")
+    deacs = hist.read_history(spark, path).where(F.col("periodo_") == month)
+    priced = cut_lineage(cb.compute_clawbacks(deacs, read_table(spark, root, "clawback_rules")).select(
+        *dict.fromkeys(["periodo_", "line_no", "contrato", "fecha_proceso", *table_jobs.CLAWBACK_WRITEBACK_COLUMNS])))
+    hist.rewrite_month(spark, path, month, lambda rows: hist.update_by_key(
+        rows, priced, ["contrato"], table_jobs.CLAWBACK_WRITEBACK_COLUMNS, "line_no").drop("_touched"))
+    return hist.replace_period(priced, history_path(spark, "clawbacks"), month)
+
+
+def _export_clawbacks(spark: SparkSession, month: int) -> int:
+    rows = hist.read_history(spark, history_path(spark, "clawbacks")).where(F.col("periodo_") == month).select(
+        "periodo_", "line_no", "contrato", "reversion", "tipo_reversion", format_timestamp(F.col("fecha_proceso")).alias("fecha_proceso"))
+    return hist.export_csv(rows, posixpath.join(warehouse_dir(spark), "exports", f"clawbacks_{month}.csv"))
+
+
+def _steps(spark: SparkSession, root: str, month: int, load_time: dt.datetime) -> dict[str, Callable[[], int]]:
+    """The steps of a close in their order; each returns the rows it wrote."""
+    return {
+        "load_sales": lambda: table_jobs.load_sales_month(spark, root, month, load_time).count(),
+        "load_deactivations": lambda: table_jobs.load_deactivations_month(spark, root, month, load_time).count(),
+        "load_packages": lambda: table_jobs.load_packages_month(spark, root, month).count(),
+        "load_addons": lambda: table_jobs.load_addons_month(spark, root, month).count(),
+        "terminations": lambda: _terminations(spark, root),
+        "close_sales": lambda: _close_sales(spark, root, month),
+        "clawbacks": lambda: _clawbacks(spark, root, month),
+        "audit_findings": lambda: int(quality_jobs.export_audit_findings(spark, root).agg(F.sum("findings")).first()[0] or 0),
+        "export_clawbacks": lambda: _export_clawbacks(spark, month),
+    }
 
 
 def month_close(spark: SparkSession, root: str, month: int | None = None,
                 load_time: dt.datetime | None = None) -> DataFrame:
-    """Run the close of ``month`` (default: the latest sales month) over ``root``."""
-    sales_in = read_table(spark, root, "activations")
-    month = month or latest_month(sales_in, period_key(F.col("fecha_proceso")))
-    load_time = load_time or dt.datetime.now().replace(microsecond=0)
-    counts: list[tuple[str, int]] = []
-
-    sales = table_jobs.load_sales_month(spark, root, month, load_time)
-    counts.append(("load_sales", sales.count()))
-    counts.append(("load_deactivations",
-                   table_jobs.load_deactivations_month(spark, root, month, load_time).count()))
-    deacs = hist.read_history(spark, history_path(spark, "deactivation_history")).where(
-        F.col("periodo_") == month)
-    counts.append(("load_packages", table_jobs.load_packages_month(spark, root, month).count()))
-    counts.append(("load_addons", table_jobs.load_addons_month(spark, root, month).count()))
-
-    patches = table_jobs.sales_enrichment_patches(spark, root)
-    enriched = table_jobs.enrich_sales(sales, patches)
-    flagged = cm.flag_gross_exclusions(enriched.drop("grosscomision"), read_table(spark, root, "gross_rules"))
-    closed_sales = flagged.drop("excluido")
-    counts.append(("close_sales", _replace_via_staging(spark, closed_sales, history_path(spark, "sales_closed"),
-                                                      month)))
-
-    priced = cb.compute_clawbacks(deacs, read_table(spark, root, "clawback_rules"))
-    patch = priced.select("contrato", "line_no", *table_jobs.CLAWBACK_WRITEBACK_COLUMNS)
-    updated = hist.update_by_key(deacs, patch, ["contrato"], table_jobs.CLAWBACK_WRITEBACK_COLUMNS,
-                                 "line_no").drop("_touched")
-    counts.append(("close_deactivations", _replace_via_staging(
-        spark, updated, history_path(spark, "deactivations_closed"), month)))
-
-    audits = quality_jobs.export_audit_findings(spark, root).agg(F.sum("findings")).first()[0]
-    counts.append(("audit_findings", int(audits or 0)))
-
-    export = priced.select("periodo_", "line_no", "contrato", "reversion", "tipo_reversion",
-                           format_timestamp(F.col("fecha_proceso")).alias("fecha_proceso"))
-    counts.append(("export_clawbacks", hist.export_csv(
-        export, posixpath.join(warehouse_dir(spark), "exports", f"clawbacks_{month}.csv"))))
-    return spark.createDataFrame([(month, step, rows) for step, rows in counts],
-                                 "periodo_ int, step string, rows long")
+    """Run or resume the close of ``month`` (default: the latest sales month); returns the rows that each step wrote."""
+    month = month or latest_month(read_table(spark, root, "activations"), period_key(F.col("fecha_proceso")))
+    steps = _steps(spark, root, month, load_time or dt.datetime.now().replace(microsecond=0))
+    log = history_path(spark, f"month_close_log/{month}")
+    runs = sorted(fs.list_dir(spark, log)) if fs.exists(spark, log) else []
+    finished = {p.rsplit("/", 1)[-1]: p for p in fs.list_dir(spark, runs[-1])} if runs else {}
+    if not runs or finished.keys() >= steps.keys():
+        run, finished = f"{log}/{len(runs):06d}", {}
+    else:
+        run = runs[-1]
+    counts = []
+    for step, write in steps.items():
+        if step in finished:
+            rows = int(fs.read_text(spark, finished[step]))
+        else:
+            rows = write()
+            fs.create_once(spark, f"{run}/{step}", str(rows))
+        counts.append((month, step, rows))
+    return spark.createDataFrame(counts, "periodo_ int, step string, rows long")
 
 
 def month_close_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -263,11 +263,14 @@ def snapshot_clawback_input(spark: SparkSession, root: str) -> DataFrame:
     return hist.read_history(spark, target).select("line_no", "contrato", "periodo_", "deac")
 
 
+def deactivations_of_month(spark: SparkSession, root: str, month: int) -> DataFrame:
+    return read_table(spark, root, "deactivations").where(F.col("periodo_") == month)
+
+
 def clawbacks_for_month(spark: SparkSession, root: str, month: int) -> DataFrame:
     """Clawback rows of one month; netting is per month, so only that month is read."""
     from commispark.operators import clawbacks as cb
-    deacs = read_table(spark, root, "deactivations").where(F.col("periodo_") == month)
-    return cb.compute_clawbacks(deacs, read_table(spark, root, "clawback_rules"))
+    return cb.compute_clawbacks(deactivations_of_month(spark, root, month), read_table(spark, root, "clawback_rules"))
 
 
 def export_clawbacks_csv(spark: SparkSession, root: str, month: int | None = None) -> DataFrame:

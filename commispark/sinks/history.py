@@ -183,6 +183,17 @@ def _rewrite_months(spark: SparkSession, path: str, touched: Callable[[DataFrame
             continue
 
 
+def rewrite_month(spark: SparkSession, path: str, month: int, rebuild: Callable[[DataFrame], DataFrame], period_col: str = PERIOD) -> int:
+    """Replace the rows of ``month`` by ``rebuild(rows)``; returns how many there are.
+
+    ``rebuild`` keeps the column ``batch_``, which tells what a row came with. It
+    runs again if another job has changed the month meanwhile.
+    """
+    one = lambda table: table.where(F.col(period_col) == int(month)).select(period_col)
+    _rewrite_months(spark, path, one, rebuild, period_col)
+    return versions.latest(spark, path).rows_by_month().get(str(int(month)), 0)
+
+
 def patch_table(spark: SparkSession, path: str, patch: DataFrame, keys: list[str], columns: list[str],
                 patch_order: str | None = None, period_col: str = PERIOD) -> list:
     """Store ``columns`` of ``patch`` on the table's rows of the same key, as :func:`update_by_key` does.

@@ -56,7 +56,7 @@ def test_month_range_reaches_the_scan(spark, small_root):
 
 
 def test_month_clawbacks_read_one_month(spark, small_root):
-    plan = _plan(table_jobs.clawbacks_for_month(spark, small_root, 202406))
+    plan = _plan(table_jobs.deactivations_of_month(spark, small_root, 202406))  # what the netting starts from
     assert "EqualTo(periodo_,202406)" in plan
 
 
