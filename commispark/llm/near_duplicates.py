@@ -124,13 +124,11 @@ def connected(links: DataFrame) -> DataFrame:
             return _store(labels)
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar enough."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(side("a").hint("merge"), "a").join(side("b").hint("merge"), "b")
-            .select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("both"))
-            .where(100 * F.col("common") >= percent * (F.col("both") - F.col("common"))).select("a", "b"))
+def _common(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` of ``node`` and ``hub`` with ``common``, the number of shingles in both full sets."""
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}")).hint("merge")
+    return pairs.join(side("node"), "node").join(side("hub"), "hub").select(
+        *pairs.columns, F.size(F.array_intersect("set_node", "set_hub")).cast("long").alias("common"))
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -176,6 +174,25 @@ def _set_apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.xxhash64("band", "part").alias("band"), "node", "n", "place", "label")
 
 
+def _references(compared: DataFrame, members: DataFrame) -> DataFrame:
+    """``(node, ref, ref_common)``: the most central hub that a node was compared with, and what they have in common."""
+    pick = lambda ref, common: F.struct("place", F.col(ref).alias("ref"), F.col(common).alias("common")).alias("of")
+    hubs = compared.select("node", pick("hub", "common")).union(members.select("node", pick("node", "n")))
+    return hubs.groupBy("node").agg(F.max("of").alias("of")).select("node", "of.ref", F.col("of.common").alias("ref_common"))
+
+
+def _may_resemble(percent: int) -> Column:
+    """Whether ``node`` and ``hub`` can be similar enough, by what each has in common with the same third set.
+
+    They share at most the smaller common part, and outside the third set at most
+    the smaller rest.
+    """
+    col = F.col
+    most = F.when(col("ref") == col("hub_ref"), F.least("ref_common", "hub_ref_common") + F.least(
+        col("n") - col("ref_common"), col("hub_n") - col("hub_ref_common"))).otherwise(F.least("n", "hub_n"))
+    return (100 + percent) * F.coalesce(most, F.least("n", "hub_n")) >= percent * (col("n") + col("hub_n"))
+
+
 def _row(docs: DataFrame, key: str, text: str) -> Column:
     """Identifies a row by its key and text."""
     return F.xxhash64(docs[key], docs[text])
@@ -232,24 +249,30 @@ def _grouped(docs: DataFrame, percent: int, key: str, text: str) -> DataFrame:
         found = read.join(wanted, "row")
         sets = cut_lineage(found.select("node", "body").mapInArrow(_list_shingles, "key long, shingles array<long>")
                            .groupBy(F.col("key").alias("node")).agg(F.first("shingles").alias("shingles")))
-        members = members.withColumn("label", F.col("node"))
+        nothing = F.lit(None).cast("long")
+        members = members.withColumns({"label": F.col("node"), "ref": nothing, "ref_common": nothing})
     hubs = 1
     while not members.isEmpty():
         slot = F.pmod(F.xxhash64("node"), F.lit(hubs))
-        chosen = members.groupBy("band", slot.alias("slot")).agg(F.max("place")["node"].alias("hub"))
-        hub_rows = members.join(chosen.select("band", F.col("hub").alias("node")).hint("merge"), ["band", "node"]).select(
-            "band", F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("label").alias("hub_label"))
-        pairs = (members.join(hub_rows.hint("merge"), "band")
-                 .where((F.col("label") != F.col("hub_label")) & (100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")))
-                 .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-        new = _store(_confirm(pairs, sets, percent))
+        chosen = members.groupBy("band", slot.alias("slot")).agg(F.max("place")["node"].alias("hub")).drop("slot")
+        hub_rows = members.withColumnRenamed("node", "hub").join(chosen.hint("merge"), ["band", "hub"]).select(
+            "band", "hub", *[F.col(c).alias(f"hub_{c}") for c in ("n", "label", "place", "ref", "ref_common")])
+        pairs = (members.join(hub_rows.hint("merge"), "band").where((F.col("label") != F.col("hub_label")) & _may_resemble(percent))
+                 .select("node", "hub", F.col("hub_place").alias("place"), "n", "hub_n").distinct())
+        compared = _store(_common(pairs, sets))
+        new = compared.where(100 * F.col("common") >= percent * (F.col("n") + F.col("hub_n") - F.col("common"))).select(
+            F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
         if not new.isEmpty():
             labels = connected(new) if labels is None else _merged(labels, new)
         # Hubs have met all others of their buckets. Buckets of a single group are done.
-        rest = members.join(chosen.select("band", F.col("hub").alias("node")).hint("merge"), ["band", "node"], "left_anti").drop("label")
+        rest = members.join(chosen.withColumnRenamed("hub", "node").hint("merge"), ["band", "node"], "left_anti").drop("label")
         rest = rest.withColumn("label", F.col("node")) if labels is None else rest.join(labels.hint("merge"), "node", "left").withColumn(
             "label", F.coalesce("label", "node"))
-        members = _store(_several(_set_apart(_store(_several(rest)), sets, percent)))
+        rest = _several(rest)
+        if hubs == 1:
+            rest = _several(_set_apart(_store(rest.drop("ref", "ref_common")), sets, percent)).join(
+                _references(compared, members).hint("merge"), "node")
+        members = _store(rest)
         hubs *= MORE_HUBS
 
     own = described.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("lowest"))
