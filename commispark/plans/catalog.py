@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commispark.plans import (clawback_jobs, commission_jobs, month_close, quality_jobs, report_jobs,
+from commispark.plans import (clawback_jobs, clawback_review, closed_months, commission_jobs, management_reports, month_close, quality_jobs, report_jobs,
                               scorecard_jobs, table_jobs)
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -37,6 +37,16 @@ JOBS: dict[str, Job] = {
     "gross_exclusion_by_division": commission_jobs.gross_exclusion_by_division,
     "exclusion_rule_hits": commission_jobs.exclusion_rule_hits,
     "seller_commission_base": commission_jobs.seller_commission_base,
+    "restate_closed_months": closed_months.restate_closed_months,
+    "export_processed_sales": closed_months.export_processed_sales,
+    "backfill_histories": closed_months.backfill_histories,
+    "clawback_input_from_sales": clawback_review.clawback_input_from_sales,
+    "clawback_provision": clawback_review.clawback_provision,
+    "clawback_rule_effect": clawback_review.clawback_rule_effect,
+    "sales_by_hierarchy": management_reports.sales_by_hierarchy,
+    "customer_groups": management_reports.customer_groups,
+    "check_panel_actuals": management_reports.check_panel_actuals,
+    "scorecard_attainment": scorecard_jobs.scorecard_attainment,
     # Audits
     "check_missing_document": quality_jobs.check_missing_document,
     "check_missing_seller_zone": quality_jobs.check_missing_seller_zone,
