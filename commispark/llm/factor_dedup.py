@@ -1,11 +1,8 @@
-"""Removes passages that occur more than once in a corpus, by relative Lempel-Ziv parsing.
-
-All texts together are the reference. It is indexed in blocks whose bounds follow
-from the content, so that the same passage falls into the same blocks in every
-text. A text is factored greedily into runs of blocks that the index has from
-elsewhere; where a factor ends inside a block, its boundary is checked word by
-word. Factors of at least ``length`` words are duplicate spans. Blocks and checks
-are those of :mod:`commispark.llm.repeats`.
+"""Removes passages that occur more than once in a corpus, within a text or across texts.
+
+Each window of ``length`` words is filed under the smallest hash of the short word
+sequences in it, and only windows that share one are compared, by their hash.
+:mod:`commispark.llm.repeats` has the search.
 """
 
 from __future__ import annotations

@@ -1,11 +1,8 @@
 """Removes byte strings that an earlier document already has.
 
-The ranks of a suffix array, by prefix doubling: positions are sorted by the
-rank of their first ``SEED`` bytes, those with a unique rank drop out, and the
-others are ranked again by longer prefixes until they are unique or ``length``
-bytes long. A repeat of ``length`` bytes contains many shorter ones, so the first
-round ranks a sample of positions that :mod:`commispark.llm.repeats` chooses by
-content, and loses none.
+Each window of ``length`` bytes is filed under the smallest hash of the ``SEED``-byte
+strings in it, and only windows that share one are compared, by their hash.
+:mod:`commispark.llm.repeats` has the search.
 """
 
 from __future__ import annotations
