@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commispark.llm.words import chunks, code_points, letter_table, mix, rows
-from commispark.session import cut_lineage
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -33,6 +32,7 @@ TOLERANCE, SYMBOL_DEVIATION = 6.0, 3.0
 # languages counts like COMMON_TEXTS texts more, and none is below LEAST_DEVIATION.
 COMMON_TEXTS, LEAST_DEVIATION = 10, 0.1
 _BOUNDARY = ord(" ")
+_SYMBOL_BITS = np.uint64(21)  # of a code point
 
 
 def _symbols(texts: list) -> tuple[np.ndarray, np.ndarray]:
@@ -50,20 +50,24 @@ def _symbols(texts: list) -> tuple[np.ndarray, np.ndarray]:
     return np.where(letters, letters, _BOUNDARY)[keep].astype(np.uint64), text_of[keep]
 
 
-def _grams(symbols: np.ndarray, width: int) -> np.ndarray:
-    """Hash of the ``width`` symbols that end at each position."""
-    out = np.zeros(len(symbols), np.uint64)
-    for back in range(width):
-        out = (out ^ np.roll(symbols, back)) * np.uint64(0x9E3779B97F4A7C15 + 2 * back)
+def _hashed(symbols: list[np.ndarray], size: int) -> np.ndarray:
+    """Hash of the n-grams that have ``symbols[0]`` as their last symbol, ``symbols[1]`` before it, and so on."""
+    out = np.zeros(size, np.uint64)
+    for back, column in enumerate(symbols):
+        out = (out ^ column) * np.uint64(0x9E3779B97F4A7C15 + 2 * back)
         out ^= out >> np.uint64(29)
     return mix(out).view(np.int64)
 
 
+def _grams(symbols: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` symbols that end at each position."""
+    return _hashed([np.roll(symbols, back) for back in range(width)], len(symbols))
+
+
 def count_grams(docs: DataFrame, lang: str, text: str) -> DataFrame:
-    """``(order, lang, gram, context, shorter, n)`` over all texts: every n-gram, summed up.
+    """``(key, newer, older, n)``: how often each n-gram of ``ORDER`` symbols occurs in a language's texts.
 
-    ``context`` is the n-gram without its last symbol and ``shorter`` the one
-    without its first, all hashed.
+    ``newer`` holds the last two symbols and ``older`` the two before them.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,17 +79,34 @@ def count_grams(docs: DataFrame, lang: str, text: str) -> DataFrame:
                 own = [texts[i] for i in np.flatnonzero(code == language)]
                 for part in chunks(own):
                     symbols, _ = _symbols(own[part])
-                    for width in range(1, ORDER + 1):
-                        gram, at, n = np.unique(_grams(symbols, width), return_index=True, return_counts=True)
-                        shorter = _grams(symbols, width - 1)[at]
-                        context = _grams(np.roll(symbols, 1), width - 1)[at]
-                        yield rows(names, np.full(len(gram), language), width=np.full(len(gram), width, np.int32),
-                                   gram=gram, context=context, shorter=shorter, n=n.astype(np.int64))
+                    _, at, n = np.unique(_grams(symbols, ORDER), return_index=True, return_counts=True)
+                    pairs = symbols | np.roll(symbols, 1) << _SYMBOL_BITS
+                    yield rows(names, np.full(len(at), language), newer=pairs[at].view(np.int64),
+                               older=np.roll(pairs, 2)[at].view(np.int64), n=n.astype(np.int64))
 
     return (docs.select(F.col(lang).alias("key"), F.col(text).alias("body"))
-            .mapInArrow(count, "key string, width int, gram long, context long, shorter long, n long")
-            .groupBy("key", "width", "gram").agg(F.first("context").alias("context"), F.first("shorter").alias("shorter"),
-                                                 F.sum("n").alias("n")))
+            .mapInArrow(count, "key string, newer long, older long, n long")
+            .groupBy("key", "newer", "older").agg(F.sum("n").alias("n")))
+
+
+def _all_orders(lang: np.ndarray, newer: np.ndarray, older: np.ndarray, n: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """``(lang, gram, context, shorter, n)`` per order, from single symbols up to ``ORDER``.
+
+    ``context`` is the n-gram without its last symbol and ``shorter`` the one
+    without its first, all hashed. Below the highest order, an n-gram counts as
+    often as different symbols come before it, so its count follows from the
+    n-grams that are one symbol longer.
+    """
+    low = np.uint64((1 << int(_SYMBOL_BITS)) - 1)
+    symbols = [part for pair in (newer.view(np.uint64), older.view(np.uint64)) for part in (pair & low, pair >> _SYMBOL_BITS)]
+    orders = []
+    for width in range(ORDER, 0, -1):
+        shorter = _hashed(symbols[:width - 1], len(n))
+        orders.append((lang, _hashed(symbols[:width], len(n)), _hashed(symbols[1:width], len(n)), shorter, n))
+        _, first, n = np.unique(mix(shorter.view(np.uint64) ^ mix(lang.astype(np.uint64) + np.uint64(1))),
+                                return_index=True, return_counts=True)
+        lang, symbols = lang[first], [column[first] for column in symbols]
+    return orders[::-1]
 
 
 @dataclass
@@ -210,18 +231,12 @@ def train(labelled: DataFrame, lang: str = "lang", text: str = "text") -> Models
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"))
-    counts = cut_lineage(count_grams(known, "lang", "text"))
-    # Below the highest order, an n-gram counts as often as different symbols come before it.
-    before = counts.groupBy("key", (F.col("width") - 1).alias("width"), F.col("shorter").alias("gram")).agg(
-        F.count("*").alias("kinds"))
-    kept = (counts.join(before, ["key", "width", "gram"], "left")
-            .select("key", "width", "gram", "context", "shorter", F.coalesce("kinds", "n").alias("n")).toPandas())
-    if kept.empty:
+    counts = count_grams(known, "lang", "text").toPandas()
+    if counts.empty:
         return None
-    languages = sorted(kept["key"].unique())
-    kept["lang"] = kept["key"].map({name: i for i, name in enumerate(languages)})
-    orders = [tuple(part[c].to_numpy() for c in ("lang", "gram", "context", "shorter", "n"))
-              for _, part in kept.sort_values("width").groupby("width")]
+    languages = sorted(counts["key"].unique())
+    lang = counts["key"].map({name: i for i, name in enumerate(languages)})
+    orders = _all_orders(*(column.to_numpy(np.int64) for column in (lang, counts["newer"], counts["older"], counts["n"])))
     models = _build(orders, languages)
     # A text that taught the models looks too familiar to them. With one less of each
     # n-gram, it costs about what a new text does.
