@@ -9,6 +9,7 @@ slot that the plan keeps for its rank among the pieces of its length.
 from __future__ import annotations
 
 import bisect
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,21 +23,30 @@ from commispark.llm.words import rows
 from commispark.session import cut_lineage
 
 END_OF_TEXT = bytes(4)  # id 0 ends every document
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 600_000
 
 
 class WordTokens(dict):
-    """Token ids (little-endian unsigned 32-bit) of single words, tokenised when first asked for."""
+    """Token ids (little-endian unsigned 32-bit) of single words, tokenised when first asked for.
+
+    When ``_CACHED_WORDS`` are known, they become the ``_earlier`` ones, which
+    are forgotten when that happens again. Words in use are taken over from there.
+    """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
         super().__init__()
+        self._earlier: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_str(vocabulary)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _CACHED_WORDS:
+            self._earlier = dict(self)
             self.clear()
-        ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self._earlier.get(word)
+        if ids is None:
+            found = self._tokenizer.encode(word, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
         self[word] = ids
         return ids
 
