@@ -181,16 +181,29 @@ def _references(compared: DataFrame, members: DataFrame) -> DataFrame:
     return hubs.groupBy("node").agg(F.max("of").alias("of")).select("node", "of.ref", F.col("of.common").alias("ref_common"))
 
 
+def _found_elsewhere(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(node, elsewhere)``: how many shingles of a node occur in another node or reference of ``members``.
+
+    No two of them share more. Copies with many changes of their own, which resemble
+    the original but not each other, are told apart by this without a comparison.
+    """
+    nodes = members.select("node").union(members.select("ref")).distinct()
+    each = nodes.join(sets.hint("merge"), "node").select("node", F.explode("shingles").alias("shingle"))
+    repeated = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("shingle")
+    return each.join(repeated.hint("merge"), "shingle").groupBy("node").agg(F.count(F.lit(1)).alias("elsewhere"))
+
+
 def _may_resemble(percent: int) -> Column:
-    """Whether ``node`` and ``hub`` can be similar enough, by what each has in common with the same third set.
+    """Whether ``node`` and ``hub`` can be similar enough, by what each has in common with other sets.
 
-    They share at most the smaller common part, and outside the third set at most
-    the smaller rest.
+    They share no shingle that is found in one set only. Of a third set that both
+    were compared with, they share at most the smaller common part, and outside it
+    at most the smaller rest.
     """
     col = F.col
-    most = F.when(col("ref") == col("hub_ref"), F.least("ref_common", "hub_ref_common") + F.least(
-        col("n") - col("ref_common"), col("hub_n") - col("hub_ref_common"))).otherwise(F.least("n", "hub_n"))
-    return (100 + percent) * F.coalesce(most, F.least("n", "hub_n")) >= percent * (col("n") + col("hub_n"))
+    rest = F.greatest(F.least(col("elsewhere") - col("ref_common"), col("hub_elsewhere") - col("hub_ref_common")), F.lit(0))
+    by_third = F.when(col("ref") == col("hub_ref"), F.least("ref_common", "hub_ref_common") + rest)
+    return (100 + percent) * F.least(by_third, "elsewhere", "hub_elsewhere") >= percent * (col("n") + col("hub_n"))
 
 
 def _row(docs: DataFrame, key: str, text: str) -> Column:
@@ -250,13 +263,13 @@ def _grouped(docs: DataFrame, percent: int, key: str, text: str) -> DataFrame:
         sets = cut_lineage(found.select("node", "body").mapInArrow(_list_shingles, "key long, shingles array<long>")
                            .groupBy(F.col("key").alias("node")).agg(F.first("shingles").alias("shingles")))
         nothing = F.lit(None).cast("long")
-        members = members.withColumns({"label": F.col("node"), "ref": nothing, "ref_common": nothing})
+        members = members.withColumns({"label": F.col("node"), "ref": nothing, "ref_common": nothing, "elsewhere": F.col("n")})
     hubs = 1
     while not members.isEmpty():
         slot = F.pmod(F.xxhash64("node"), F.lit(hubs))
         chosen = members.groupBy("band", slot.alias("slot")).agg(F.max("place")["node"].alias("hub")).drop("slot")
         hub_rows = members.withColumnRenamed("node", "hub").join(chosen.hint("merge"), ["band", "hub"]).select(
-            "band", "hub", *[F.col(c).alias(f"hub_{c}") for c in ("n", "label", "place", "ref", "ref_common")])
+            "band", "hub", *[F.col(c).alias(f"hub_{c}") for c in ("n", "label", "place", "ref", "ref_common", "elsewhere")])
         pairs = (members.join(hub_rows.hint("merge"), "band").where((F.col("label") != F.col("hub_label")) & _may_resemble(percent))
                  .select("node", "hub", F.col("hub_place").alias("place"), "n", "hub_n").distinct())
         compared = _store(_common(pairs, sets))
@@ -270,8 +283,10 @@ def _grouped(docs: DataFrame, percent: int, key: str, text: str) -> DataFrame:
             "label", F.coalesce("label", "node"))
         rest = _several(rest)
         if hubs == 1:
-            rest = _several(_set_apart(_store(rest.drop("ref", "ref_common")), sets, percent)).join(
+            rest = _several(_set_apart(_store(rest.drop("ref", "ref_common", "elsewhere")), sets, percent)).join(
                 _references(compared, members).hint("merge"), "node")
+            rest = _store(rest)
+            rest = rest.join(_found_elsewhere(rest, sets).hint("merge"), "node")  # without any, a node resembles no other
         members = _store(rest)
         hubs *= MORE_HUBS
 
