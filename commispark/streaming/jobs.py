@@ -20,15 +20,15 @@ from commispark.sources.tables import read_table
 INPUT_FILE = "input_file"
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Stream the Parquet files of ``table`` in ``folder``, single files as well as folders of part files.
 
+    A batch takes all files that have arrived: every batch stores its results, so
+    a backlog of many files costs no more steps than one file.
     Adds ``input_file``, a stable hash of the file a row came from, used to
     tell each file's rows apart in a history.
     """
-    df = (spark.readStream.schema(SCHEMAS[table])
-          .option("maxFilesPerTrigger", files_per_batch)
-          .parquet(posixpath.join(folder, f"{table}*.parquet")))
+    df = spark.readStream.schema(SCHEMAS[table]).parquet(posixpath.join(folder, f"{table}*.parquet"))
     return df.withColumn(INPUT_FILE, F.xxhash64(F.col("_metadata.file_path")))
 
 

@@ -61,6 +61,18 @@ def test_clawback_stream_equals_batch_clawbacks(spark, source, warehouse):
     assert_same_rows(st.stream_clawbacks(spark, source), expected)
 
 
+@pytest.mark.parametrize("job", [st.stream_seller_month_gross])
+def test_a_backlog_of_files_is_one_batch(spark, small_root, scratch_dir, warehouse, monkeypatch, job):
+    for name in ("activations", "deactivations", "clawback_rules"):
+        rows = spark.read.parquet(f"{small_root}/{name}.parquet")
+        (rows if name == "clawback_rules" else rows.repartition(3)).write.parquet(f"{scratch_dir}/in/{name}.parquet")
+    monkeypatch.setattr(st, "checkpoint_dir", lambda _: f"{scratch_dir}/state")
+    assert job(spark, f"{scratch_dir}/in").count() > 0
+    (stream,) = os.listdir(f"{scratch_dir}/state/streams")
+    commits = [f for f in os.listdir(f"{scratch_dir}/state/streams/{stream}/commits") if f.isdigit()]
+    assert commits == ["0"]
+
+
 def test_stream_reads_a_table_of_part_files(spark, small_root, scratch_dir):
     rows = spark.read.parquet(f"{small_root}/activations.parquet")
     rows.repartition(3).write.parquet(f"{scratch_dir}/activations.parquet")
