@@ -39,9 +39,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return versions.latest(spark, path).version > 0
 
 
-def read_history(spark: SparkSession, path: str, schema: StructType | str | None = None, with_batch: bool = False) -> DataFrame:
-    """The newest version of a history table; ``with_batch`` adds ``batch_``, which tells what a row came with."""
-    return versions.read(spark, path, schema, with_batch=with_batch)
+def read_history(spark: SparkSession, path: str, schema: StructType | str | None = None, with_batch: bool = False,
+                 months: list | None = None) -> DataFrame:
+    """The newest version of a history table, of all ``months`` or some.
+
+    ``with_batch`` adds ``batch_``, which tells what a row came with.
+    """
+    return versions.read(spark, path, schema, months=months, with_batch=with_batch)
 
 
 def replace_months(batch: DataFrame, path: str, months: list[int] | None = None, period_col: str = PERIOD,

@@ -127,16 +127,10 @@ def clawbacks_stream(spark: SparkSession, folder: str, rules: DataFrame, deacs_h
     rows = read_stream(spark, folder, "deactivations")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch = batch.persist()
-        try:
-            months = sorted(r[0] for r in batch.select("periodo_").distinct().collect())
-            hist.append_rows(batch, deacs_history, F.col(INPUT_FILE))
-        finally:
-            batch.unpersist()
+        months = list(hist.append_rows(batch, deacs_history, F.col(INPUT_FILE)))
         if not months:
             return
-        stored = hist.read_history(session, deacs_history).where(F.col("periodo_").isin(*months)).drop(INPUT_FILE)
+        stored = hist.read_history(batch.sparkSession, deacs_history, months=months).drop(INPUT_FILE)
         priced = cb.compute_clawbacks(stored, rules).select(*CLAWBACK_STREAM_COLUMNS)
         hist.replace_months(priced, result, months)
 
