@@ -61,7 +61,7 @@ def test_clawback_stream_equals_batch_clawbacks(spark, source, warehouse):
     assert_same_rows(st.stream_clawbacks(spark, source), expected)
 
 
-@pytest.mark.parametrize("job", [st.stream_seller_month_gross, st.stream_clawbacks])
+@pytest.mark.parametrize("job", [st.stream_sales_files_to_history, st.stream_seller_month_gross, st.stream_clawbacks])
 def test_a_backlog_of_files_is_one_batch(spark, small_root, scratch_dir, warehouse, monkeypatch, job):
     for name in ("activations", "deactivations", "clawback_rules"):
         rows = spark.read.parquet(f"{small_root}/{name}.parquet")
