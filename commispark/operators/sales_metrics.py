@@ -76,11 +76,17 @@ def addon_revenue_by_service_month(addons: DataFrame) -> DataFrame:
                  F.countDistinct("contrato").alias("contracts")))
 
 
-def approx_customers_by_seller_month(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct parent customers per (month, seller)."""
+def approx_customers_by_seller_month(sales: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct parent customers per (month, seller).
+
+    The sketch of a group grows with its customers, up to ``2 ** log2_registers``
+    registers (a standard error of 0.7%), so many small groups take little memory.
+    """
+    # Sketches leave out empty text, but an empty code is a customer as well.
+    customer = F.concat(F.lit("="), parent_code(F.col("codigo")))
     return (sales.where(F.col("vendedor").isNotNull())
             .groupBy(period_key(F.col("fecha_proceso")).alias("periodo_"), "vendedor")
-            .agg(F.approx_count_distinct(parent_code(F.col("codigo")), rsd).alias("customers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(customer, log2_registers)).alias("customers")))
 
 
 def approx_fee_quantiles_by_plan(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:

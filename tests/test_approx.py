@@ -4,6 +4,7 @@ import bisect
 
 import pytest
 
+from commispark.operators import sales_metrics
 from commispark.plans import report_jobs
 from commispark.testing import run_reference
 
@@ -49,3 +50,10 @@ def test_fee_quantiles_have_close_ranks(spark, small_root, odd_root, which):
             # Some position of the value lies within 1% of n (at least one row) of q * n.
             slack = max(1.0, 0.01 * n)
             assert lo - slack <= q * n <= hi + slack
+
+
+def test_small_groups_have_small_sketches(spark):
+    rows = spark.range(2000).selectExpr("timestamp_ntz'2024-05-01 00:00:00' AS fecha_proceso", "concat('s', id) AS vendedor",
+                                        "CASE WHEN id > 0 THEN '' END AS codigo")
+    found = sales_metrics.approx_customers_by_seller_month(rows)
+    assert {(r.vendedor == "s0", r.customers) for r in found.collect()} == {(True, 0), (False, 1)}
