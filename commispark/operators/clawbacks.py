@@ -49,6 +49,11 @@ CRITERIA = {
     "categoria_tecnologiaequipo": "categoria_tecnologiaequipo",
 }
 
+# Deactivation columns that the price depends on.
+PRICE_COLUMNS = ["fec_activ", "fecha_proceso", *(c for c in CRITERIA.values() if c != "rango_desactivacion"),
+                 "tiene_factor_mesa_p_menor18m", "comision", "comision_unitaria", "access_ejecutivo", "access",
+                 "factor_mesa_precios"]
+
 CLAWBACK_NETTING = NettingSpec(
     sign="deac",
     levels=("telefono", "codigo_padre", "vendedor_activacion"),
@@ -108,25 +113,30 @@ def price(df: DataFrame, rule: Column) -> DataFrame:
     return df.withColumns({"reversion": amount, "tipo_reversion": label})
 
 
-def net_deactivations(deactivations: DataFrame) -> DataFrame:
+def net_deactivations(deactivations: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Deactivations that survive netting, with ``codigo_padre``."""
     return net_movements(deactivations.withColumn("codigo_padre", parent_code(F.col("codigo"))),
-                         CLAWBACK_NETTING)
+                         CLAWBACK_NETTING, columns)
 
 
 def deactivation_netting_stages(deactivations: DataFrame) -> list[DataFrame]:
-    return netting_stages(deactivations.withColumn("codigo_padre", parent_code(F.col("codigo"))),
-                          CLAWBACK_NETTING)
+    """Survivors of each level, with the columns that netting uses."""
+    return netting_stages(deactivations.withColumn("codigo_padre", parent_code(F.col("codigo")))
+                          .select(*CLAWBACK_NETTING.columns()), CLAWBACK_NETTING)
 
 
-def compute_clawbacks(deactivations: DataFrame, rules: DataFrame) -> DataFrame:
+def compute_clawbacks(deactivations: DataFrame, rules: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Priced clawback rows: the netted deactivations of ruled positions.
 
     Returns every input column plus ``codigo_padre``, ``dias_desactivados``,
     ``rango_desactivacion``, ``reversion``, ``tipo_reversion`` and ``factor``.
+    If ``columns`` names the wanted ones, input columns that neither they nor
+    the computation need are left out before the rows are shuffled.
     """
+    if columns is not None:
+        columns = [*PRICE_COLUMNS, *(c for c in columns if c in deactivations.columns)]
     arr = clawback_rules_column(rules)
-    netted = net_deactivations(deactivations).withColumn("_rules", arr)
+    netted = net_deactivations(deactivations, columns).withColumn("_rules", arr)
     rules_col = F.col("_rules")
     ruled = netted.where(F.exists(rules_col, lambda r: r["posicion_empl"] == F.col("posicion_empl")))
     banded = with_tenure(ruled)

@@ -42,24 +42,25 @@ PACKAGE_NETTING = NettingSpec(
 GROSS_CRITERIA = ["gerencia2", "canaldeventa", "newsadds", "ruc_10_20", "division"]
 
 
-def net_sales(activations: DataFrame) -> DataFrame:
-    """Activations surviving netting, with ``periodo_``, ``codigo_padre`` and ``signo``."""
+def net_sales(activations: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Activations surviving netting, with ``periodo_``, ``codigo_padre`` and ``signo``; of the others all or ``columns``."""
     prepared = activations.withColumns({
         "periodo_": period_key(F.col("fecha_proceso")),
         "codigo_padre": parent_code(F.col("codigo")),
         "signo": movement_sign(F.col("estado")),
     })
-    return net_movements(prepared, SALES_NETTING)
+    return net_movements(prepared, SALES_NETTING, columns)
 
 
-def net_packages(packages: DataFrame) -> DataFrame:
-    """Package movements surviving netting, ``accesspaquete`` rounded to cents."""
+def net_packages(packages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Package movements surviving netting, ``accesspaquete`` rounded to cents; of the other columns all or ``columns``."""
+    columns = columns if columns is None else [*columns, "accesspaquete"]
     prepared = packages.withColumns({
         "periodo_": period_key(F.col("action_date")),
         "codigo_padre": parent_code(F.col("codigo")),
         "signo": movement_sign(F.col("estado")),
     })
-    netted = net_movements(prepared, PACKAGE_NETTING)
+    netted = net_movements(prepared, PACKAGE_NETTING, columns)
     return netted.withColumn("accesspaquete", round_half_even(F.col("accesspaquete")))
 
 

@@ -44,6 +44,10 @@ class NettingSpec:
         return [F.col(c).asc_nulls_first() if asc else F.col(c).desc_nulls_last()
                 for c, asc in self.order]
 
+    def columns(self) -> list[str]:
+        """All columns that netting itself uses."""
+        return list(dict.fromkeys([self.period, *self.levels, self.sign, *(c for c, _ in self.order)]))
+
 
 def _group_totals(df: DataFrame, period: str, level: str, sign: str) -> DataFrame:
     return (df.groupBy(period, level)
@@ -84,6 +88,13 @@ def netting_stages(df: DataFrame, spec: NettingSpec) -> list[DataFrame]:
     return stages
 
 
-def net_movements(df: DataFrame, spec: NettingSpec) -> DataFrame:
-    """Rows that survive netting (see module docstring)."""
+def net_movements(df: DataFrame, spec: NettingSpec, columns: list[str] | None = None) -> DataFrame:
+    """Rows that survive netting (see module docstring).
+
+    Rows are shuffled at every level and stored once, with all their columns. If
+    ``columns`` names the wanted ones, only these and the columns that netting
+    uses travel and are returned.
+    """
+    if columns is not None:
+        df = df.select(*dict.fromkeys([*spec.columns(), *columns]))
     return netting_stages(df, spec)[-1]

@@ -13,15 +13,15 @@ CLAWBACK_COLUMNS = ["periodo_", "line_no", "contrato", "vendedor_activacion", "p
                     "dias_desactivados", "rango_desactivacion", "reversion", "tipo_reversion"]
 
 
-def clawback_rows(spark: SparkSession, root: str) -> DataFrame:
-    """All columns of the priced clawback rows (deactivations plus results)."""
+def clawback_rows(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Priced clawback rows with ``columns`` and those that the price depends on."""
     return cb.compute_clawbacks(read_table(spark, root, "deactivations"),
-                                read_table(spark, root, "clawback_rules"))
+                                read_table(spark, root, "clawback_rules"), columns)
 
 
 def clawbacks(spark: SparkSession, root: str) -> DataFrame:
     """Net each month's deactivations, band by tenure, price by the last matching rule."""
-    return clawback_rows(spark, root).select(*CLAWBACK_COLUMNS)
+    return clawback_rows(spark, root, CLAWBACK_COLUMNS).select(*CLAWBACK_COLUMNS)
 
 
 def clawbacks_by_seller_month(spark: SparkSession, root: str) -> DataFrame:

@@ -175,9 +175,9 @@ def append_late_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clawback_patch(spark: SparkSession, root: str) -> DataFrame:
-    return clawback_jobs.clawback_rows(spark, root).select(
-        "contrato", "line_no", "rango_desactivacion", "dias_desactivados", "reversion", "tipo_reversion",
-        "portabilidad", "cedente", "penalidad", "comision_unitaria", "factor_mesa_precios")
+    columns = ["contrato", "line_no", "rango_desactivacion", "dias_desactivados", "reversion", "tipo_reversion",
+               "portabilidad", "cedente", "penalidad", "comision_unitaria", "factor_mesa_precios"]
+    return clawback_jobs.clawback_rows(spark, root, columns).select(*columns)
 
 
 def deactivations_with_clawbacks(deactivations: DataFrame, patch: DataFrame) -> DataFrame:
@@ -203,7 +203,7 @@ ENRICHMENT_COLUMNS = ("accessbolsa", "accesslicencia", "comision_unitaria", "acc
 
 def sales_enrichment_patches(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """One row per contract for each value written onto the sales history."""
-    packages = cm.net_packages(read_table(spark, root, "packages"))
+    packages = cm.net_packages(read_table(spark, root, "packages"), ["contrato"])
     return {
         "accessbolsa": cm.allocate_bundles(read_table(spark, root, "bundles")).select("contrato", "accessbolsa"),
         "accesslicencia": cm.sum_addons(read_table(spark, root, "addons")),
@@ -270,7 +270,7 @@ def deactivations_of_month(spark: SparkSession, root: str, month: int) -> DataFr
 def clawbacks_for_month(spark: SparkSession, root: str, month: int) -> DataFrame:
     """Clawback rows of one month; netting is per month, so only that month is read."""
     from commispark.operators import clawbacks as cb
-    return cb.compute_clawbacks(deactivations_of_month(spark, root, month), read_table(spark, root, "clawback_rules"))
+    return cb.compute_clawbacks(deactivations_of_month(spark, root, month), read_table(spark, root, "clawback_rules"), ["contrato"])
 
 
 def export_clawbacks_csv(spark: SparkSession, root: str, month: int | None = None) -> DataFrame:

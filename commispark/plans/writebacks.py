@@ -100,8 +100,8 @@ def enrich_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _store_clawbacks(spark: SparkSession, root: str) -> DataFrame:
-    rows = cut_lineage(clawback_jobs.clawback_rows(spark, root).select(
-        *dict.fromkeys([*clawback_jobs.CLAWBACK_COLUMNS, *table_jobs.CLAWBACK_WRITEBACK_COLUMNS])))
+    columns = list(dict.fromkeys([*clawback_jobs.CLAWBACK_COLUMNS, *table_jobs.CLAWBACK_WRITEBACK_COLUMNS]))
+    rows = cut_lineage(clawback_jobs.clawback_rows(spark, root, columns).select(*columns))
     deactivation_history(spark, root)
     _patch(spark, "deactivation_history", rows, ["contrato"], table_jobs.CLAWBACK_WRITEBACK_COLUMNS, "line_no")
     return rows

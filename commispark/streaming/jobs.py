@@ -131,7 +131,7 @@ def clawbacks_stream(spark: SparkSession, folder: str, rules: DataFrame, deacs_h
         if not months:
             return
         stored = hist.read_history(batch.sparkSession, deacs_history, months=months).drop(INPUT_FILE)
-        priced = cb.compute_clawbacks(stored, rules).select(*CLAWBACK_STREAM_COLUMNS)
+        priced = cb.compute_clawbacks(stored, rules, CLAWBACK_STREAM_COLUMNS).select(*CLAWBACK_STREAM_COLUMNS)
         hist.replace_months(priced, result, months)
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

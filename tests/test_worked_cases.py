@@ -130,3 +130,10 @@ def test_legend_scope_keeps_matching_empty_and_header_rows(spark):
     got = sorted((r.report, r.item) for r in legend_for_reports(legend, control, 202412).collect())
     assert got == [("202412_R_G1", "1"), ("202412_R_G1", "3"), ("202412_R_G1", "ITEM"),
                    ("202412_R_KAM_A", "1"), ("202412_R_KAM_A", "3"), ("202412_R_KAM_A", "ITEM")]
+
+
+def test_netting_moves_only_the_wanted_columns(spark, small_root):
+    deacs = spark.read.parquet(f"{small_root}/deactivations.parquet")
+    every, some = cb.net_deactivations(deacs), cb.net_deactivations(deacs, ["contrato"])
+    assert set(some.columns) == {*cb.CLAWBACK_NETTING.columns(), "contrato"}
+    assert sorted(map(str, some.collect())) == sorted(map(str, every.select(*some.columns).collect()))
