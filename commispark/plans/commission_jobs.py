@@ -16,13 +16,13 @@ from commispark.sources.tables import read_table
 
 def net_sales_movements(spark: SparkSession, root: str) -> DataFrame:
     """Activations netted per month by phone, parent code and seller."""
-    netted = cm.net_sales(read_table(spark, root, "activations"))
+    netted = cm.net_sales(read_table(spark, root, "activations"), ["contrato"])
     return netted.select("periodo_", "line_no", "contrato", "telefono", "codigo_padre", "vendedor", "signo")
 
 
 def net_packages(spark: SparkSession, root: str) -> DataFrame:
     """Package movements netted per month by service, phone, parent code and credited seller."""
-    netted = cm.net_packages(read_table(spark, root, "packages"))
+    netted = cm.net_packages(read_table(spark, root, "packages"), ["contrato"])
     return netted.select("periodo_", "line_no", "contrato", "service", "ganadoporvoz", "accesspaquete")
 
 
@@ -114,20 +114,21 @@ def seller_commission_base(spark: SparkSession, root: str) -> DataFrame:
     ``(month, seller)`` with map-side combining and the parts are folded into
     one row per seller and month; a seller missing from a part shows 0 there.
     """
-    sales = cm.flag_gross_exclusions(cm.net_sales(read_table(spark, root, "activations")),
+    sales = cm.flag_gross_exclusions(cm.net_sales(read_table(spark, root, "activations"),
+                                                  [*cm.GROSS_CRITERIA, "grosscomercial", "access"]),
                                      read_table(spark, root, "gross_rules"))
     sales_part = (sales.where(F.col("vendedor").isNotNull())
                   .groupBy("periodo_", "vendedor")
                   .agg(F.count(F.lit(1)).alias("net_sales_lines"),
                        F.sum("grosscomision").alias("gross_comisionable"),
                        exact_total(F.col("access")).alias("access_total")))
-    package_part = (cm.net_packages(read_table(spark, root, "packages"))
+    package_part = (cm.net_packages(read_table(spark, root, "packages"), [])
                     .where(F.col("ganadoporvoz").isNotNull())
                     .groupBy("periodo_", F.col("ganadoporvoz").alias("vendedor"))
                     .agg(F.count(F.lit(1)).alias("package_lines"),
                          exact_total(F.col("accesspaquete")).alias("package_fee")))
     clawback_part = (cb.compute_clawbacks(read_table(spark, root, "deactivations"),
-                                          read_table(spark, root, "clawback_rules"))
+                                          read_table(spark, root, "clawback_rules"), [])
                      .where(F.col("vendedor_activacion").isNotNull())
                      .groupBy("periodo_", F.col("vendedor_activacion").alias("vendedor"))
                      .agg(F.count(F.lit(1)).alias("clawback_lines"),
