@@ -72,8 +72,8 @@ def _close_sales(spark: SparkSession, root: str, month: int) -> int:
 def _clawbacks(spark: SparkSession, root: str, month: int) -> int:
     path = history_path(spark, "deactivation_history")
     deacs = hist.read_history(spark, path).where(F.col("periodo_") == month)
-    priced = cut_lineage(cb.compute_clawbacks(deacs, read_table(spark, root, "clawback_rules")).select(
-        *dict.fromkeys(["periodo_", "line_no", "contrato", "fecha_proceso", *table_jobs.CLAWBACK_WRITEBACK_COLUMNS])))
+    columns = list(dict.fromkeys(["periodo_", "line_no", "contrato", "fecha_proceso", *table_jobs.CLAWBACK_WRITEBACK_COLUMNS]))
+    priced = cut_lineage(cb.compute_clawbacks(deacs, read_table(spark, root, "clawback_rules"), columns).select(*columns))
     hist.rewrite_month(spark, path, month, lambda rows: hist.update_by_key(
         rows, priced, ["contrato"], table_jobs.CLAWBACK_WRITEBACK_COLUMNS, "line_no").drop("_touched"))
     return hist.replace_period(priced, history_path(spark, "clawbacks"), month)
@@ -143,12 +143,12 @@ def month_close_summary(spark: SparkSession, root: str) -> DataFrame:
                         F.sum("grosscomercial").alias("gross_comercial"),
                         F.sum("grosscomision").alias("gross_comisionable"),
                         F.count_if(F.col("excluido")).alias("excluded_sales")))
-    net_sales = (cm.net_sales(sales).groupBy("periodo_")
+    net_sales = (cm.net_sales(sales, []).groupBy("periodo_")
                  .agg(F.count(F.lit(1)).alias("net_sales_lines")))
 
     deacs = read_table(spark, root, "deactivations")
     deac_month = deacs.groupBy("periodo_").agg(F.count(F.lit(1)).alias("deactivation_rows"))
-    clawbacks = (cb.compute_clawbacks(deacs, read_table(spark, root, "clawback_rules"))
+    clawbacks = (cb.compute_clawbacks(deacs, read_table(spark, root, "clawback_rules"), [])
                  .groupBy("periodo_")
                  .agg(F.count(F.lit(1)).alias("clawback_lines"),
                       exact_total(F.col("reversion")).alias("clawback_total")))
@@ -156,7 +156,7 @@ def month_close_summary(spark: SparkSession, root: str) -> DataFrame:
     packages = read_table(spark, root, "packages")
     package_month = (packages.groupBy(period_key(F.col("action_date")).alias("periodo_"))
                      .agg(F.count(F.lit(1)).alias("package_rows")))
-    net_packages = (cm.net_packages(packages).groupBy("periodo_")
+    net_packages = (cm.net_packages(packages, []).groupBy("periodo_")
                     .agg(F.count(F.lit(1)).alias("net_package_lines"),
                          exact_total(F.col("accesspaquete")).alias("net_package_fee")))
 
