@@ -1,5 +1,7 @@
 """Session sizing helpers."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from commispark.session import SHUFFLE_CLEANUP, SHUFFLE_TARGET_BYTES, cut_lineage, shuffle_partitions_for
@@ -18,6 +20,9 @@ def test_a_lineage_cut_leaves_no_shuffle_files(spark):
     grouped = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
     setting, before = spark.conf.get(SHUFFLE_CLEANUP), files()
     stored = cut_lineage(grouped)
+    until = time.monotonic() + 20  # files are removed in the background
+    while files() > before and time.monotonic() < until:
+        time.sleep(0.1)
     assert files() <= before
     assert stored.count() == grouped.count() == 7
     assert spark.conf.get(SHUFFLE_CLEANUP) == setting
