@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from commispark.functions.codes import parent_code
 from commispark.functions.dates import elapsed_days, tenure_band
-from commispark.operators.netting import NettingSpec, net_movements, netting_stages
+from commispark.operators.netting import NettingSpec, net_movements, ranked_survivors, survivors
+from commispark.operators.rows import fold_by_key
 from commispark.operators.rules import active_rules, last_matching_rule, rules_array
 
 # Clawback rule types and the label each one writes.
@@ -119,10 +120,17 @@ def net_deactivations(deactivations: DataFrame, columns: list[str] | None = None
                          CLAWBACK_NETTING, columns)
 
 
-def deactivation_netting_stages(deactivations: DataFrame) -> list[DataFrame]:
-    """Survivors of each level, with the columns that netting uses."""
-    return netting_stages(deactivations.withColumn("codigo_padre", parent_code(F.col("codigo")))
-                          .select(*CLAWBACK_NETTING.columns()), CLAWBACK_NETTING)
+def netting_counts(deactivations: DataFrame) -> DataFrame:
+    """Rows per month that survive each level of netting, and the seller's cap."""
+    spec = CLAWBACK_NETTING
+    rows = deactivations.withColumn("codigo_padre", parent_code(F.col("codigo"))).select(*spec.columns())
+    first = survivors(rows.select(spec.period, spec.levels[0], spec.sign), spec, 1).groupBy(spec.period).agg(
+        F.count(F.lit(1)).alias("after_phone"))
+    # The rows that are ranked for the cap tell the other counts.
+    others = ranked_survivors(rows, spec).groupBy(spec.period).agg(
+        F.count(F.lit(1)).alias("after_parent"), F.count_if(F.col("_net") != 0).alias("after_seller"),
+        F.count_if(F.col("_pos") <= F.col("_net")).alias("after_cap"))
+    return fold_by_key([first, others], [spec.period])
 
 
 def compute_clawbacks(deactivations: DataFrame, rules: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -130,16 +138,13 @@ def compute_clawbacks(deactivations: DataFrame, rules: DataFrame, columns: list[
 
     Returns every input column plus ``codigo_padre``, ``dias_desactivados``,
     ``rango_desactivacion``, ``reversion``, ``tipo_reversion`` and ``factor``.
-    If ``columns`` names the wanted ones, input columns that neither they nor
-    the computation need are left out before the rows are shuffled.
+    If ``columns`` names the wanted ones, only these and those that netting uses
+    are returned. A price depends on its own row alone, so all rows are priced
+    first: netting then moves the results, not everything they follow from.
     """
-    if columns is not None:
-        columns = [*PRICE_COLUMNS, *(c for c in columns if c in deactivations.columns)]
-    arr = clawback_rules_column(rules)
-    netted = net_deactivations(deactivations, columns).withColumn("_rules", arr)
     rules_col = F.col("_rules")
-    ruled = netted.where(F.exists(rules_col, lambda r: r["posicion_empl"] == F.col("posicion_empl")))
-    banded = with_tenure(ruled)
-    matched = with_matched_rule(banded, rules_col)
-    priced = price(matched, F.col("_rule"))
-    return priced.withColumn("factor", F.col("_rule")["factor"]).drop("_rule", "_rules")
+    listed = with_tenure(deactivations).withColumn("_rules", clawback_rules_column(rules))
+    ruled = F.exists(rules_col, lambda r: r["posicion_empl"] == F.col("posicion_empl"))
+    priced = price(with_matched_rule(listed.withColumn("_ruled", ruled), rules_col), F.col("_rule"))
+    priced = priced.withColumn("factor", F.col("_rule")["factor"]).drop("_rule", "_rules")
+    return net_deactivations(priced, columns if columns is None else [*columns, "_ruled"]).where("_ruled").drop("_ruled")

@@ -36,6 +36,7 @@ PACKAGE_NETTING = NettingSpec(
     levels=("service", "phonenumber", "codigo_padre", "ganadoporvoz"),
     period="periodo_",
     order=(("signo", False), ("phonenumber", True), ("line_no", True)),
+    broad=("service",),
 )
 
 # Sales columns compared with the gross exclusion rules.

@@ -7,19 +7,20 @@ The levels do not nest, so each needs its own pass over the survivors. At the
 last level (the seller) only groups with a positive net ``n`` stay, and each
 keeps its first ``n`` rows in a fixed order.
 
-Every level is an aggregate (partially combined before the shuffle, so a hot
-key costs nothing extra) joined back to the rows with a null-safe semi join,
-which adaptive execution can split when one key is skewed and turns into a
-broadcast join once the per-key totals are measured to be small. The final
-cap uses :func:`commispark.operators.ranking.position_in_group`, which stays
-balanced when one seller holds a large share of the month.
+Rows move once per level: they are brought together by ``(period, level
+value)``, summed and filtered in the same step, so what is shuffled grows with
+the rows whatever their number. Levels with few values (``broad``) would leave
+most tasks idle that way; their totals are added up where the rows are, and only
+the cancelled groups are sent to them. The seller's net and the final cap come from
+:func:`commispark.operators.ranking.position_in_group`, which stays balanced when
+one seller holds a large share of the month.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commispark.operators.ranking import position_in_group
@@ -32,13 +33,15 @@ class NettingSpec:
     ``sign``: integer sign column. ``levels``: key columns in netting order,
     the last one being the seller. ``period``: the month column that scopes
     every group. ``order``: row order of the per-seller cap as
-    ``(column, ascending)`` pairs; ascending puts nulls first.
+    ``(column, ascending)`` pairs; ascending puts nulls first. ``broad``: levels
+    with few values, such as the services on sale.
     """
 
     sign: str
     levels: tuple[str, ...]
     period: str
     order: tuple[tuple[str, bool], ...]
+    broad: tuple[str, ...] = ()
 
     def order_columns(self) -> list[Column]:
         return [F.col(c).asc_nulls_first() if asc else F.col(c).desc_nulls_last()
@@ -49,52 +52,37 @@ class NettingSpec:
         return list(dict.fromkeys([self.period, *self.levels, self.sign, *(c for c, _ in self.order)]))
 
 
-def _group_totals(df: DataFrame, period: str, level: str, sign: str) -> DataFrame:
-    return (df.groupBy(period, level)
-            .agg(F.sum(sign).alias("_net"))
-            .select(F.col(period).alias("_p"), F.col(level).alias("_k"), "_net"))
-
-
-def _on(df: DataFrame, period: str, level: str) -> Column:
-    return df[period].eqNullSafe(F.col("_p")) & df[level].eqNullSafe(F.col("_k"))
-
-
-def drop_cancelled(df: DataFrame, period: str, level: str, sign: str) -> DataFrame:
+def _drop_cancelled(df: DataFrame, spec: NettingSpec, level: str) -> DataFrame:
     """Keep rows whose ``(period, level)`` group has a non-zero signed total."""
-    totals = _group_totals(df, period, level, sign).where(F.col("_net") != 0)
-    return df.join(totals, _on(df, period, level), "left_semi")
+    if level in spec.broad:
+        totals = df.groupBy(F.col(spec.period).alias("_p"), F.col(level).alias("_k")).agg(F.sum(spec.sign).alias("_net"))
+        cancelled = F.broadcast(totals.where(F.coalesce("_net", F.lit(0)) == 0))
+        return df.join(cancelled, df[spec.period].eqNullSafe(F.col("_p")) & df[level].eqNullSafe(F.col("_k")), "left_anti")
+    total = F.sum(spec.sign).over(Window.partitionBy(spec.period, level))
+    return df.withColumn("_net", total).where(F.col("_net") != 0).drop("_net")
 
 
-def netting_stages(df: DataFrame, spec: NettingSpec) -> list[DataFrame]:
-    """Survivors after each level's zero-sum drop, then after the seller cap.
+def survivors(df: DataFrame, spec: NettingSpec, levels: int) -> DataFrame:
+    """Rows that survive the first ``levels`` levels."""
+    for level in spec.levels[:levels]:
+        df = _drop_cancelled(df, spec, level)
+    return df
 
-    Returns ``len(levels) + 1`` DataFrames; the last is the netting result.
-    """
-    stages = []
-    current = df
-    for level in spec.levels[:-1]:
-        current = drop_cancelled(current, spec.period, level, spec.sign)
-        stages.append(current)
-    seller = spec.levels[-1]
-    # The seller level's zero-sum drop is implied by the positive-net join
-    # below; the explicit stage only serves monitoring and is never computed
-    # on the main path.
-    stages.append(drop_cancelled(current, spec.period, seller, spec.sign))
-    positive = _group_totals(current, spec.period, seller, spec.sign).where(F.col("_net") > 0)
-    with_net = (current.join(positive, _on(current, spec.period, seller), "inner")
-                .select(current["*"], F.col("_net")))
-    ranked = position_in_group(with_net, [spec.period, seller], spec.order_columns(), "_pos")
-    stages.append(ranked.where(F.col("_pos") <= F.col("_net")).drop("_pos", "_net"))
-    return stages
+
+def ranked_survivors(df: DataFrame, spec: NettingSpec) -> DataFrame:
+    """Rows that survive all levels before the seller, with their place ``_pos`` in the seller's month and its net ``_net``."""
+    return position_in_group(survivors(df, spec, len(spec.levels) - 1), [spec.period, spec.levels[-1]],
+                             spec.order_columns(), "_pos", {"_net": spec.sign})
 
 
 def net_movements(df: DataFrame, spec: NettingSpec, columns: list[str] | None = None) -> DataFrame:
     """Rows that survive netting (see module docstring).
 
-    Rows are shuffled at every level and stored once, with all their columns. If
+    Rows are shuffled at nearly every level and stored once, with all their columns. If
     ``columns`` names the wanted ones, only these and the columns that netting
     uses travel and are returned.
     """
     if columns is not None:
         df = df.select(*dict.fromkeys([*spec.columns(), *columns]))
-    return netting_stages(df, spec)[-1]
+    # Places start at 1, so sellers without a positive net keep nothing.
+    return ranked_survivors(df, spec).where(F.col("_pos") <= F.col("_net")).drop("_pos", "_net")

@@ -14,7 +14,7 @@ CLAWBACK_COLUMNS = ["periodo_", "line_no", "contrato", "vendedor_activacion", "p
 
 
 def clawback_rows(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    """Priced clawback rows with ``columns`` and those that the price depends on."""
+    """Priced clawback rows with ``columns`` and those that netting uses."""
     return cb.compute_clawbacks(read_table(spark, root, "deactivations"),
                                 read_table(spark, root, "clawback_rules"), columns)
 
@@ -66,11 +66,7 @@ def tenure_bands(spark: SparkSession, root: str) -> DataFrame:
 
 def netting_level_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows surviving each clawback netting level, per month (for monitoring)."""
-    stages = cb.deactivation_netting_stages(read_table(spark, root, "deactivations"))
+    deactivations = read_table(spark, root, "deactivations")
     names = ["after_phone", "after_parent", "after_seller", "after_cap"]
-    counted = [s.groupBy("periodo_").agg(F.count(F.lit(1)).alias(n)) for s, n in zip(stages, names)]
-    months = read_table(spark, root, "deactivations").select("periodo_").distinct()
-    out = months
-    for c in counted:
-        out = out.join(c, "periodo_", "left")
+    out = deactivations.select("periodo_").distinct().join(cb.netting_counts(deactivations), "periodo_", "left")
     return out.select("periodo_", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])

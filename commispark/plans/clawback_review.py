@@ -77,7 +77,7 @@ def provision(clawbacks: DataFrame, first: int, last: int) -> DataFrame:
 def clawback_provision(spark: SparkSession, root: str) -> DataFrame:
     """Clawback charged and expected per month of sale, for the provision in the accounts."""
     span = read_table(spark, root, "deactivations").agg(F.min("periodo_"), F.max("periodo_")).first()
-    return provision(clawback_jobs.clawback_rows(spark, root, []), span[0] or 0, span[1] or 0)
+    return provision(clawback_jobs.clawback_rows(spark, root, ["fec_activ", "reversion"]), span[0] or 0, span[1] or 0)
 
 
 def rule_effect(clawbacks: DataFrame, rules: DataFrame) -> DataFrame:
@@ -117,4 +117,5 @@ def rule_effect(clawbacks: DataFrame, rules: DataFrame) -> DataFrame:
 
 def clawback_rule_effect(spark: SparkSession, root: str) -> DataFrame:
     """What each active clawback rule matches, prices and adds to the total."""
-    return rule_effect(cut_lineage(clawback_jobs.clawback_rows(spark, root, [])), read_table(spark, root, "clawback_rules"))
+    columns = [*cb.PRICE_COLUMNS, "rango_desactivacion", "reversion"]
+    return rule_effect(cut_lineage(clawback_jobs.clawback_rows(spark, root, columns)), read_table(spark, root, "clawback_rules"))

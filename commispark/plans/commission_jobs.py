@@ -114,9 +114,8 @@ def seller_commission_base(spark: SparkSession, root: str) -> DataFrame:
     ``(month, seller)`` with map-side combining and the parts are folded into
     one row per seller and month; a seller missing from a part shows 0 there.
     """
-    sales = cm.flag_gross_exclusions(cm.net_sales(read_table(spark, root, "activations"),
-                                                  [*cm.GROSS_CRITERIA, "grosscomercial", "access"]),
-                                     read_table(spark, root, "gross_rules"))
+    sales = cm.net_sales(cm.flag_gross_exclusions(read_table(spark, root, "activations"), read_table(spark, root, "gross_rules")),
+                         ["grosscomision", "access"])
     sales_part = (sales.where(F.col("vendedor").isNotNull())
                   .groupBy("periodo_", "vendedor")
                   .agg(F.count(F.lit(1)).alias("net_sales_lines"),
@@ -128,7 +127,7 @@ def seller_commission_base(spark: SparkSession, root: str) -> DataFrame:
                     .agg(F.count(F.lit(1)).alias("package_lines"),
                          exact_total(F.col("accesspaquete")).alias("package_fee")))
     clawback_part = (cb.compute_clawbacks(read_table(spark, root, "deactivations"),
-                                          read_table(spark, root, "clawback_rules"), [])
+                                          read_table(spark, root, "clawback_rules"), ["reversion"])
                      .where(F.col("vendedor_activacion").isNotNull())
                      .groupBy("periodo_", F.col("vendedor_activacion").alias("vendedor"))
                      .agg(F.count(F.lit(1)).alias("clawback_lines"),

@@ -148,7 +148,7 @@ def month_close_summary(spark: SparkSession, root: str) -> DataFrame:
 
     deacs = read_table(spark, root, "deactivations")
     deac_month = deacs.groupBy("periodo_").agg(F.count(F.lit(1)).alias("deactivation_rows"))
-    clawbacks = (cb.compute_clawbacks(deacs, read_table(spark, root, "clawback_rules"), [])
+    clawbacks = (cb.compute_clawbacks(deacs, read_table(spark, root, "clawback_rules"), ["reversion"])
                  .groupBy("periodo_")
                  .agg(F.count(F.lit(1)).alias("clawback_lines"),
                       exact_total(F.col("reversion")).alias("clawback_total")))

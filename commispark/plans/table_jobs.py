@@ -270,7 +270,8 @@ def deactivations_of_month(spark: SparkSession, root: str, month: int) -> DataFr
 def clawbacks_for_month(spark: SparkSession, root: str, month: int) -> DataFrame:
     """Clawback rows of one month; netting is per month, so only that month is read."""
     from commispark.operators import clawbacks as cb
-    return cb.compute_clawbacks(deactivations_of_month(spark, root, month), read_table(spark, root, "clawback_rules"), ["contrato"])
+    return cb.compute_clawbacks(deactivations_of_month(spark, root, month), read_table(spark, root, "clawback_rules"),
+                                ["contrato", "reversion", "tipo_reversion", "fecha_proceso"])
 
 
 def export_clawbacks_csv(spark: SparkSession, root: str, month: int | None = None) -> DataFrame:

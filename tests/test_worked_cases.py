@@ -1,13 +1,17 @@
 """Hand-worked cases of the commission operators."""
 
+import dataclasses
+
 import pytest
 from pyspark.sql import functions as F
 
 from commispark.functions.dates import BAND_UP_TO_240, BAND_UP_TO_360
 from commispark.operators import clawbacks as cb
 from commispark.operators import commissions as cm
+from commispark.operators import ranking
 from commispark.operators.netting import NettingSpec, net_movements
 from commispark.operators.rules import matches_any_rule, rules_array
+from commispark.session import cut_lineage
 
 SPEC = NettingSpec(sign="s", levels=("phone", "parent", "seller"), period="p",
                    order=(("s", False), ("phone", True), ("id", True)))
@@ -27,6 +31,28 @@ def test_netting_levels_run_on_survivors(spark):
     assert kept == [5, 8]
 
 
+def test_netting_reads_its_rows_once(spark, scratch_dir, monkeypatch):
+    # Levels that each read the rows again would double the work with every level.
+    path, plans = f"{scratch_dir}/rows", []
+    _netting_rows(spark).write.parquet(path)
+
+    def store(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(ranking, "cut_lineage", store)
+    kept = net_movements(spark.read.parquet(path), SPEC)
+    assert sorted(r.id for r in kept.collect()) == sorted(r.id for r in net_movements(_netting_rows(spark), SPEC).collect())
+    assert plans[0].count("FileScan parquet") == 1
+
+
+def test_levels_with_few_values_cancel_alike(spark):
+    rows = _netting_rows(spark).withColumn("phone", F.when(F.col("id") > 2, F.col("phone")))
+    broad = dataclasses.replace(SPEC, broad=("phone", "parent"))
+    kept = [sorted(r.id for r in net_movements(rows, spec).collect()) for spec in (SPEC, broad)]
+    assert kept[0] == kept[1] != []
+
+
 @pytest.mark.parametrize("partitions", ["1", "3", "17"])
 def test_netting_does_not_depend_on_partitioning(spark, partitions):
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
