@@ -23,45 +23,55 @@ SALES_RESULTS = "accessbolsa double, accesslicencia double, comision_unitaria do
 DEACTIVATION_RESULTS = "rango_desactivacion string, dias_desactivados int, reversion double, tipo_reversion string"
 
 
-def _history(spark: SparkSession, table: str, extract: DataFrame, results: str) -> DataFrame:
+def _read(spark: SparkSession, table: str, extract: DataFrame, results: str) -> DataFrame:
     """The history ``table`` with its result columns, which are null in months that no job has patched."""
     path = history_path(spark, table)
     if not hist.table_exists(spark, path):
-        hist.create_table(extract.where(F.col(hist.PERIOD).isNotNull()), path)
+        hist.create_table(extract, path)
     schema = StructType([*extract.schema.fields, *StructType.fromDDL(results).fields])
     return hist.read_history(spark, path, schema)
 
 
+def _sales_extract(spark: SparkSession, root: str) -> DataFrame:
+    sales = read_table(spark, root, "activations")
+    on_time = sales.where(~F.coalesce(table_jobs.is_late(), F.lit(False)))
+    return table_jobs.stamp_sales(on_time).select(*table_jobs.SALES_HISTORY_COLUMNS).where(F.col(hist.PERIOD).isNotNull())
+
+
+def _deactivation_extract(spark: SparkSession, root: str) -> DataFrame:
+    return scrub_string_columns(read_table(spark, root, "deactivations"), INGEST_STRIP).withColumn(
+        "fecha_actualizacion", F.localtimestamp()).where(F.col(hist.PERIOD).isNotNull())
+
+
 def sales_history(spark: SparkSession, root: str) -> DataFrame:
     """Sales of all loaded months with bundle value, add-on total, unit commission and package fee.
 
     A new history starts without late rows, which are appended by a job of their own.
     """
-    sales = read_table(spark, root, "activations")
-    on_time = sales.where(~F.coalesce(table_jobs.is_late(), F.lit(False)))
-    extract = table_jobs.stamp_sales(on_time).select(*table_jobs.SALES_HISTORY_COLUMNS)
-    return _history(spark, "sales_history", extract, SALES_RESULTS)
+    return _read(spark, "sales_history", _sales_extract(spark, root), SALES_RESULTS)
 
 
 def deactivation_history(spark: SparkSession, root: str) -> DataFrame:
     """Deactivations of all loaded months with their clawback columns."""
-    extract = scrub_string_columns(read_table(spark, root, "deactivations"), INGEST_STRIP).withColumn(
-        "fecha_actualizacion", F.localtimestamp())
-    return _history(spark, "deactivation_history", extract, DEACTIVATION_RESULTS)
+    return _read(spark, "deactivation_history", _deactivation_extract(spark, root), DEACTIVATION_RESULTS)
 
 
-def _patch(spark: SparkSession, table: str, patch: DataFrame, keys: list[str], columns: list[str],
+def _patch(spark: SparkSession, table: str, extract: DataFrame, patch: DataFrame, keys: list[str], columns: list[str],
            order: str | None = None) -> None:
-    # Histories hold cleaned text, so keys are cleaned alike.
-    hist.patch_table(spark, history_path(spark, table), scrub_string_columns(patch, INGEST_STRIP), keys, columns, order)
+    """Set ``columns`` on the history ``table``; a new one is stored with them, so its rows are written once."""
+    path = history_path(spark, table)
+    patch = scrub_string_columns(patch, INGEST_STRIP)  # histories hold cleaned text, so keys are cleaned alike
+    if not hist.table_exists(spark, path):
+        if hist.create_table(hist.update_by_key(extract, patch, keys, columns, order).drop("_touched"), path) is not None:
+            return
+    hist.patch_table(spark, path, patch, keys, columns, order)
 
 
 def _store(spark: SparkSession, root: str, rows: DataFrame, columns: list[str], keys: tuple[str, ...] = ("contrato",),
            order: str | None = None) -> DataFrame:
     """Compute ``rows`` once, set ``columns`` on the sales of the same keys and return the rows."""
     rows = cut_lineage(rows)
-    sales_history(spark, root)
-    _patch(spark, "sales_history", rows, list(keys), columns, order)
+    _patch(spark, "sales_history", _sales_extract(spark, root), rows, list(keys), columns, order)
     return rows
 
 
@@ -102,8 +112,8 @@ def enrich_sales(spark: SparkSession, root: str) -> DataFrame:
 def _store_clawbacks(spark: SparkSession, root: str) -> DataFrame:
     columns = list(dict.fromkeys([*clawback_jobs.CLAWBACK_COLUMNS, *table_jobs.CLAWBACK_WRITEBACK_COLUMNS]))
     rows = cut_lineage(clawback_jobs.clawback_rows(spark, root, columns).select(*columns))
-    deactivation_history(spark, root)
-    _patch(spark, "deactivation_history", rows, ["contrato"], table_jobs.CLAWBACK_WRITEBACK_COLUMNS, "line_no")
+    _patch(spark, "deactivation_history", _deactivation_extract(spark, root), rows, ["contrato"],
+           table_jobs.CLAWBACK_WRITEBACK_COLUMNS, "line_no")
     return rows
 
 

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from commispark.plans import writebacks
+from commispark.session import history_path
+from commispark.sinks import versions
 from commispark.testing import assert_same_rows
 
 SALES_JOBS = {
@@ -53,3 +55,9 @@ def test_clawbacks_are_stored_on_their_deactivations(spark, small_root, warehous
     assert_same_rows(rows.select(*columns), stored)
     writebacks.clawbacks(spark, small_root)
     assert_same_rows(writebacks.deactivation_history(spark, small_root).select(*columns), stored)
+
+
+def test_a_new_history_is_written_once_with_its_results(spark, small_root, warehouse):
+    for table, job in {"sales_history": writebacks.unit_commissions, "deactivation_history": writebacks.clawbacks}.items():
+        job(spark, small_root)
+        assert versions.latest(spark, history_path(spark, table)).version == 1
