@@ -5,6 +5,8 @@
   the same months.
 * :func:`append_rows` - rows are added to their months; a rerun under the same
   name takes the place of the rows that it added before.
+* :func:`append_sources` - the same for rows that name their source, whatever
+  they were delivered with.
 * :func:`update_by_key` - listed columns of rows matching a patch key take
   the patch values (nulls included); rows are never inserted or removed.
 * :func:`merge_by_key` - the same, and keys that no row has are added.
@@ -113,6 +115,25 @@ def append_rows(batch: DataFrame, path: str, name: str | Column | None = None, p
     return versions.Snapshot(parts=parts).rows_by_month()
 
 
+def append_sources(batch: DataFrame, path: str, source: str, period_col: str = PERIOD) -> list:
+    """Add ``batch`` to its months, in place of all rows that came from the same sources before; returns the changed months.
+
+    The column ``source`` tells where a row came from. The rows of all sources are
+    stored together: a folder for each would cost more than its rows once there are many.
+    """
+    spark, sources = batch.sparkSession, batch.select(source).distinct()
+    if not table_exists(spark, path) or read_history(spark, path).join(sources, source, "left_semi").isEmpty():
+        return list(append_rows(batch, path, period_col=period_col))
+
+    def touched(table: DataFrame) -> DataFrame:
+        return table.join(sources, source, "left_semi").select(period_col).union(batch.select(period_col))
+
+    def rebuild(rows: DataFrame) -> DataFrame:
+        return rows.join(sources, source, "left_anti").unionByName(batch.withColumn(versions.BATCH, F.lit(unique_name("rows"))))
+
+    return _rewrite_months(spark, path, touched, rebuild, period_col)
+
+
 def update_by_key(target: DataFrame, patch: DataFrame, keys: list[str], columns: list[str],
                   patch_order: str | None = None) -> DataFrame:
     """Target rows with ``columns`` taken from the patch row of the same key.

@@ -57,14 +57,14 @@ def sales_files_to_history(spark: SparkSession, folder: str, history: str, check
     """Start the stream that files sales rows into the period-partitioned history.
 
     Every row is cleaned and filed under its own process month (late rows
-    included), as the batch of its input file, which a replay replaces.
+    included). Rows that came from the same file before are replaced.
     """
     rows = read_stream(spark, folder, "activations")
     cleaned = scrub_string_columns(rows, INGEST_STRIP).withColumn(
         "periodo_", period_key(F.col("fecha_proceso")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        hist.append_rows(batch.select(*SALES_STREAM_COLUMNS, INPUT_FILE), history, F.col(INPUT_FILE))
+        hist.append_sources(batch.select(*SALES_STREAM_COLUMNS, INPUT_FILE), history, INPUT_FILE)
 
     writer = cleaned.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -127,7 +127,7 @@ def clawbacks_stream(spark: SparkSession, folder: str, rules: DataFrame, deacs_h
     rows = read_stream(spark, folder, "deactivations")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        months = list(hist.append_rows(batch, deacs_history, F.col(INPUT_FILE)))
+        months = hist.append_sources(batch, deacs_history, INPUT_FILE)
         if not months:
             return
         stored = hist.read_history(batch.sparkSession, deacs_history, months=months).drop(INPUT_FILE)

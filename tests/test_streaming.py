@@ -6,6 +6,8 @@ import shutil
 import pytest
 
 from commispark.plans import clawback_jobs, report_jobs
+from commispark.sinks import history as hist
+from commispark.sinks import versions
 from commispark.streaming import jobs as st
 from commispark.testing import assert_same_rows, reference_sql, run_reference
 
@@ -80,3 +82,18 @@ def test_stream_reads_a_table_of_part_files(spark, small_root, scratch_dir):
              .option("checkpointLocation", f"{scratch_dir}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     assert spark.table("part_files").count() == rows.count()
+
+
+def test_many_files_share_the_folders_of_their_months(spark, source, warehouse, scratch_dir):
+    for number in range(3):
+        shutil.copy(os.path.join(source, "activations.parquet"), os.path.join(source, f"activations_{number}.parquet"))
+    path = os.path.join(scratch_dir, "wh", "sales")
+    st.sales_files_to_history(spark, source, path, os.path.join(scratch_dir, "first")).awaitTermination()
+    stored = hist.read_history(spark, path)
+    parts = versions.latest(spark, path).parts
+    assert len(parts) == stored.select("periodo_").distinct().count()
+    # A stream without memory of the files delivers them again; one is new.
+    rows = stored.count()
+    shutil.copy(os.path.join(source, "activations.parquet"), os.path.join(source, "activations_new.parquet"))
+    st.sales_files_to_history(spark, source, path, os.path.join(scratch_dir, "second")).awaitTermination()
+    assert hist.read_history(spark, path).count() == rows // 4 * 5
