@@ -41,7 +41,7 @@ def clawbacks_by_band_month(spark: SparkSession, root: str) -> DataFrame:
     which pricing (unit commission, access, exemption, no rule) applied; the
     type is null for lines no rule priced.
     """
-    rows = clawbacks(spark, root)
+    rows = clawback_rows(spark, root, ["rango_desactivacion", "tipo_reversion", "reversion"])
     return (rows.groupBy("periodo_", "rango_desactivacion", "tipo_reversion")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.coalesce(exact_total(F.col("reversion")), F.lit(0.0)).alias("reversion_total")))
