@@ -26,7 +26,7 @@ def clawbacks(spark: SparkSession, root: str) -> DataFrame:
 
 def clawbacks_by_seller_month(spark: SparkSession, root: str) -> DataFrame:
     """Clawback total, line count and priced lines per month and activating seller."""
-    rows = clawbacks(spark, root)
+    rows = clawback_rows(spark, root, ["tipo_reversion", "reversion"])
     return (rows.groupBy("periodo_", "vendedor_activacion")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_if(F.coalesce(F.col("tipo_reversion").startswith("REVERSION"), F.lit(False)))
