@@ -40,10 +40,10 @@ def restate_closed_months(spark: SparkSession, root: str) -> DataFrame:
         "telefono", "vendedor", "line_no", "access", parent_code(F.col("codigo")).alias("codigo_padre"),
         movement_sign(F.col("estado")).alias("signo"), period_key(F.col("fecha_proceso")).alias("_month"),
         F.explode(states).alias("_state")).withColumn("periodo_", F.struct("_month", "_state"))
-    kept = net_movements(rows, cm.SALES_NETTING)
-    of = lambda state: F.col("_state") == state
+    kept = net_movements(rows, cm.SALES_NETTING, ["access"])
+    of = lambda state: F.col("periodo_._state") == state
     total = lambda state: F.coalesce(exact_total(F.when(of(state), F.col("access"))), F.lit(0.0))
-    return kept.groupBy(F.col("_month").alias("periodo_"), "vendedor").agg(
+    return kept.groupBy(F.col("periodo_._month").alias("periodo_"), "vendedor").agg(
         F.count_if(of(CLOSED)).alias("lines_closed"), F.count_if(of(NOW)).alias("lines_now"),
         total(CLOSED).alias("access_closed"), total(NOW).alias("access_now"))
 
