@@ -62,7 +62,7 @@ def _patch(spark: SparkSession, table: str, extract: DataFrame, patch: DataFrame
     path = history_path(spark, table)
     patch = scrub_string_columns(patch, INGEST_STRIP)  # histories hold cleaned text, so keys are cleaned alike
     if not hist.table_exists(spark, path):
-        if hist.create_table(hist.update_by_key(extract, patch, keys, columns, order).drop("_touched"), path) is not None:
+        if hist.create_table(hist.update_by_month(extract, patch, keys, columns, order), path, laid_out=True) is not None:
             return
     hist.patch_table(spark, path, patch, keys, columns, order)
 

@@ -9,6 +9,7 @@
   they were delivered with.
 * :func:`update_by_key` - listed columns of rows matching a patch key take
   the patch values (nulls included); rows are never inserted or removed.
+  :func:`update_by_month` does the same for a table that is about to be stored.
 * :func:`merge_by_key` - the same, and keys that no row has are added.
 * :func:`patch_table`, :func:`upsert_by_key` - change the touched months of a
   stored table, computed again if another job has changed them meanwhile.
@@ -24,7 +25,7 @@ import csv
 import io
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +36,8 @@ from commispark.sinks import fs, versions
 PERIOD = "periodo_"
 # Batch of the rows that came with their month's own delivery.
 MONTH_BATCH = "month"
+# A month with more rows is stored by several tasks.
+TASK_ROWS = 500_000
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -68,9 +71,13 @@ def replace_months(batch: DataFrame, path: str, months: list[int] | None = None,
     return versions.Snapshot(parts=parts).rows_by_month()
 
 
-def create_table(batch: DataFrame, path: str, batch_name: str | Column = MONTH_BATCH, period_col: str = PERIOD) -> dict[str, int] | None:
-    """Store ``batch`` as a new table; returns the rows per month, or None if another job has created it first."""
-    parts = versions.store(batch, path, batch_name, period_col)
+def create_table(batch: DataFrame, path: str, batch_name: str | Column = MONTH_BATCH, period_col: str = PERIOD,
+                 laid_out: bool = False) -> dict[str, int] | None:
+    """Store ``batch`` as a new table; returns the rows per month, or None if another job has created it first.
+
+    ``laid_out`` says that ``batch`` has been partitioned by month already.
+    """
+    parts = versions.store(batch, path, batch_name, period_col, laid_out)
 
     def change(now: versions.Snapshot) -> versions.Snapshot:
         if now.version:
@@ -162,6 +169,33 @@ def update_by_key(target: DataFrame, patch: DataFrame, keys: list[str], columns:
     return joined.select(*out, *extra, matched.alias("_touched"))
 
 
+def update_by_month(target: DataFrame, patch: DataFrame, keys: list[str], columns: list[str], patch_order: str | None = None,
+                    period_col: str = PERIOD) -> DataFrame:
+    """:func:`update_by_key` without ``_touched``, partitioned by month for storing.
+
+    The values of ``patch`` are sent to the months that have their key, so the
+    rows of ``target`` with all their columns move once, not to the patch first
+    and to their month after that.
+    """
+    if patch_order:
+        patch = keep_first(patch, keys, patch_order, columns)
+    new = patch.select(*keys, F.struct(*[F.col(c).alias(c) for c in columns]).alias("_new"))
+    sent = target.select(*keys, period_col).distinct().join(new, keys).withColumn("_sent", F.lit(True))
+    # Rows without a whole key match nothing; their numbers and times spread them.
+    whole = F.concat(*[F.col(k).cast("string") for k in keys]).isNotNull()
+    others = [name for name, kind in target.dtypes if kind != "string"]
+    place = F.xxhash64(*keys, *[F.when(~whole, F.col(c)) for c in others])
+    largest = target.groupBy(period_col).count().agg(F.max("count")).first()[0] or 0
+    slices = largest // TASK_ROWS + 1
+    rows = (target.unionByName(sent, allowMissingColumns=True).withColumn("_place", place)
+            .withColumn("_slice", F.pmod("_place", F.lit(slices))).repartition(period_col, "_slice"))
+    found = F.first("_new", ignorenulls=True).over(Window.partitionBy(period_col, "_slice", "_place", *keys))
+    rows = rows.withColumn("_found", found).where("_sent IS NULL")
+    value = lambda c: F.when(F.col("_found").isNotNull(), F.col("_found")[c])
+    return rows.select(*[value(c).otherwise(F.col(c)).alias(c) if c in columns else F.col(c) for c in target.columns],
+                       *[value(c).alias(c) for c in columns if c not in target.columns])
+
+
 def merge_by_key(target: DataFrame, patch: DataFrame, keys: list[str], columns: list[str],
                  patch_order: str | None = None) -> DataFrame:
     """:func:`update_by_key`, plus one row for every whole patch key that ``target`` lacks.

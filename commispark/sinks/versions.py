@@ -101,18 +101,19 @@ def table_schema(df: DataFrame) -> StructType:
     return df.drop(BATCH).schema
 
 
-def store(df: DataFrame, path: str, batch: str | Column, period_col: str | None) -> dict[tuple[str, str], Part]:
+def store(df: DataFrame, path: str, batch: str | Column, period_col: str | None, laid_out: bool = False) -> dict[tuple[str, str], Part]:
     """Write ``df`` into a new data folder of the table at ``path``; no reader sees it before a commit.
 
     ``batch`` names the batch of the rows, unless ``df`` has a column ``batch_`` that does.
 
     Rows of many months are range-partitioned first, so that a task writes few
     files and a month with most of the rows is still spread over several tasks.
+    ``laid_out`` says that ``df`` has been partitioned by month already.
     """
     spark, folder = df.sparkSession, f"{VERSION}={uuid.uuid4().hex}"
     by = [period_col, BATCH] if period_col else [BATCH]
     rows = df if BATCH in df.columns else df.withColumn(BATCH, F.lit(batch) if isinstance(batch, str) else batch.cast("string"))
-    if period_col:
+    if period_col and not laid_out:
         spread = F.xxhash64(*[F.col(c) for c in df.columns if c not in by])
         rows = rows.repartitionByRange(F.col(period_col).asc_nulls_first(), BATCH, spread)
     target = f"{path.rstrip('/')}/{folder}"

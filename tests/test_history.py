@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -114,6 +115,25 @@ def test_update_by_key_never_matches_null_keys(spark):
     assert sorted(got.collect(), key=str) == sorted([(None, 1), ("x", 8)], key=str)
 
 
+def test_update_by_month_gives_the_same_rows_and_moves_them_once(spark, monkeypatch):
+    monkeypatch.setattr(hist, "TASK_ROWS", 3)
+    target = spark.createDataFrame([(k, m, f"note {i}", 0.5) for i in range(3) for m in (202401, 202402, None) for k in ("a", "b", None)],
+                                   "k string, periodo_ int, note string, v double")
+    patch = spark.createDataFrame([("a", 2, 9.0, "x"), ("a", 1, None, "y"), ("c", 1, 7.0, "z"), (None, 1, 8.0, "z")],
+                                  "k string, ord int, v double, w string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = hist.update_by_month(target, patch, ["k"], ["v", "w"], "ord")
+        plan = got._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        assert len(re.findall(r"\) Exchange\s+Input[^\n]*\bnote#", plan)) == 1
+        expected = hist.update_by_key(target, patch, ["k"], ["v", "w"], "ord").drop("_touched")
+        assert got.columns == expected.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_a_patch_rewrites_only_the_months_it_touches(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t")
     rows = spark.createDataFrame([("c1", 1.0, 202401), ("c2", 2.0, 202402)], "contrato string, x double, periodo_ int")
