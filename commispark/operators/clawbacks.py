@@ -114,10 +114,10 @@ def price(df: DataFrame, rule: Column) -> DataFrame:
     return df.withColumns({"reversion": amount, "tipo_reversion": label})
 
 
-def net_deactivations(deactivations: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def net_deactivations(deactivations: DataFrame, columns: list[str] | None = None, keep_levels: bool = True) -> DataFrame:
     """Deactivations that survive netting, with ``codigo_padre``."""
     return net_movements(deactivations.withColumn("codigo_padre", parent_code(F.col("codigo"))),
-                         CLAWBACK_NETTING, columns)
+                         CLAWBACK_NETTING, columns, keep_levels)
 
 
 def netting_counts(deactivations: DataFrame) -> DataFrame:
@@ -138,8 +138,8 @@ def compute_clawbacks(deactivations: DataFrame, rules: DataFrame, columns: list[
 
     Returns every input column plus ``codigo_padre``, ``dias_desactivados``,
     ``rango_desactivacion``, ``reversion``, ``tipo_reversion`` and ``factor``.
-    If ``columns`` names the wanted ones, only these and those that netting uses
-    are returned. A price depends on its own row alone, so all rows are priced
+    If ``columns`` names the wanted ones, only these and those that netting of
+    sellers uses are returned. A price depends on its own row alone, so all rows are priced
     first: netting then moves the results, not everything they follow from.
     """
     rules_col = F.col("_rules")
@@ -147,4 +147,4 @@ def compute_clawbacks(deactivations: DataFrame, rules: DataFrame, columns: list[
     ruled = F.exists(rules_col, lambda r: r["posicion_empl"] == F.col("posicion_empl"))
     priced = price(with_matched_rule(listed.withColumn("_ruled", ruled), rules_col), F.col("_rule"))
     priced = priced.withColumn("factor", F.col("_rule")["factor"]).drop("_rule", "_rules")
-    return net_deactivations(priced, columns if columns is None else [*columns, "_ruled"]).where("_ruled").drop("_ruled")
+    return net_deactivations(priced, columns if columns is None else [*columns, "_ruled"], keep_levels=False).where("_ruled").drop("_ruled")

@@ -69,20 +69,28 @@ def survivors(df: DataFrame, spec: NettingSpec, levels: int) -> DataFrame:
     return df
 
 
-def ranked_survivors(df: DataFrame, spec: NettingSpec) -> DataFrame:
-    """Rows that survive all levels before the seller, with their place ``_pos`` in the seller's month and its net ``_net``."""
-    return position_in_group(survivors(df, spec, len(spec.levels) - 1), [spec.period, spec.levels[-1]],
+def ranked_survivors(df: DataFrame, spec: NettingSpec, leave_out: list[str] | None = None) -> DataFrame:
+    """Rows that survive all levels before the seller, with their place ``_pos`` in the seller's month and its net ``_net``.
+
+    The columns ``leave_out`` are not stored with them.
+    """
+    rows = survivors(df, spec, len(spec.levels) - 1).drop(*leave_out or [])
+    return position_in_group(rows, [spec.period, spec.levels[-1]],
                              spec.order_columns(), "_pos", {"_net": spec.sign})
 
 
-def net_movements(df: DataFrame, spec: NettingSpec, columns: list[str] | None = None) -> DataFrame:
+def net_movements(df: DataFrame, spec: NettingSpec, columns: list[str] | None = None, keep_levels: bool = True) -> DataFrame:
     """Rows that survive netting (see module docstring).
 
     Rows are shuffled at nearly every level and stored once, with all their columns. If
     ``columns`` names the wanted ones, only these and the columns that netting
-    uses travel and are returned.
+    uses travel and are returned. Without ``keep_levels``, a level that is not
+    wanted travels no further than it is netted.
     """
+    done = []
     if columns is not None:
         df = df.select(*dict.fromkeys([*spec.columns(), *columns]))
+        if not keep_levels:
+            done = [c for c in spec.levels[:-1] if c not in {spec.period, *columns, *(name for name, _ in spec.order)}]
     # Places start at 1, so sellers without a positive net keep nothing.
-    return ranked_survivors(df, spec).where(F.col("_pos") <= F.col("_net")).drop("_pos", "_net")
+    return ranked_survivors(df, spec, done).where(F.col("_pos") <= F.col("_net")).drop("_pos", "_net")

@@ -163,3 +163,11 @@ def test_netting_moves_only_the_wanted_columns(spark, small_root):
     every, some = cb.net_deactivations(deacs), cb.net_deactivations(deacs, ["contrato"])
     assert set(some.columns) == {*cb.CLAWBACK_NETTING.columns(), "contrato"}
     assert sorted(map(str, some.collect())) == sorted(map(str, every.select(*some.columns).collect()))
+
+
+def test_priced_clawbacks_leave_out_the_levels_that_nobody_wants(spark, small_root):
+    deacs, rules = (spark.read.parquet(f"{small_root}/{name}.parquet") for name in ("deactivations", "clawback_rules"))
+    every, some = cb.compute_clawbacks(deacs, rules), cb.compute_clawbacks(deacs, rules, ["reversion"])
+    assert "codigo_padre" not in some.columns
+    assert "codigo_padre" in cb.compute_clawbacks(deacs, rules, ["codigo_padre"]).columns
+    assert sorted(map(str, some.collect())) == sorted(map(str, every.select(*some.columns).collect()))
